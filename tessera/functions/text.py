@@ -21,6 +21,16 @@ WIDE_PUNCTUATION = "!\"#%'()*+,-./:;<=>?@[\\]^_`{|}~¡¿"
 NARROW_PUNCTUATION = "¡!\"'#%,-.:;?¿{}"
 
 
+def whitespace_tokens_sql(line: str) -> str:
+    """SQL for the array of white-space separated tokens of a line."""
+    return f"regexp_extract_all({line}, r'{TOKEN_PATTERN}', 0)"
+
+
+def space_tokens_sql(line: str) -> str:
+    """SQL for the array of single-space tokens of a line trimmed of U+0000-U+0020."""
+    return f"split(regexp_replace({line}, r'{EDGE_CONTROL_PATTERN}', ''), ' ', -1)"
+
+
 def whitespace_tokens(line: Column) -> Column:
     """Array of the white-space separated tokens of a line; a blank line gives an empty array."""
     return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 0)

@@ -1,7 +1,11 @@
 """Zone-free handling of naive wall-clock times.
 
-Every expression here works on TIMESTAMP_NTZ values by field arithmetic, so results do not
-depend on the session time zone (no daylight-saving jumps, no local-zone epochs).
+Every expression works on TIMESTAMP_NTZ values by field arithmetic, so results do not depend on
+the session time zone (no daylight-saving jumps, no local-zone epochs).
+
+The helpers compose Spark SQL expression text (``*_sql``) over column names or other
+expressions; the Column-returning wrappers hand the whole text to the JVM in one call, which
+keeps the driver's planning cost low for the wide projections of the log jobs.
 """
 
 from __future__ import annotations
@@ -12,82 +16,128 @@ from pyspark.sql import functions as F
 # English month abbreviations, matched case-insensitively, in calendar order.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-# day/Mon/yyyy with a one- or two-digit day and a four-digit year; \z anchors at the very end
-# (a bare $ would also accept a final line terminator).
-DATE_PATTERN = r"\A(\d{1,2})/([A-Za-z]{3})/(\d{4})\z"
-# H:M:S, each one or two digits.
-TIME_PATTERN = r"\A(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+# "d/Mon/yyyy H:M:S": a one- or two-digit day, a three-letter month, a four-digit year and a
+# one- or two-digit hour, minute and second. \z anchors at the very end (a bare $ would also
+# accept a final line terminator).
+DATE_TIME_PATTERN = r"\A\d{1,2}/[A-Za-z]{3}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}\z"
 
 SECONDS_PER_DAY = 86400
 
 
-def log_timestamp(date: Column, time: Column) -> Column:
-    """Parse ``d/Mon/yyyy`` and ``H:M:S`` text into a TIMESTAMP_NTZ, NULL when not a real time.
+def month_number_sql(abbreviation: str) -> str:
+    """1-12 for an English month abbreviation in any case, 0 for anything else.
 
-    Fields must match the patterns exactly (no surrounding spaces); the month is an English
-    abbreviation in any case; impossible dates such as 31/Sep or 29/Feb of a common year, hours
-    above 23 and minutes or seconds above 59 give NULL.
+    A substring search in the twelve abbreviations run together; only a hit at a multiple of
+    three (a whole abbreviation) of a three-letter value counts.
     """
-    def part(text: Column, pattern: str, idx: int) -> Column:
-        return F.regexp_extract(text, pattern, idx)
-
-    date_ok = date.rlike(DATE_PATTERN)
-    time_ok = time.rlike(TIME_PATTERN)
-    month = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(part(date, DATE_PATTERN, 2))
-    ).cast("int")
-    year = part(date, DATE_PATTERN, 3).cast("int")
-    second = part(time, TIME_PATTERN, 3).cast("int")
-    built = F.try_make_timestamp_ntz(
-        years=year,
-        months=month,
-        days=part(date, DATE_PATTERN, 1).cast("int"),
-        hours=part(time, TIME_PATTERN, 1).cast("int"),
-        mins=part(time, TIME_PATTERN, 2).cast("int"),
-        secs=second,
+    pos = f"instr('{''.join(MONTH_ABBREVIATIONS)}', lower({abbreviation}))"
+    return (
+        f"CASE WHEN length({abbreviation}) = 3 AND {pos} % 3 = 1 "
+        f"THEN CAST(({pos} + 2) / 3 AS INT) ELSE 0 END"
     )
-    valid = date_ok & time_ok & (month > 0) & (year >= 1) & (second < 60)
-    return F.when(valid, built)
 
 
-def shift_time(ts: Column, hours: int = 4) -> Column:
+def log_time_text_sql(date: str, time: str) -> str:
+    """The ``d/Mon/yyyy H:M:S`` text of a date and a time field."""
+    return f"concat({date}, ' ', {time})"
+
+
+def log_time_parts_sql(text: str) -> str:
+    """The six components of ``d/Mon/yyyy H:M:S`` text, by ``translate`` and a one-character
+    split (no regular expression is compiled per row)."""
+    return f"split(translate({text}, '/:', '  '), ' ', -1)"
+
+
+def log_timestamp_sql(text: str, parts: str) -> str:
+    """TIMESTAMP_NTZ from date-time text and its parts, NULL when not a real time.
+
+    The text must match ``DATE_TIME_PATTERN`` exactly (no surrounding spaces); the month is an
+    English abbreviation in any case; impossible dates such as 31/Sep or 29/Feb of a common
+    year, hours above 23 and minutes or seconds above 59 give NULL.
+    """
+    month = month_number_sql(f"get({parts}, 1)")
+    year = f"CAST(get({parts}, 2) AS INT)"
+    second = f"CAST(get({parts}, 5) AS INT)"
+    valid = f"{text} rlike r'{DATE_TIME_PATTERN}' AND {month} > 0 AND {year} >= 1 AND {second} < 60"
+    built = (
+        f"try_make_timestamp_ntz({year}, {month}, CAST(get({parts}, 0) AS INT), "
+        f"CAST(get({parts}, 3) AS INT), CAST(get({parts}, 4) AS INT), {second})"
+    )
+    return f"CASE WHEN {valid} THEN {built} END"
+
+
+def shift_sql(ts: str, hours: int = 4) -> str:
     """Move a time back by ``hours`` so that the small night hours belong to the previous day."""
-    return ts - F.make_dt_interval(hours=F.lit(hours))
+    return f"{ts} - make_dt_interval(0, {int(hours)}, 0, 0)"
 
 
-def iso(ts: Column) -> Column:
+def iso_sql(ts: str) -> str:
     """ISO 8601 text with a ``T`` and no zone, e.g. ``2014-09-01T03:04:05``."""
-    return F.format_string(
-        "%04d-%02d-%02dT%02d:%02d:%02d",
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts),
+    return (
+        f"format_string('%04d-%02d-%02dT%02d:%02d:%02d', year({ts}), month({ts}), "
+        f"day({ts}), hour({ts}), minute({ts}), second({ts}))"
     )
 
 
-def day_epoch(ts: Column) -> Column:
+def day_epoch_sql(ts: str) -> str:
     """Seconds from 1970-01-01 00:00:00 to the midnight that starts the time's date."""
-    return F.unix_date(ts.cast("date")).cast("long") * SECONDS_PER_DAY
+    return f"CAST(unix_date(CAST({ts} AS DATE)) AS BIGINT) * {SECONDS_PER_DAY}"
 
 
-def to_epoch(ts: Column) -> Column:
+def to_epoch_sql(ts: str) -> str:
     """Whole seconds from 1970-01-01 00:00:00 to a naive time, with no zone applied."""
-    return day_epoch(ts) + (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("long")
+    return f"{day_epoch_sql(ts)} + CAST(hour({ts}) * 3600 + minute({ts}) * 60 + second({ts}) AS BIGINT)"
 
 
-def from_epoch(seconds: Column) -> Column:
-    """The naive time ``seconds`` after 1970-01-01 00:00:00 (inverse of :func:`to_epoch`)."""
-    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+def from_epoch_sql(seconds: str) -> str:
+    """The naive time ``seconds`` after 1970-01-01 00:00:00 (inverse of :func:`to_epoch_sql`)."""
+    return f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ'1970-01-01 00:00:00')"
 
 
-def minute_of_day(ts: Column, legacy: bool = False) -> Column:
-    """Minutes since midnight, ``60*hour + minute``.
-
-    ``legacy=True`` gives ``60*hour - minute``, the value older outputs carry in that field.
-    """
-    hour_minutes = F.hour(ts).cast("long") * 60
-    minute = F.minute(ts).cast("long")
-    return hour_minutes - minute if legacy else hour_minutes + minute
+def minute_of_day_sql(ts: str, legacy: bool = False) -> str:
+    """Minutes since midnight, ``60*hour + minute``; ``legacy=True`` gives ``60*hour - minute``,
+    the value older outputs carry in that field."""
+    op = "-" if legacy else "+"
+    return f"CAST(hour({ts}) AS BIGINT) * 60 {op} CAST(minute({ts}) AS BIGINT)"
 
 
-def viewing_day(shifted_ts: Column) -> Column:
+def viewing_day_sql(shifted_ts: str) -> str:
     """The viewing day of an already shifted time: its calendar date."""
-    return shifted_ts.cast("date")
+    return f"CAST({shifted_ts} AS DATE)"
+
+
+# Column wrappers over column names (or SQL expressions).
+
+
+def log_timestamp(date: str, time: str) -> Column:
+    """Parse ``d/Mon/yyyy`` and ``H:M:S`` text expressions into a TIMESTAMP_NTZ or NULL."""
+    text = log_time_text_sql(date, time)
+    return F.expr(log_timestamp_sql(text, log_time_parts_sql(text)))
+
+
+def shift_time(ts: str, hours: int = 4) -> Column:
+    return F.expr(shift_sql(ts, hours))
+
+
+def iso(ts: str) -> Column:
+    return F.expr(iso_sql(ts))
+
+
+def day_epoch(ts: str) -> Column:
+    return F.expr(day_epoch_sql(ts))
+
+
+def to_epoch(ts: str) -> Column:
+    return F.expr(to_epoch_sql(ts))
+
+
+def from_epoch(seconds: str) -> Column:
+    return F.expr(from_epoch_sql(seconds))
+
+
+def minute_of_day(ts: str, legacy: bool = False) -> Column:
+    return F.expr(minute_of_day_sql(ts, legacy))
+
+
+def viewing_day(shifted_ts: str) -> Column:
+    return F.expr(viewing_day_sql(shifted_ts))

@@ -7,14 +7,18 @@ line (same ``src_file, line_no``) count once.
 
 Parsed times are shifted back four hours, so a viewing day runs 04:00 to 04:00 wall clock, and
 every derived value (ISO text, epochs, minute of day) uses the shifted time.
+
+Plan shape: lines are validated and split where they are read (in the scan tasks); invalid
+lines never reach the shuffle and only the parsed fields cross it; copies parse to equal rows
+and are removed by one hash aggregation; derived time columns are computed after the shuffle
+from one timestamp. Each intermediate is its own projection so it is computed once per line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tessera.functions import timefmt
 
@@ -44,57 +48,94 @@ REASON_BLANK = "blank"
 REASON_TOO_FEW_FIELDS = "too_few_fields"
 REASON_BAD_TIMESTAMP = "bad_timestamp"
 
+# The sixth field loses a final carriage return when it is the last field; with more fields
+# the carriage return ends an ignored field.
+_CONTENT_ID_SQL = (
+    f"CASE WHEN size(_fields) = {MIN_FIELDS} "
+    f"THEN regexp_replace(get(_fields, {MIN_FIELDS - 1}), r'\\r\\z', '') "
+    f"ELSE get(_fields, {MIN_FIELDS - 1}) END"
+)
+
 
 def distinct_lines(raw: DataFrame, columns: Sequence[str] = ("line",)) -> DataFrame:
     """One row per delivered line ``(src_file, line_no)``.
 
-    Copies are equal in every column, so any copy may stand for the line. The aggregation is
-    partial on the map side, which already removes copies delivered within one input split
-    before the shuffle.
+    Copies of a delivered line are equal in every column, so deduplicating whole rows keeps
+    exactly one row per key. Grouping on all selected columns plans as a hash aggregation with
+    no aggregate buffer, partial on the map side (copies within one input split never reach
+    the shuffle); a ``first()`` per key would force a sort-based aggregation instead.
     """
-    return raw.select(*LINE_KEY, *columns).dropDuplicates(LINE_KEY)
-
-
-def _clean(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
+    return raw.select(*LINE_KEY, *columns).distinct()
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_fields`` (the ``|``-split cleaned line), ``_ts`` (parsed time or NULL) and
-    ``_reason`` (NULL for a valid line, else why it is rejected)."""
-    clean = _clean(F.col("line"))
-    fields = F.split(clean, r"\|", -1)
-    df = lines.withColumn("_clean", clean).withColumn("_fields", fields)
-    n = F.size("_fields")
-    ts = F.when(n >= MIN_FIELDS, timefmt.log_timestamp(F.get("_fields", 1), F.get("_fields", 2)))
+    """Add ``_fields`` (the ``|``-split line), ``_ts`` (parsed time or NULL) and ``_reason``
+    (NULL for a valid line, else why it is rejected).
+
+    The trailing carriage return is handled without rewriting the line: it cannot change the
+    field count, it makes a line blank only when it is the whole line, and among the used
+    fields it can only end the sixth (when there are exactly six), where it is removed.
+    """
+    text = timefmt.log_time_text_sql("get(_fields, 1)", "get(_fields, 2)")
+    df = lines.selectExpr("*", r"split(line, r'\|', -1) AS _fields")
+    df = df.selectExpr("*", "size(_fields) AS _n", f"{text} AS _text")
+    df = df.selectExpr("*", f"{timefmt.log_time_parts_sql('_text')} AS _parts")
+    ts = timefmt.log_timestamp_sql("_text", "_parts")
+    df = df.selectExpr("*", f"CASE WHEN _n >= {MIN_FIELDS} THEN {ts} END AS _ts").drop("_text", "_parts")
     reason = (
-        F.when(F.col("_clean") == "", F.lit(REASON_BLANK))
-        .when(n < MIN_FIELDS, F.lit(REASON_TOO_FEW_FIELDS))
-        .when(F.col("_ts").isNull(), F.lit(REASON_BAD_TIMESTAMP))
+        f"CASE WHEN line = '' OR line = '\\r' THEN '{REASON_BLANK}' "
+        f"WHEN _n < {MIN_FIELDS} THEN '{REASON_TOO_FEW_FIELDS}' "
+        f"WHEN _ts IS NULL THEN '{REASON_BAD_TIMESTAMP}' END"
     )
-    return df.withColumn("_ts", ts).withColumn("_reason", reason)
+    return df.selectExpr("*", f"{reason} AS _reason").drop("_n")
 
 
-def events_from_fields(df: DataFrame, shift_hours: int = SHIFT_HOURS, keep: Sequence[str] = ()) -> DataFrame:
-    """Project validated lines (``_fields``, ``_ts``) into the parsed event layout."""
-    shifted = timefmt.shift_time(F.col("_ts"), shift_hours)
-    return df.select(
-        "src_file",
-        "line_no",
-        F.get("_fields", 0).alias("user_id"),
-        F.col("_ts").alias("ts"),
-        shifted.alias("shifted_ts"),
-        timefmt.iso(shifted).alias("shifted_iso"),
-        timefmt.to_epoch(shifted).alias("epoch_s"),
-        timefmt.day_epoch(shifted).alias("day_epoch_s"),
-        timefmt.minute_of_day(shifted).alias("minute_of_day"),
-        timefmt.minute_of_day(shifted, legacy=True).alias("minute_legacy"),
-        F.get("_fields", 4).alias("content_type"),
-        F.get("_fields", 5).alias("content_id"),
+def keep_where(df: DataFrame, condition: str) -> DataFrame:
+    """Rows of ``df`` where the SQL ``condition`` holds, evaluated after ``df``'s projection.
+
+    A plain ``where`` on a parsed column is pushed below the projection that computes it and
+    inlines the whole parse into the predicate, where it is evaluated again without common
+    subexpression elimination (several times slower here). Emitting each row through a
+    generator keeps the parse in one projection, run once per line, and the predicate cheap.
+    """
+    return df.selectExpr(f"inline(CASE WHEN {condition} THEN array(struct(*)) END)")
+
+
+def _parsed_fields(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return df.selectExpr(
+        *LINE_KEY,
+        "get(_fields, 0) AS user_id",
+        "_ts",
+        "get(_fields, 4) AS content_type",
+        f"{_CONTENT_ID_SQL} AS content_id",
+        *keep,
+    )
+
+
+def derive_times(parsed: DataFrame, shift_hours: int = SHIFT_HOURS, keep: Sequence[str] = ()) -> DataFrame:
+    """From ``src_file, line_no, user_id, _ts, content_type, content_id`` to the event layout."""
+    df = parsed.selectExpr("*", f"{timefmt.shift_sql('_ts', shift_hours)} AS _shifted")
+    return df.selectExpr(
+        *LINE_KEY,
+        "user_id",
+        "_ts AS ts",
+        "_shifted AS shifted_ts",
+        f"{timefmt.iso_sql('_shifted')} AS shifted_iso",
+        f"{timefmt.to_epoch_sql('_shifted')} AS epoch_s",
+        f"{timefmt.day_epoch_sql('_shifted')} AS day_epoch_s",
+        f"{timefmt.minute_of_day_sql('_shifted')} AS minute_of_day",
+        f"{timefmt.minute_of_day_sql('_shifted', legacy=True)} AS minute_legacy",
+        "content_type",
+        "content_id",
         *keep,
     )
 
 
+def events_from_fields(df: DataFrame, shift_hours: int = SHIFT_HOURS, keep: Sequence[str] = ()) -> DataFrame:
+    """Project validated lines (``_fields``, ``_ts``) into the parsed event layout."""
+    return derive_times(_parsed_fields(df, keep), shift_hours, keep)
+
+
 def parse_logs(
     raw: DataFrame,
     shift_hours: int = SHIFT_HOURS,
@@ -109,31 +150,34 @@ def parse_logs(
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    checked = with_fields(distinct_lines(raw, ["line", *keep]))
+    checked = with_fields(raw.select(*LINE_KEY, "line", *keep))
     if on_error == "fail":
-        checked = checked.withColumn(
-            "_reason",
-            F.when(
-                F.col("_reason").isNotNull(),
-                F.raise_error(F.concat(F.lit("invalid log line: "), F.col("_reason"))),
-            ),
+        checked = checked.selectExpr(
+            "* EXCEPT (_reason)",
+            "CASE WHEN _reason IS NOT NULL THEN "
+            "raise_error(concat('invalid log line: ', _reason)) END AS _reason",
         )
-    return events_from_fields(checked.where(F.col("_reason").isNull()), shift_hours, keep)
+    valid = _parsed_fields(keep_where(checked, "_reason IS NULL"), keep)
+    return derive_times(valid.distinct(), shift_hours, keep)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
-    """Distinct delivered lines that fail validation, as stored, with the reason."""
-    checked = with_fields(distinct_lines(raw))
-    return checked.where(F.col("_reason").isNotNull()).select(
-        "src_file", "line_no", "line", F.col("_reason").alias("reason")
+    """Distinct delivered lines that fail validation, as stored, with the reason.
+
+    Validation runs in the scan tasks; only rejected lines are deduplicated.
+    """
+    checked = with_fields(raw.select(*LINE_KEY, "line"))
+    rejected = keep_where(checked, "_reason IS NOT NULL").selectExpr(
+        "src_file", "line_no", "line", "_reason AS reason"
     )
+    return rejected.distinct()
 
 
 def validated_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Distinct delivered lines with their ``_fields``, ``_ts`` and ``_reason``, parsed once.
 
-    Jobs that need both the events and the rejects (or per-file accounting) branch from this
-    one relation instead of deduplicating the input twice.
+    Jobs that need both the events and the rejects branch from this one relation instead of
+    deduplicating the input twice.
     """
     return with_fields(distinct_lines(raw, ["line", *keep]))
 
@@ -145,7 +189,5 @@ def fields_layout(events: DataFrame) -> DataFrame:
 
 def restore_from_fields(fields: DataFrame) -> DataFrame:
     """Rebuild ``shifted_ts`` and ``minute_of_day`` from the seven stored fields."""
-    shifted = timefmt.from_epoch(F.col("epoch_s"))
-    return fields.withColumn("shifted_ts", shifted).withColumn(
-        "minute_of_day", timefmt.minute_of_day(shifted)
-    )
+    df = fields.selectExpr("*", f"{timefmt.from_epoch_sql('epoch_s')} AS shifted_ts")
+    return df.selectExpr("*", f"{timefmt.minute_of_day_sql('shifted_ts')} AS minute_of_day")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import uniform_draw
+from tessera.functions.hashing import uniform_draw_sql
 
 # Rate tiers by stratum size: under 20 rows keep all, 20-99 keep a tenth, 100 or more 1%.
 DEFAULT_TIERS = ((20, 1.0), (100, 0.1))
@@ -30,16 +30,20 @@ def sample_uniform(
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     if id_cols:
-        return df.where(uniform_draw(seed, id_cols) < F.lit(fraction))
+        return df.where(f"{uniform_draw_sql(seed, id_cols)} < {float(fraction)!r}")
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def tier_rate(n: Column, tiers=DEFAULT_TIERS, default: float = DEFAULT_RATE) -> Column:
-    """The sampling rate for a stratum of ``n`` rows: the first tier whose bound exceeds n."""
-    expr = None
-    for bound, rate in tiers:
-        expr = F.when(n < bound, F.lit(rate)) if expr is None else expr.when(n < bound, F.lit(rate))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+def tier_rate_sql(n: str, tiers=DEFAULT_TIERS, default: float = DEFAULT_RATE) -> str:
+    """SQL for the sampling rate of a stratum of ``n`` rows: the first tier whose bound
+    exceeds n, else ``default``."""
+    whens = " ".join(f"WHEN {n} < {int(bound)} THEN CAST({float(rate)!r} AS DOUBLE)" for bound, rate in tiers)
+    return f"CASE {whens} ELSE CAST({float(default)!r} AS DOUBLE) END" if whens else f"CAST({float(default)!r} AS DOUBLE)"
+
+
+def tier_rate(n: str, tiers=DEFAULT_TIERS, default: float = DEFAULT_RATE) -> Column:
+    """Column form of :func:`tier_rate_sql` over a count column name."""
+    return F.expr(tier_rate_sql(n, tiers, default))
 
 
 def stratum_fractions(
@@ -47,7 +51,7 @@ def stratum_fractions(
 ) -> DataFrame:
     """``(key, n, fraction)``: each stratum's size and the rate its size selects."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("fraction", tier_rate(F.col("n"), tiers, default))
+    return counts.withColumn("fraction", tier_rate("n", tiers, default))
 
 
 def mark_stratified(
@@ -66,7 +70,7 @@ def mark_stratified(
     """
     rates = fractions.select(key, F.col(rate_col).alias("_rate"))
     joined = df.join(rates, key)
-    return joined.withColumn("kept", uniform_draw(seed, id_cols) < F.col("_rate")).withColumnRenamed(
+    return joined.selectExpr("*", f"{uniform_draw_sql(seed, id_cols)} < _rate AS kept").withColumnRenamed(
         "_rate", rate_col
     )
 

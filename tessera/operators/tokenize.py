@@ -24,13 +24,13 @@ def tokenize(
     tokens kept). ``keep`` columns (e.g. ``work_id, line_no``) are carried onto each token.
     """
     if mode == "whitespace":
-        tokens = text.whitespace_tokens(F.col(column))
+        tokens = text.whitespace_tokens_sql(column)
     elif mode == "space":
-        tokens = text.space_tokens(F.col(column))
+        tokens = text.space_tokens_sql(column)
     else:
         raise ValueError("mode must be 'whitespace' or 'space'")
-    exploded = lines.select(*keep, F.posexplode(tokens).alias("pos", word))
-    return exploded.withColumn("pos", F.col("pos").cast("long"))
+    exploded = lines.selectExpr(*keep, f"posexplode({tokens}) AS (pos, {word})")
+    return exploded.selectExpr(*keep, "CAST(pos AS BIGINT) AS pos", word)
 
 
 def clean_words(tokens: DataFrame, word: str = "word", narrow: bool = False) -> DataFrame:
@@ -51,4 +51,4 @@ def extract_words(
 
 def with_length(words: DataFrame, word: str = "word", name: str = "word_length") -> DataFrame:
     """Add the word's length in code points."""
-    return words.withColumn(name, text.code_points(F.col(word)))
+    return words.selectExpr("*", f"CAST(length({word}) AS BIGINT) AS {name}")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import timefmt
-from tessera.functions.hashing import uniform_draw
+from tessera.functions.hashing import uniform_draw_sql
 from tessera.operators import logs as logops
 from tessera.operators.ranking import count_by, top_k, top_k_per_group
 from tessera.operators.sampling import sample_uniform, tier_rate
@@ -53,7 +53,7 @@ def events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> Data
 
 
 def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", timefmt.viewing_day(F.col("shifted_ts")))
+    return df.withColumn("day", timefmt.viewing_day("shifted_ts"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -74,16 +74,17 @@ def log_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def file_accounting(raw: DataFrame) -> DataFrame:
     """Per delivery file: rows (copies included), distinct lines, valid and rejected lines.
 
-    One aggregation both removes copies and counts them, so the input is shuffled once.
+    Each line is validated where it is read; the shuffle then carries only the key, a validity
+    flag and a copy count (copies of a line are equal, so they share the flag).
     """
-    per_line = raw.groupBy(*logops.LINE_KEY).agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("line").alias("line")
-    )
-    checked = logops.with_fields(per_line)
-    out = checked.groupBy("src_file").agg(
+    checked = logops.with_fields(raw.select(*logops.LINE_KEY, "line"))
+    per_line = checked.groupBy(
+        *logops.LINE_KEY, F.col("_reason").isNull().alias("_valid")
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    out = per_line.groupBy("src_file").agg(
         F.sum("_copies").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("_reason").isNull()).alias("n_valid"),
+        F.count_if("_valid").alias("n_valid"),
     )
     return out.withColumn("n_rejected", F.col("n_lines") - F.col("n_valid"))
 
@@ -97,7 +98,7 @@ def run_log_etl(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """
     checked = logops.validated_lines(raw).persist()
     try:
-        valid = logops.events_from_fields(checked.where(F.col("_reason").isNull()))
+        valid = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"))
         delimited.write_fields(logops.fields_layout(valid), join_path(out, "fields"), mode="overwrite")
         records.write_records(
             with_day(valid.select(*logops.EVENT_COLUMNS)),
@@ -105,7 +106,7 @@ def run_log_etl(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
             mode="overwrite",
             partition_by=["day"],
         )
-        rejects = checked.where(F.col("_reason").isNotNull()).select(
+        rejects = logops.keep_where(checked, "_reason IS NOT NULL").select(
             "src_file", "line_no", "line", F.col("_reason").alias("reason")
         )
         records.write_records(rejects, join_path(out, "rejects"), mode="overwrite")
@@ -174,9 +175,9 @@ def marked_log_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
     which broadcasts it when measured small and otherwise splits the heavy user's partition.
     """
     ev = events(spark, folder).select("src_file", "line_no", "user_id")
-    sizes = count_by(ev, "user_id").withColumn("rate", tier_rate(F.col("n")))
+    sizes = count_by(ev, "user_id").withColumn("rate", tier_rate("n"))
     marked = ev.join(sizes, "user_id")
-    return marked.withColumn("kept", uniform_draw(seed, logops.LINE_KEY) < F.col("rate"))
+    return marked.selectExpr("*", f"{uniform_draw_sql(seed, logops.LINE_KEY)} < rate AS kept")
 
 
 def stratified_log_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -214,8 +215,8 @@ def profile_of(ev: DataFrame) -> DataFrame:
     )
     return out.select(
         "n_events", "n_users", "n_items",
-        timefmt.iso(F.col("_first")).alias("first_iso"),
-        timefmt.iso(F.col("_last")).alias("last_iso"),
+        timefmt.iso("_first").alias("first_iso"),
+        timefmt.iso("_last").alias("last_iso"),
     )
 
 
@@ -282,10 +283,10 @@ def log_time_range(spark: SparkSession, folder: str) -> DataFrame:
     )
     return rng.select(
         "first_ts", "last_ts",
-        timefmt.to_epoch(F.col("first_ts")).alias("first_epoch_s"),
-        timefmt.to_epoch(F.col("last_ts")).alias("last_epoch_s"),
-        timefmt.iso(F.col("first_ts")).alias("first_iso"),
-        timefmt.iso(F.col("last_ts")).alias("last_iso"),
+        timefmt.to_epoch("first_ts").alias("first_epoch_s"),
+        timefmt.to_epoch("last_ts").alias("last_epoch_s"),
+        timefmt.iso("first_ts").alias("first_iso"),
+        timefmt.iso("last_ts").alias("last_iso"),
     )
 
 
@@ -413,8 +414,8 @@ def first_seen_every_day(spark: SparkSession, folder: str) -> DataFrame:
     )
     return out.select(
         "day", "user_id",
-        timefmt.iso(F.col("_first")).alias("first_iso"),
-        timefmt.iso(F.col("_last")).alias("last_iso"),
+        timefmt.iso("_first").alias("first_iso"),
+        timefmt.iso("_last").alias("last_iso"),
         "n",
     )
 
@@ -512,8 +513,8 @@ def sessions_of(labelled: DataFrame) -> DataFrame:
     )
     return out.select(
         "user_id", "session_no",
-        timefmt.iso(F.col("_start")).alias("start_iso"),
-        timefmt.iso(F.col("_end")).alias("end_iso"),
+        timefmt.iso("_start").alias("start_iso"),
+        timefmt.iso("_end").alias("end_iso"),
         "n_events", "n_items",
         ((F.col("_e1") - F.col("_e0")) / F.lit(60.0)).alias("minutes"),
     )
