@@ -142,6 +142,21 @@ def gap_numbers_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return text.read_numbers(spark, path, "gap_minutes")
 
 
+def log_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries merged day by day into a stored table partitioned by viewing day.
+
+    Every arrival date's batch is applied in date order, then the first batch is applied again
+    as a late re-delivery; the table afterwards equals the parsed events.
+    """
+    from tessera.streaming import merge
+
+    raw = raw_lines(spark, folder)
+    table = work_path(spark, "merged_events")
+    dates = merge.delivery_dates(raw)
+    merge.apply_batches(spark, raw, table, dates + dates[:1])
+    return merge.read_table(spark, table)
+
+
 # ---------------------------------------------------------------------------------------------
 # Sampling
 
