@@ -1,7 +1,7 @@
 """Zone-free handling of naive wall-clock times.
 
-Every expression works on TIMESTAMP_NTZ values by field arithmetic, so results do not depend on
-the session time zone (no daylight-saving jumps, no local-zone epochs).
+Derived values (ISO text, epochs, minute of day) come from TIMESTAMP_NTZ fields by arithmetic,
+so they do not depend on the session time zone (no daylight-saving jumps, no local-zone epochs).
 
 The helpers compose Spark SQL expression text (``*_sql``) over column names or other
 expressions; the Column-returning wrappers hand the whole text to the JVM in one call, which
@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month abbreviations, matched case-insensitively, in calendar order.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
 # "d/Mon/yyyy H:M:S": a one- or two-digit day, a three-letter month, a four-digit year and a
 # one- or two-digit hour, minute and second. \z anchors at the very end (a bare $ would also
 # accept a final line terminator).
@@ -24,46 +21,27 @@ DATE_TIME_PATTERN = r"\A\d{1,2}/[A-Za-z]{3}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}\z"
 SECONDS_PER_DAY = 86400
 
 
-def month_number_sql(abbreviation: str) -> str:
-    """1-12 for an English month abbreviation in any case, 0 for anything else.
-
-    A substring search in the twelve abbreviations run together; only a hit at a multiple of
-    three (a whole abbreviation) of a three-letter value counts.
-    """
-    pos = f"instr('{''.join(MONTH_ABBREVIATIONS)}', lower({abbreviation}))"
-    return (
-        f"CASE WHEN length({abbreviation}) = 3 AND {pos} % 3 = 1 "
-        f"THEN CAST(({pos} + 2) / 3 AS INT) ELSE 0 END"
-    )
-
-
 def log_time_text_sql(date: str, time: str) -> str:
     """The ``d/Mon/yyyy H:M:S`` text of a date and a time field."""
     return f"concat({date}, ' ', {time})"
 
 
-def log_time_parts_sql(text: str) -> str:
-    """The six components of ``d/Mon/yyyy H:M:S`` text, by ``translate`` and a one-character
-    split (no regular expression is compiled per row)."""
-    return f"split(translate({text}, '/:', '  '), ' ', -1)"
+# Pattern of the date-time text for Spark's strict formatter: one- or two-digit fields, an
+# English month abbreviation (matched case-insensitively), a four-digit year.
+LOG_TIME_FORMAT = "d/MMM/yyyy H:m:s"
 
 
-def log_timestamp_sql(text: str, parts: str) -> str:
-    """TIMESTAMP_NTZ from date-time text and its parts, NULL when not a real time.
+def log_timestamp_sql(text: str) -> str:
+    """TIMESTAMP_NTZ from ``d/Mon/yyyy H:M:S`` text, NULL when not a real time.
 
-    The text must match ``DATE_TIME_PATTERN`` exactly (no surrounding spaces); the month is an
-    English abbreviation in any case; impossible dates such as 31/Sep or 29/Feb of a common
-    year, hours above 23 and minutes or seconds above 59 give NULL.
+    The text must match ``DATE_TIME_PATTERN`` exactly (no surrounding spaces, no three-digit
+    fields); Spark's strict formatter then rejects impossible dates such as 31/Sep or 29/Feb of
+    a common year, hours above 23 and minutes or seconds above 59. The formatter yields a
+    session-zone timestamp; the session zone is pinned to UTC (see ``tessera.session``), where
+    every wall-clock time exists, so the cast to TIMESTAMP_NTZ returns the written wall clock.
     """
-    month = month_number_sql(f"get({parts}, 1)")
-    year = f"CAST(get({parts}, 2) AS INT)"
-    second = f"CAST(get({parts}, 5) AS INT)"
-    valid = f"{text} rlike r'{DATE_TIME_PATTERN}' AND {month} > 0 AND {year} >= 1 AND {second} < 60"
-    built = (
-        f"try_make_timestamp_ntz({year}, {month}, CAST(get({parts}, 0) AS INT), "
-        f"CAST(get({parts}, 3) AS INT), CAST(get({parts}, 4) AS INT), {second})"
-    )
-    return f"CASE WHEN {valid} THEN {built} END"
+    parsed = f"try_to_timestamp({text}, '{LOG_TIME_FORMAT}')"
+    return f"CASE WHEN {text} rlike r'{DATE_TIME_PATTERN}' THEN CAST({parsed} AS TIMESTAMP_NTZ) END"
 
 
 def shift_sql(ts: str, hours: int = 4) -> str:
@@ -111,8 +89,7 @@ def viewing_day_sql(shifted_ts: str) -> str:
 
 def log_timestamp(date: str, time: str) -> Column:
     """Parse ``d/Mon/yyyy`` and ``H:M:S`` text expressions into a TIMESTAMP_NTZ or NULL."""
-    text = log_time_text_sql(date, time)
-    return F.expr(log_timestamp_sql(text, log_time_parts_sql(text)))
+    return F.expr(log_timestamp_sql(log_time_text_sql(date, time)))
 
 
 def shift_time(ts: str, hours: int = 4) -> Column:

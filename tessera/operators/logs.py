@@ -79,9 +79,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
     text = timefmt.log_time_text_sql("get(_fields, 1)", "get(_fields, 2)")
     df = lines.selectExpr("*", r"split(line, r'\|', -1) AS _fields")
     df = df.selectExpr("*", "size(_fields) AS _n", f"{text} AS _text")
-    df = df.selectExpr("*", f"{timefmt.log_time_parts_sql('_text')} AS _parts")
-    ts = timefmt.log_timestamp_sql("_text", "_parts")
-    df = df.selectExpr("*", f"CASE WHEN _n >= {MIN_FIELDS} THEN {ts} END AS _ts").drop("_text", "_parts")
+    ts = timefmt.log_timestamp_sql("_text")
+    df = df.selectExpr("*", f"CASE WHEN _n >= {MIN_FIELDS} THEN {ts} END AS _ts").drop("_text")
     reason = (
         f"CASE WHEN line = '' OR line = '\\r' THEN '{REASON_BLANK}' "
         f"WHEN _n < {MIN_FIELDS} THEN '{REASON_TOO_FEW_FIELDS}' "

@@ -1,0 +1,110 @@
+"""Streaming sessionization with a 30-minute idle gap, exact under late events.
+
+A custom stateful operator (``applyInPandasWithState``) keyed by user keeps the user's sessions
+that can still change: those ending less than the idle gap before the watermark. New events
+(and any late ones inside the watermark) are swept together with the kept sessions in time
+order; a gap above the idle time starts a new session, so a late event can extend a session or
+bridge two sessions into one. Every change is emitted in update mode: the new or changed
+sessions, and a tombstone for a session whose start (its key) was absorbed into another one.
+The sink is an upsert log keyed by ``(user_id, start_epoch)``; reading the newest row per key
+and dropping tombstones gives the current sessions. State is released by an event-time timeout
+once the watermark has passed a session's end plus the idle gap, so it stays bounded.
+
+Each user's rows reach Python as Arrow batches; the per-user work is a sort and one sweep.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tessera.functions import timefmt
+from tessera.streaming.aggregates import LATENESS, latest
+
+IDLE_SECONDS = 1800
+
+# The per-user update runs in Python workers; shipping this module's functions by value means
+# the executors need nothing installed beyond PySpark and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = (
+    "user_id string, start_epoch long, end_epoch long, n_events long, items array<string>, deleted boolean"
+)
+STATE_SCHEMA = "sessions array<struct<start:long,end:long,n:long,items:array<string>>>"
+
+
+def _sweep(sessions: list[dict], idle: int) -> list[dict]:
+    """Merge time-ordered sessions and single events whose gap is at most ``idle`` seconds."""
+    merged: list[dict] = []
+    for s in sorted(sessions, key=lambda x: (x["start"], x["end"])):
+        if merged and s["start"] - merged[-1]["end"] <= idle:
+            cur = merged[-1]
+            cur["end"] = max(cur["end"], s["end"])
+            cur["n"] += s["n"]
+            cur["items"] = cur["items"] | s["items"]
+        else:
+            merged.append({"start": s["start"], "end": s["end"], "n": s["n"], "items": set(s["items"])})
+    return merged
+
+
+def _update_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, idle: int = IDLE_SECONDS):
+    (user,) = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    kept = []
+    if state.exists:
+        (stored,) = state.get
+        kept = [
+            {"start": s["start"], "end": s["end"], "n": s["n"], "items": set(s["items"])} for s in stored
+        ]
+    before = {s["start"] for s in kept}
+    pieces = list(kept)
+    for pdf in batches:
+        for epoch, item in zip(pdf["epoch_s"].tolist(), pdf["content_id"].tolist()):
+            pieces.append({"start": int(epoch), "end": int(epoch), "n": 1, "items": {item}})
+    sessions = _sweep(pieces, idle)
+    after = {s["start"] for s in sessions}
+    rows = [
+        (user, s["start"], s["end"], s["n"], sorted(s["items"]), False) for s in sessions
+    ] + [(user, start, None, None, None, True) for start in sorted(before - after)]
+    watermark_s = state.getCurrentWatermarkMs() // 1000
+    live = [s for s in sessions if s["end"] + idle >= watermark_s]
+    if live:
+        state.update(([{"start": s["start"], "end": s["end"], "n": s["n"], "items": sorted(s["items"])} for s in live],))
+        state.setTimeoutTimestamp((max(s["end"] for s in live) + idle) * 1000 + 1)
+    else:
+        state.remove()
+    yield pd.DataFrame(rows, columns=["user_id", "start_epoch", "end_epoch", "n_events", "items", "deleted"])
+
+
+def session_stream(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Session changes (update mode) from a stream of parsed events."""
+    timed = events.select(
+        "user_id", "epoch_s", "content_id", F.col("shifted_ts").cast("timestamp").alias("_event_time")
+    ).withWatermark("_event_time", LATENESS)
+
+    def update(key, batches, state):
+        return _update_user(key, batches, state, idle_seconds)
+
+    return timed.groupBy("user_id").applyInPandasWithState(
+        update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def current_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """``user_id, start_iso, end_iso, n_events, n_items`` from the session upsert log."""
+    rows = latest(spark, table, ["user_id", "start_epoch"]).where(~F.col("deleted"))
+    return rows.select(
+        "user_id",
+        timefmt.iso(timefmt.from_epoch_sql("start_epoch")).alias("start_iso"),
+        timefmt.iso(timefmt.from_epoch_sql("end_epoch")).alias("end_iso"),
+        "n_events",
+        F.size("items").cast("long").alias("n_items"),
+    )
