@@ -39,12 +39,12 @@ def event_gaps(
     """
     b = _bucketed(events.select(key, time, *tie_break), time, bucket_seconds)
     inner_w = Window.partitionBy(key, "_bucket").orderBy(time, *tie_break)
-    inner = (
-        b.withColumn("_prev", F.lag(time).over(inner_w))
-        .where(F.col("_prev").isNotNull())
-        .select(key, time, ((F.col(time) - F.col("_prev")) / F.lit(60.0)).alias("gap_minutes"))
+    lagged = b.withColumn("_prev", F.lag(time).over(inner_w))
+    inner = lagged.where(F.col("_prev").isNotNull()).select(
+        key, time, ((F.col(time) - F.col("_prev")) / F.lit(60.0)).alias("gap_minutes")
     )
-    spans = b.groupBy(key, "_bucket").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    # The window output is already partitioned by (key, bucket): this aggregate adds no shuffle.
+    spans = lagged.groupBy(key, "_bucket").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
     prev_last = F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket"))
     boundary = (
         spans.withColumn("_prev", prev_last)
