@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,17 +29,19 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Jobs that
-    need a reliable place for lineage cuts or intermediate tables fail early when it is unset,
-    instead of silently using a folder that only one machine can see.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When it is
+    unset and Spark runs in local mode (one machine, as in tests), a fresh folder is created
+    and set; on a cluster an unset folder is an error, since a machine-local folder would not
+    be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
