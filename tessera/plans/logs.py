@@ -385,6 +385,26 @@ def top_items_per_day(spark: SparkSession, folder: str, k: int = TOP_K_PER_DAY)
     return best.select("day", "rank", "content_id", "n", "n_users")
 
 
+def weekly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ISO week (Monday start) of viewing days: events, distinct viewers and active days."""
+    ev = with_day(events(spark, folder)).withColumn("week_start", F.date_trunc("week", "day").cast("date"))
+    return ev.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("day").alias("n_days"),
+    )
+
+
+def item_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per content item and viewing day: events, distinct viewers and the item's share of the
+    day's events, for trend and decay analysis of the catalogue."""
+    per = with_day(events(spark, folder)).groupBy("content_id", "day").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users")
+    )
+    day_total = F.sum("n_events").over(Window.partitionBy("day"))
+    return per.withColumn("share", F.col("n_events") / day_total)
+
+
 def user_days(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct ``(user_id, day)`` pairs with each user's first day.
 

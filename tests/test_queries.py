@@ -18,7 +18,8 @@ ANALYSES = {
         "events_per_item", "content_type_share_per_user", "item_reach", "log_distinct_counts",
         "log_time_range", "daily_active_users", "daily_content_type_mix", "hourly_viewing_profile",
         "minute_of_day_profile", "top_items_per_day", "new_users_per_day", "user_retention",
-        "first_seen_every_day", "late_arrivals", "event_gaps", "gap_statistics", "user_gap_stats",
+        "first_seen_every_day", "late_arrivals", "weekly_active_users", "item_daily_trend",
+        "event_gaps", "gap_statistics", "user_gap_stats",
         "gap_histogram_uniform", "gap_histogram_edges", "gap_histograms", "gap_quantiles",
         "viewing_sessions", "sql_over_logs", "first_seen_day",
     ]},
