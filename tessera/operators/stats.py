@@ -141,3 +141,55 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float])
     )
     hits = cum.join(F.broadcast(targets), F.col("_cum") >= F.col("_target"))
     return hits.groupBy("p").agg(F.min("value").alias("value"))
+
+
+def uniform_and_edge_histograms(
+    spark: SparkSession,
+    df: DataFrame,
+    column: str,
+    buckets: int = 40,
+    edges: Sequence[float] = GAP_EDGES,
+) -> DataFrame:
+    """``(kind, bucket, lo, hi, n)`` for both histograms of one column in one counting pass.
+
+    Rules as :func:`histogram_uniform` (``kind = 'uniform'``) and :func:`histogram_edges`
+    (``kind = 'edges'``). Each value emits one row per histogram and a single aggregation counts
+    them, so the input is read twice (bounds, counts) instead of three times.
+    """
+    edges = [float(e) for e in edges]
+    n_edges = len(edges) - 1
+    x = F.col("_x")
+    values = df.select(F.col(column).cast("double").alias("_x")).where(x.isNotNull() & ~F.isnan(x))
+    bounds = values.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")).where(F.col("_lo").isNotNull())
+    bounds = bounds.withColumn(
+        "_k", F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(F.lit(buckets))
+    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_k"))
+    uniform_idx = F.when(F.col("_w") == 0, F.lit(0)).otherwise(
+        F.least(F.floor((x - F.col("_lo")) / F.col("_w")), F.col("_k") - 1)
+    )
+    edge_idx = F.when((x >= F.lit(edges[0])) & (x <= F.lit(edges[-1])), _bucket_index(x, edges, 0, n_edges))
+    # ``bounds`` holds exactly one row (a global aggregate), so broadcasting it is safe.
+    tagged = values.crossJoin(F.broadcast(bounds)).select(
+        F.explode(F.array(
+            F.struct(F.lit("uniform").alias("kind"), uniform_idx.cast("long").alias("bucket")),
+            F.struct(F.lit("edges").alias("kind"), edge_idx.cast("long").alias("bucket")),
+        )).alias("_t")
+    ).select("_t.kind", "_t.bucket").where(F.col("bucket").isNotNull())
+    counts = tagged.groupBy("kind", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    uniform_rows = spark.range(buckets).withColumnRenamed("id", "bucket").crossJoin(F.broadcast(bounds))
+    uniform_rows = uniform_rows.where(F.col("bucket") < F.col("_k")).select(
+        F.lit("uniform").alias("kind"),
+        "bucket",
+        (F.col("_lo") + F.col("bucket") * F.col("_w")).alias("lo"),
+        F.when(F.col("bucket") == F.col("_k") - 1, F.col("_hi"))
+        .otherwise(F.col("_lo") + (F.col("bucket") + 1) * F.col("_w"))
+        .alias("hi"),
+    )
+    edge_rows = spark.createDataFrame(
+        [("edges", i, edges[i], edges[i + 1]) for i in range(n_edges)],
+        "kind string, bucket long, lo double, hi double",
+    )
+    # At most ``buckets + n_edges`` counted rows: a broadcast with a fixed bound.
+    return uniform_rows.unionByName(edge_rows).join(F.broadcast(counts), ["kind", "bucket"], "left").select(
+        "kind", "bucket", "lo", "hi", F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    )

@@ -179,9 +179,13 @@ def gap_histograms_job(spark: SparkSession, gaps_text: str, out: str) -> None:
 
 
 def first_seen_job(spark: SparkSession, etl_out: str, out: str, day: dt.date = logs.DEFAULT_DAY) -> None:
-    """First event and count per user on one viewing day, answered in SQL, as a report."""
-    ev = stored_events(spark, etl_out)
-    result = logs.query_logs(spark, ev, logs.FIRST_SEEN_SQL, {"day": day})
+    """First event and count per user on one viewing day, answered in SQL, as a report.
+
+    The stored typed records are partitioned by viewing day, so only that day's partition is
+    read.
+    """
+    ev = records.read_records(spark, join_path(etl_out, "records"))
+    result = logs.query_logs(spark, ev, logs.FIRST_SEEN_STORED_SQL, {"day": day})
     write_report(reports.ranked_first_seen(result), out, "rank")
 
 

@@ -27,6 +27,7 @@ from tessera.operators.stats import (
     exact_quantiles,
     histogram_edges,
     histogram_uniform,
+    uniform_and_edge_histograms,
 )
 from tessera.session import join_path, work_path
 from tessera.sources import delimited, records, text
@@ -503,9 +504,7 @@ def gap_histogram_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def histograms_of(spark: SparkSession, gaps: DataFrame, buckets: int = UNIFORM_BUCKETS) -> DataFrame:
     """Both gap histograms of one gap relation, tagged ``uniform`` and ``edges``."""
-    uni = histogram_uniform(spark, gaps, "gap_minutes", buckets).select(F.lit("uniform").alias("kind"), "*")
-    edg = histogram_edges(spark, gaps, "gap_minutes", GAP_EDGES).select(F.lit("edges").alias("kind"), "*")
-    return uni.unionByName(edg)
+    return uniform_and_edge_histograms(spark, gaps, "gap_minutes", buckets, GAP_EDGES)
 
 
 def gap_histograms(spark: SparkSession, folder: str) -> DataFrame:
@@ -573,6 +572,12 @@ FROM (
 )
 """
 
+# The same question over stored events partitioned by viewing day: the ``day`` predicate lets
+# the scan read one partition.
+FIRST_SEEN_STORED_SQL = FIRST_SEEN_SQL.replace(
+    "WHERE shifted_ts", "WHERE day = CAST(:day AS DATE)\n    AND shifted_ts"
+)
+
 EVENTS_BY_TYPE_SQL = """
 SELECT content_type, count(*) AS n_events, count(DISTINCT user_id) AS n_users
 FROM IDENTIFIER(:view)

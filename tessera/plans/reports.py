@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import formatting
+from tessera.operators.ranking import global_rank
 from tessera.plans import logs, text
 
 
@@ -28,11 +29,11 @@ def histogram_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranked_first_seen(first_seen: DataFrame) -> DataFrame:
-    """First-seen rows ranked by first time, then user; the rows are one per active user of a
-    single day, so the ranking window covers one day's users."""
-    order = Window.orderBy(F.col("first_iso").asc(), F.col("user_id").asc())
-    return first_seen.select(
-        F.row_number().over(order).cast("long").alias("rank"),
+    """First-seen rows ranked by first time, then user (distributed dense ranks, so a day with
+    many viewers is not sorted in one task)."""
+    ranked = global_rank(first_seen, [F.col("first_iso").asc(), F.col("user_id").asc()])
+    return ranked.select(
+        "rank",
         formatting.first_seen_line(F.col("user_id"), F.col("first_iso"), F.col("n")).alias("line"),
     )
 

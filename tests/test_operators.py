@@ -282,3 +282,16 @@ def test_report_formatting(spark):
     assert row.line == "de              : 12"
     assert (row.a, row.b, row.c) == ("0:00:30", "1 day, 0:00:00", "9 days, 0:00:00")
     assert row.long == "x" * 20
+
+
+def test_both_histograms_in_one_pass(spark):
+    from tessera.operators.stats import uniform_and_edge_histograms
+
+    gaps = [15562 / 60, 1 / 60, 0.0, 0.5, 1380.0]
+    df = spark.createDataFrame([(g,) for g in gaps], "gap_minutes double")
+    rows = {(r.kind, r.bucket): r.n for r in uniform_and_edge_histograms(spark, df, "gap_minutes").collect()}
+    assert len(rows) == 62
+    assert rows[("uniform", 0)] == 3 and rows[("uniform", 7)] == 1 and rows[("uniform", 39)] == 1
+    assert rows[("edges", 0)] == 2 and rows[("edges", 1)] == 1 and rows[("edges", 13)] == 2
+    empty = uniform_and_edge_histograms(spark, spark.createDataFrame([], "gap_minutes double"), "gap_minutes").collect()
+    assert len(empty) == 22 and all(r.kind == "edges" and r.n == 0 for r in empty)
