@@ -7,7 +7,7 @@ Pipeline per micro-batch:
    arrival time ``received_at``. Copies carry the same arrival time, so the state only holds
    keys seen within the watermark delay, however long the stream runs.
 2. Lines without an arrival time cannot be placed on that clock; they are checked against the
-   earlier unknown-arrival lines already stored (a small side of the table, well under 1%).
+   keys of earlier unknown-arrival lines, kept in a small side table (well under 1% of lines).
 3. The batch is validated and parsed; events go to ``<table>/batch_id=N`` and rejected lines
    to ``<quarantine>/batch_id=N``. A batch folder is written with overwrite, so a batch that
    is re-run after a failure replaces its own output instead of adding to it, and the
@@ -44,34 +44,48 @@ def deduplicated(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     return with_time.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(logops.LINE_KEY)
 
 
-def _already_stored_unknown_arrival(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+def unknown_arrival_keys_path(table: str) -> str:
+    """Side table holding the keys of stored lines that had no arrival time."""
+    return table.rstrip("/") + "_unknown_arrival_keys"
+
+
+def _stored_unknown_arrival_keys(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
     try:
-        stored = spark.read.parquet(table)
+        stored = spark.read.parquet(unknown_arrival_keys_path(table))
     except Exception:
         return None
-    return stored.where(F.col("received_at").isNull() & (F.col("batch_id") != batch_id)).select(
-        *logops.LINE_KEY
-    )
+    return stored.where(F.col("batch_id") != batch_id).select(*logops.LINE_KEY)
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    """Parse one micro-batch of deduplicated lines and store its events and rejects."""
+    """Parse one micro-batch of deduplicated lines and store its events and rejects.
+
+    Lines with no arrival time are checked against the keys of earlier such lines, kept in a
+    small side table (they are well under 1% of lines), so the event table is never re-read.
+    """
     lines = batch.drop("_arrival")
-    unknown = lines.where(F.col("received_at").isNull())
-    stored = _already_stored_unknown_arrival(spark, table, batch_id)
+    unknown = lines.where(F.col("received_at").isNull()).distinct()
+    stored = _stored_unknown_arrival_keys(spark, table, batch_id)
     if stored is not None:
         unknown = unknown.join(stored, logops.LINE_KEY, "left_anti")
-    lines = lines.where(F.col("received_at").isNotNull()).unionByName(unknown)
-    checked = logops.validated_lines(lines, keep=["received_at"]).persist()
+    unknown = unknown.persist()
     try:
-        events = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"), keep=["received_at"])
-        events.write.mode("overwrite").parquet(join_path(table, f"batch_id={batch_id}"))
-        rejects = logops.keep_where(checked, "_reason IS NOT NULL").selectExpr(
-            "src_file", "line_no", "line", "received_at", "_reason AS reason"
+        lines = lines.where(F.col("received_at").isNotNull()).unionByName(unknown)
+        checked = logops.validated_lines(lines, keep=["received_at"]).persist()
+        try:
+            events = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"), keep=["received_at"])
+            events.write.mode("overwrite").parquet(join_path(table, f"batch_id={batch_id}"))
+            rejects = logops.keep_where(checked, "_reason IS NOT NULL").selectExpr(
+                "src_file", "line_no", "line", "received_at", "_reason AS reason"
+            )
+            rejects.write.mode("overwrite").parquet(join_path(quarantine, f"batch_id={batch_id}"))
+        finally:
+            checked.unpersist()
+        unknown.select(*logops.LINE_KEY).write.mode("overwrite").parquet(
+            join_path(unknown_arrival_keys_path(table), f"batch_id={batch_id}")
         )
-        rejects.write.mode("overwrite").parquet(join_path(quarantine, f"batch_id={batch_id}"))
     finally:
-        checked.unpersist()
+        unknown.unpersist()
 
 
 def start_ingest(
