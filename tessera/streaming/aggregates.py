@@ -45,12 +45,17 @@ def start_upsert_stream(agg: DataFrame, table: str, checkpoint: str, available_n
     return writer.start()
 
 
+def _newest_rows(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row from its latest batch (a window over the versions of one key, at most
+    one per micro-batch that touched it)."""
+    newest = F.max("batch_id").over(Window.partitionBy(*key))
+    return log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
+
+
 def latest(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
     """The current value of every key of an upsert log: its row from the latest batch."""
     configure(spark)
-    log = spark.read.parquet(table)
-    newest = F.max("batch_id").over(Window.partitionBy(*key))
-    return log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id")
+    return _newest_rows(spark.read.parquet(table), key).drop("batch_id")
 
 
 def user_day_stream(events: DataFrame) -> DataFrame:
@@ -100,3 +105,17 @@ def events_per_window(spark: SparkSession, table: str) -> DataFrame:
 def item_counts(spark: SparkSession, table: str) -> DataFrame:
     """``content_id, n`` from the running item counts."""
     return latest(spark, table, ["content_id"])
+
+
+def compact(spark: SparkSession, table: str, key: Sequence[str], out: str) -> DataFrame:
+    """Write the current value of every key of an upsert log to ``out`` as one snapshot.
+
+    An upsert log grows with every micro-batch; compacting it bounds what a reader scans to
+    one row per key. The snapshot keeps the latest ``batch_id`` of each row, so it can serve as
+    the oldest batch of a new log that the stream keeps appending to. Nothing is deleted here:
+    retiring the old folders is left to the table's retention policy.
+    """
+    configure(spark)
+    current = _newest_rows(spark.read.parquet(table), key)
+    current.write.mode("overwrite").partitionBy("batch_id").parquet(out)
+    return spark.read.parquet(out)
