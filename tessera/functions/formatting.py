@@ -72,3 +72,8 @@ def audit_line(stratum: Column, kept: Column, ratio: Column) -> Column:
 def name_value_line(name: str, value: Column) -> Column:
     """`` * name: value``."""
     return F.format_string(" * %s: %s", F.lit(name), value.cast("string"))
+
+
+def report_line(layout: str, *cols: Column) -> Column:
+    """Any fixed layout (``format_string`` pattern) over result columns, for text reports."""
+    return F.format_string(layout, *cols)

@@ -190,3 +190,14 @@ def restore_from_fields(fields: DataFrame) -> DataFrame:
     """Rebuild ``shifted_ts`` and ``minute_of_day`` from the seven stored fields."""
     df = fields.selectExpr("*", f"{timefmt.from_epoch_sql('epoch_s')} AS shifted_ts")
     return df.selectExpr("*", f"{timefmt.minute_of_day_sql('shifted_ts')} AS minute_of_day")
+
+
+def filter_day(events: DataFrame, day, shift_hours: int = SHIFT_HOURS, column: str = "ts") -> DataFrame:
+    """Events of one viewing day, ``day <= shifted time < day + 1``.
+
+    The bounds are moved onto the stored, unshifted ``ts`` (``day + shift`` to ``day + 1 +
+    shift``), so on a stored table the predicate reaches the Parquet scan as a pushed filter;
+    a bound on ``ts - shift`` or on derived text would not.
+    """
+    start = f"CAST(DATE'{day.isoformat()}' AS TIMESTAMP_NTZ) + make_dt_interval(0, {int(shift_hours)}, 0, 0)"
+    return events.where(f"{column} >= {start} AND {column} < {start} + INTERVAL 1 DAY")

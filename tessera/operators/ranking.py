@@ -115,3 +115,8 @@ def running_total(
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Dense positions 1..N over a total ``order``, computed without a single-task window."""
     return running_total(df, order, None, name)
+
+
+def by_frequency(counts: DataFrame, key: str, count_col: str = "n") -> DataFrame:
+    """All keys sorted by count descending, ties by key (a range-partitioned global sort)."""
+    return counts.orderBy(*frequency_order(count_col, key))

@@ -193,3 +193,34 @@ def uniform_and_edge_histograms(
     return uniform_rows.unionByName(edge_rows).join(F.broadcast(counts), ["kind", "bucket"], "left").select(
         "kind", "bucket", "lo", "hi", F.coalesce("n", F.lit(0)).cast("long").alias("n")
     )
+
+
+def row_count(df: DataFrame, name: str = "n") -> DataFrame:
+    """One row with the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def distinct_counts(df: DataFrame, *cols: str) -> DataFrame:
+    """One row with the exact number of distinct values of each column (``n_<col>``), all
+    counted in one aggregation."""
+    return df.agg(*[F.count_distinct(c).alias(f"n_{c}") for c in cols])
+
+
+def time_range(df: DataFrame, column: str) -> DataFrame:
+    """One row with the earliest and latest value of a time column, in one pass."""
+    return df.agg(F.min(column).alias("first"), F.max(column).alias("last"))
+
+
+def distribution(df: DataFrame, key: str) -> DataFrame:
+    """Rows and share of all rows per key. The total is a one-row aggregate, so joining it to
+    every group by broadcast is safe."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = per_key.agg(F.sum("n").alias("_total"))
+    return per_key.crossJoin(F.broadcast(total)).select(key, "n", (F.col("n") / F.col("_total")).alias("share"))
+
+
+def first_seen(events: DataFrame, day, key: str = "user_id", time: str = "shifted_ts") -> DataFrame:
+    """Each key's first event time and event count on one viewing day (see ``filter_day``)."""
+    from tessera.operators.logs import filter_day
+
+    return filter_day(events, day).groupBy(key).agg(F.min(time).alias("first_ts"), F.count(F.lit(1)).alias("n"))

@@ -52,3 +52,8 @@ def extract_words(
 def with_length(words: DataFrame, word: str = "word", name: str = "word_length") -> DataFrame:
     """Add the word's length in code points."""
     return words.selectExpr("*", f"CAST(length({word}) AS BIGINT) AS {name}")
+
+
+def long_words(words: DataFrame, longer_than: int = 16, word: str = "word") -> DataFrame:
+    """Occurrences of words longer than ``longer_than`` code points, with ``word_length``."""
+    return with_length(words, word).where(F.col("word_length") > int(longer_than))

@@ -19,7 +19,9 @@ from tessera.operators.sampling import (
     sample_uniform,
     stratum_fractions as fractions_of,
 )
+from tessera.operators.stats import distribution
 from tessera.operators.tokenize import extract_words, tokenize, with_length
+from tessera.operators.tokenize import long_words as long_word_occurrences
 from tessera.session import work_path
 from tessera.sources import text as textio
 from tessera.sources.tables import book_lines
@@ -115,18 +117,12 @@ def word_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences and share per word length in code points."""
-    per_len = count_by(with_length(words(spark, folder)), "word_length")
-    total = per_len.agg(F.sum("n").alias("_total"))
-    # ``total`` is one row (a global aggregate): broadcasting it is safe.
-    return per_len.crossJoin(F.broadcast(total)).select(
-        "word_length", "n", (F.col("n") / F.col("_total")).alias("share")
-    )
+    return distribution(with_length(words(spark, folder)), "word_length")
 
 
 def long_words(spark: SparkSession, folder: str, longer_than: int = LONGER_THAN) -> DataFrame:
     """Occurrences of cleaned words longer than ``longer_than`` code points."""
-    occ = with_length(words(spark, folder))
-    return occ.where(F.col("word_length") > longer_than).select(
+    return long_word_occurrences(words(spark, folder), longer_than).select(
         "work_id", "line_no", "pos", "word_length", "word"
     )
 

@@ -295,3 +295,35 @@ def test_both_histograms_in_one_pass(spark):
     assert rows[("edges", 0)] == 2 and rows[("edges", 1)] == 1 and rows[("edges", 13)] == 2
     empty = uniform_and_edge_histograms(spark, spark.createDataFrame([], "gap_minutes double"), "gap_minutes").collect()
     assert len(empty) == 22 and all(r.kind == "edges" and r.n == 0 for r in empty)
+
+
+def test_small_named_operators(spark):
+    from tessera.operators.stats import distinct_counts, distribution, first_seen, row_count, time_range
+    from tessera.operators.tokenize import long_words
+
+    events = logops.parse_logs(raw_df(spark, RAW_LOGS))
+    assert row_count(events).collect()[0].n == 8
+    counts = distinct_counts(events, "user_id", "content_id").collect()[0]
+    assert (counts.n_user_id, counts.n_content_id) == (3, 4)
+    rng = time_range(events, "shifted_ts").collect()[0]
+    assert rng.first == dt.datetime(2014, 7, 31, 19, 40, 37) and rng.last == dt.datetime(2014, 8, 2, 0, 0)
+    seen = {r.user_id: (r.first_ts, r.n) for r in first_seen(events, dt.date(2014, 8, 1)).collect()}
+    assert seen == {
+        "192.0.2.1": (dt.datetime(2014, 8, 1, 0, 0), 2),
+        "192.0.2.2": (dt.datetime(2014, 8, 1, 0, 30), 3),
+    }
+    shares = {r.user_id: r.share for r in distribution(events, "user_id").collect()}
+    assert abs(sum(shares.values()) - 1.0) < 1e-12 and shares["192.0.2.1"] == 0.5
+    words = spark.createDataFrame([("a" * 17,), ("b" * 16,)], "word string")
+    assert [r.word_length for r in long_words(words).collect()] == [17]
+
+
+def test_filter_day_reaches_the_scan(spark, scratch_dir):
+    from tessera.sources import records
+
+    path = f"{scratch_dir}/events_for_pushdown"
+    records.write_records(logops.parse_logs(raw_df(spark, RAW_LOGS)), path, mode="overwrite")
+    day = logops.filter_day(records.read_records(spark, path), dt.date(2014, 8, 1))
+    assert day.count() == 5
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
