@@ -126,6 +126,13 @@ def log_line_sample_job(spark: SparkSession, src: str, out: str, fraction: float
     textio.write_lines(logs.log_line_sample(spark, src, fraction, seed), out, "line", mode=OVERWRITE)
 
 
+def stratified_log_sample_job(spark: SparkSession, src: str, out: str, seed: int = 42) -> None:
+    """Events sampled per user (rate by the user's event count), written as typed records,
+    with the per-user audit of kept events and achieved ratio."""
+    records.write_records(logs.stratified_log_sample(spark, src, seed), join_path(out, "sample"), mode=OVERWRITE)
+    records.write_records(logs.log_sample_audit(spark, src, seed), join_path(out, "audit"), mode=OVERWRITE)
+
+
 def stored_events(spark: SparkSession, etl_out: str) -> DataFrame:
     """Events reloaded from the comma-separated fields written by :func:`log_etl_job`."""
     fields = delimited.read_fields(spark, join_path(etl_out, "fields"), logops.FIELD_SCHEMA)
@@ -149,6 +156,13 @@ def log_profile_job(spark: SparkSession, etl_out: str, out: str, k: int = 100) -
         write_report(users, join_path(out, "top_users"), "rank")
         items = reports.top_list_lines(top_k(count_by(ev, "content_id"), "content_id", k), "content_id", "items")
         write_report(items, join_path(out, "top_items"), "rank")
+        # The whole profile as one report: totals first, then each list in rank order.
+        sections = (
+            totals.select(F.lit(0).alias("_s"), F.monotonically_increasing_id().alias("_r"), "line")
+            .unionByName(users.select(F.lit(1).alias("_s"), F.col("rank").alias("_r"), "line"))
+            .unionByName(items.select(F.lit(2).alias("_s"), F.col("rank").alias("_r"), "line"))
+        )
+        write_report(sections, join_path(out, "report"), "_s", "_r")
     finally:
         ev.unpersist()
 
@@ -217,6 +231,7 @@ JOBS = {
     "stratified_word_sample": stratified_word_sample_job,
     "log_etl": log_etl_job,
     "log_line_sample": log_line_sample_job,
+    "stratified_log_sample": stratified_log_sample_job,
     "log_profile": log_profile_job,
     "gap_statistics": gap_statistics_job,
     "gap_histograms": gap_histograms_job,

@@ -22,6 +22,10 @@ def test_log_jobs_chain(spark):
     assert f"events : {profile.n_events}" in totals
     top = textio.read_lines(spark, os.path.join(out, "profile", "top_users")).count()
     assert top == min(100, profile.n_users)
+    report = [r.line for r in textio.read_lines(spark, os.path.join(out, "profile", "report")).collect()]
+    assert report[0] == f"events : {profile.n_events}" and len(report) == 5 + top + min(100, profile.n_items)
+    jobs.stratified_log_sample_job(spark, src, os.path.join(out, "strata"))
+    assert os.path.isdir(os.path.join(out, "strata", "sample")) and os.path.isdir(os.path.join(out, "strata", "audit"))
 
     jobs.gap_statistics_job(spark, etl, os.path.join(out, "gaps"))
     gaps = textio.read_numbers(spark, os.path.join(out, "gaps", "gaps"), "gap_minutes")
