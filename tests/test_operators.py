@@ -327,3 +327,27 @@ def test_filter_day_reaches_the_scan(spark, scratch_dir):
     assert day.count() == 5
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
+
+
+def test_histograms_and_stats_agree_with_spark_builtins(spark):
+    # Values with a repeated minimum, a repeated maximum and a value exactly on an edge.
+    values = [0.0, 0.0, 0.25, 1.0, 2.5, 7.0, 10.0, 10.0, 59.99, 120.0, 1440.0, 12960.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rdd = spark.sparkContext.parallelize(values, 3)
+    edges, counts = rdd.histogram(40)
+    ours = sorted((r.bucket, r.lo, r.n) for r in histogram_uniform(spark, df, "x", 40).collect())
+    assert [n for _, _, n in ours] == counts
+    assert all(abs(lo - e) < 1e-9 for (_, lo, _), e in zip(ours, edges))
+    _, edge_counts = rdd.histogram([float(e) for e in GAP_EDGES])
+    assert [r.n for r in sorted(histogram_edges(spark, df, "x").collect(), key=lambda r: r.bucket)] == edge_counts
+
+    from pyspark.mllib.linalg import Vectors
+    from pyspark.mllib.stat import Statistics
+
+    summary = Statistics.colStats(rdd.map(lambda v: Vectors.dense([v])))
+    stats = column_stats(df, "x").collect()[0]
+    assert stats.n == summary.count()
+    assert abs(stats.mean - summary.mean()[0]) < 1e-9
+    assert abs(stats.variance - summary.variance()[0]) < 1e-6
+    assert stats.min == summary.min()[0] and stats.max == summary.max()[0]
+    assert stats.n_nonzero == summary.numNonzeros()[0]
