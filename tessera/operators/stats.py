@@ -132,7 +132,9 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float])
         F.count(F.lit(1)).alias("_c")
     )
     cum = running_total(distinct, [F.col("value").asc()], F.col("_c"), "_cum")
-    total = distinct.agg(F.sum("_c").alias("_n")).where(F.col("_n") > 0)
+    # The last running total is the value count; reading it from the checkpointed running
+    # totals avoids recomputing the input.
+    total = cum.agg(F.max("_cum").alias("_n")).where(F.col("_n") > 0)
     ps = spark.createDataFrame([(float(p),) for p in probabilities], "p double")
     # ceil(p*n) in exact decimal arithmetic: 0.9 * 10 must give 9, not 10 from a rounding error.
     exact = F.ceil(F.col("p").cast("decimal(12,9)") * F.col("_n").cast("decimal(20,0)"))
