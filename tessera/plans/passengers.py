@@ -17,9 +17,7 @@ SCHEMA = (
 )
 COLUMNS = [c.split()[0] for c in SCHEMA.split(", ")]
 NUMERIC = ["age", "fare", "sibsp", "parch"]
-FEATURES = ["pclass", "sex", "age", "sibsp", "parch", "fare", "embarked"]
 FARE_BUCKETS = 40
-DEFAULT_SEED = 42
 
 
 def table(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,11 +127,12 @@ def passenger_duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
     return groups.where(F.col("n") >= 2).select("first_id", "n", "ids")
 
 
-def survival_pipeline(seed: int = DEFAULT_SEED):
+def survival_pipeline():
     """Logistic regression on class, sex, age, family counts, fare and port.
 
     Missing ages and fares are imputed with the training median and flagged; a missing port is
-    its own category. Nothing is dropped.
+    its own category. Nothing is dropped. Fitting is deterministic: the same rows give the same
+    model.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -152,10 +151,10 @@ def survival_pipeline(seed: int = DEFAULT_SEED):
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[imputer, sex, port, cls, onehot, assembler_pre(), assembler, lr])
+    return Pipeline(stages=[imputer, sex, port, cls, onehot, derived_features(), assembler, lr])
 
 
-def assembler_pre():
+def derived_features():
     """A transformer adding ``fare_log`` and ``child`` after imputation."""
     from pyspark.ml.feature import SQLTransformer
 
@@ -182,13 +181,13 @@ def model_frame(df: DataFrame) -> DataFrame:
     )
 
 
-def train_and_score(spark: SparkSession, df: DataFrame, model_path: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_and_score(spark: SparkSession, df: DataFrame, model_path: str) -> DataFrame:
     """Fit on labelled rows, save the fitted pipeline to ``model_path`` and score every row."""
     from pyspark.ml import PipelineModel
     from pyspark.ml.functions import vector_to_array
 
     frame = model_frame(df)
-    model = survival_pipeline(seed).fit(frame.where(F.col("label").isNotNull()))
+    model = survival_pipeline().fit(frame.where(F.col("label").isNotNull()))
     model.write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(frame)
     prob = vector_to_array("probability")[1]
