@@ -351,3 +351,29 @@ def test_histograms_and_stats_agree_with_spark_builtins(spark):
     assert abs(stats.variance - summary.variance()[0]) < 1e-6
     assert stats.min == summary.min()[0] and stats.max == summary.max()[0]
     assert stats.n_nonzero == summary.numNonzeros()[0]
+
+
+def test_sql_over_logs_with_bound_parameters_and_view_name(spark):
+    from tessera.plans.logs import query_logs
+
+    events = logops.parse_logs(raw_df(spark, RAW_LOGS))
+    sql = "SELECT user_id, count(*) AS n FROM IDENTIFIER(:view) WHERE content_type = :kind GROUP BY user_id"
+    got = {r.user_id: r.n for r in query_logs(spark, events, sql, {"kind": "V"}, name="viewing").collect()}
+    assert got == {"192.0.2.1": 2, "192.0.2.2": 2, "192.0.2.3": 1}
+
+
+def test_quoted_csv_with_header_reads_doubled_quotes(spark, scratch_dir):
+    from tessera.sources import delimited
+
+    # A made-up manifest row whose name holds a comma and doubled quotes.
+    path = f"{scratch_dir}/manifest.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('pclass,name,sex,age,sibsp,parch,ticket,fare,cabin,embarked\r\n')
+        f.write('3,"Roe, Mrs. Ann (Annie"")""",female,,0,0,A/1 100,7.5,,Q\r\n')
+    schema = (
+        "pclass int, name string, sex string, age double, sibsp int, parch int, ticket string, "
+        "fare double, cabin string, embarked string"
+    )
+    row = delimited.read_fields(spark, path, schema, header=True).collect()[0]
+    assert row.name == 'Roe, Mrs. Ann (Annie")"' and row.age is None and row.cabin is None
+    assert row.embarked == "Q" and row.fare == 7.5
