@@ -65,3 +65,13 @@ def test_passenger_jobs(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     jobs.passenger_validation_job(spark, src, out)
     assert os.path.isdir(os.path.join(out, "quarantine")) and os.path.isdir(os.path.join(out, "csv"))
+
+
+def test_line_count_from_a_plain_text_file(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(out, "book.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("primera línea\n\n  \nfin\n")
+    assert [r.line for r in textio.read_lines(spark, path).collect()] == ["primera línea", "", "  ", "fin"]
+    jobs.text_line_count_job(spark, "", os.path.join(out, "count"), text_file=path)
+    assert textio.read_lines(spark, os.path.join(out, "count")).collect()[0].line == "lines : 4"
