@@ -88,12 +88,12 @@ def remove_recurring(docs: DataFrame, column: str = "text", width: int = 35) ->
     same names.
     """
     new = ["n_words", "n_removed", "clean_text"]
-    kept = [c for c in docs.columns if c not in new]
-    # One struct carries the caller's columns, so that none can clash with those used here.
-    rows = docs.select(
-        row_key(*[c for c, t in docs.dtypes if not t.startswith("map") and c in kept]).alias("row_key"),
-        F.col(column).alias("words_of"), F.struct(*kept).alias("row"),
-    )
+    names = [c for c in docs.columns if c not in new]
+    # Other columns travel under numbered names, so that none can clash with those used here.
+    carried = {f"c{i}": c for i, c in enumerate(names) if c != column}
+    hashed = [c for c, kind in docs.dtypes if c in names and "map<" not in kind]
+    rows = docs.select(row_key(*hashed).alias("row_key"), F.col(column).alias("words_of"),
+                       *[F.col(c).alias(n) for n, c in carried.items()])
     texts = rows.select("row_key", "words_of")
     buckets = bucket_count(texts, "words_of")
 
@@ -120,14 +120,15 @@ def remove_recurring(docs: DataFrame, column: str = "text", width: int = 35) ->
 
     anchors = found(recurring(texts, "words_of", anchor_keys, buckets))
     windows = found(recurring(texts.join(anchors, "row_key"), "words_of", window_keys, buckets))
-    located = rows.join(windows, "row_key", "left").select("row", "words_of", "places")
-    schema = located.select("row").schema.add("n_words", "long").add("n_removed", "long").add("clean_text", "string")
+    located = rows.join(windows, "row_key", "left").drop("row_key")
+    schema = located.drop("places").schema.add("n_words", "long").add("n_removed", "long").add("clean_text", "string")
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "words_of"):
             yield _locate(part, width)
 
-    return located.mapInArrow(locate, schema).select("row.*", *new)
+    back = {c: n for n, c in carried.items()} | {column: "words_of"}
+    return located.mapInArrow(locate, schema).select(*[F.col(back[c]).alias(c) for c in names], *new)
 
 
 def _locate(part: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -174,9 +175,10 @@ def _locate(part: pa.RecordBatch, width: int) -> pa.RecordBatch:
             settle()
             shard, passages, size = [], set(), 0
     settle()
+    kept = [n for n in part.schema.names if n != "places"]
     return pa.RecordBatch.from_arrays(
-        [part.column("row"), pa.array(np.diff(bounds)), pa.array(removed), pa.array(clean, pa.string())],
-        ["row", "n_words", "n_removed", "clean_text"],
+        [*map(part.column, kept), pa.array(np.diff(bounds)), pa.array(removed), pa.array(clean, pa.string())],
+        [*kept, "n_words", "n_removed", "clean_text"],
     )
 
 
