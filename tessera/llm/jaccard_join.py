@@ -7,7 +7,7 @@ hundredths of Q's tokens, and three steps use this bound:
 1. *Tokens against the corpus.* Of each document's tokens in hash order, the first third is
    looked up in the whole corpus. If too many of them occur nowhere else, no partner can exist.
 2. *Groups.* What remains is partitioned: documents with a common smallest token (under several
-   hash orders) are compared with the shortest of them, and those that link form a group. Many
+   hash orders) are compared with the most typical of them, and those that link form a group. Many
    near copies so become one group through one comparison each, not through all their pairs.
 3. *Matrix.* Each group stores the union of its members' tokens. A document is looked up in the
    unions of other groups by its rarest tokens; where the overlap with a union reaches the bound,
@@ -70,7 +70,6 @@ def linked_documents(
     part, and its component is null only if no linked row has an id. ``row_key`` is
     :func:`row_key` of the id and the text. Other columns are not read.
     """
-    spark = docs.sparkSession
     texts = docs.select(row_key(key, column).alias("row_key"), F.col(key).cast("long").alias("id"),
                         F.col(column).alias("words_of"))
 
@@ -121,7 +120,7 @@ def linked_documents(
     members = saved(wanted.select("id", "words_of").mapInArrow(
         tokenise, "id long, tokens array<long>, size long, " + ", ".join(f"least_{n} long" for n in range(ORDERS))
     ), "tokens")
-    links = saved(_links_to_shortest(members, percent), "links")
+    links = saved(_links_to_typical(members, percent), "links")
     grouped = members.join(components(links), "id", "left").select(
         "id", "tokens", "size", F.coalesce("component", "id").alias("group"))
     links = links.union(_links_between_groups(saved(grouped, "groups"), percent))
@@ -153,43 +152,61 @@ def _compared(pairs: DataFrame, percent: int) -> DataFrame:
     return sized.where(_enough("common", "size(tokens_a)", "size(tokens_b)", percent)).select("a", "b")
 
 
-def _links_to_shortest(members: DataFrame, percent: int) -> DataFrame:
-    """Compare each document with the shortest one that has the same smallest token."""
-    keyed = members.select("id", "size", "tokens", F.explode(F.array(*[
+def _links_to_typical(members: DataFrame, percent: int) -> DataFrame:
+    """Compare each document with the most typical one that has the same smallest token.
+
+    Typical is whose tokens most documents hold: the text that near copies were made from, if it
+    is there, so that one comparison links a copy even where the copies differ among themselves.
+    """
+    tokens = members.select("id", F.explode("tokens").alias("token"))
+    held = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    typical = tokens.join(held, "token").groupBy("id").agg(F.sum("n").alias("held"))
+    keyed = members.join(typical, "id").select("id", F.expr("held / size").alias("score"), F.explode(F.array(*[
         F.struct(F.lit(n).alias("n"), F.col(f"least_{n}").alias("token")) for n in range(ORDERS)])).alias("least"))
-    shortest = members.select("id", "size", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("n"), F.col(f"least_{n}").alias("token")) for n in range(ORDERS)])).alias("least"),
-    ).groupBy("least").agg(F.min(F.struct("size", "id")).alias("head"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(shortest.select("least", F.col("head.id").alias("b")), "least").where("id <> b")
-    pairs = pairs.groupBy("id", "b").agg(F.first("size").alias("size"))
-    heads = members.selectExpr("id AS b", "tokens AS tokens_b")
+    keyed = saved(keyed, "least")
+    heads = keyed.groupBy("least").agg(F.max(F.struct("score", "id")).alias("head"), F.count("*").alias("n"))
+    pairs = keyed.join(heads.where("n > 1").select("least", F.col("head.id").alias("b")), "least").where("id <> b")
+    pairs = pairs.selectExpr("id AS a", "b").distinct()
     return _compared(
-        pairs.join(members.select("id", F.col("tokens").alias("tokens_a")), "id").join(heads, "b")
-        .withColumnRenamed("id", "a"), percent)
+        pairs.join(members.selectExpr("id AS b", "tokens AS tokens_b"), "b")
+        .join(members.selectExpr("id AS a", "tokens AS tokens_a"), "a"), percent)
 
 
 def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Look documents up in the token unions of other groups and open those over the bound."""
-    tokens = members.select("id", "size", "group", F.explode("tokens").alias("token"))
-    matrix = tokens.select("token", "group").distinct()
-    shared = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
-    matrix = saved(matrix.join(shared, "token"), "matrix")
+    """Look documents up in the token unions of other groups and open those over the bound.
+
+    A group keeps one union for each band of document sizes, which makes the bound for a document
+    of size q and members of at least size s tight: percent * (q + s) / (100 + percent).
+    """
+    members = members.withColumn("band", F.expr("CAST(50 * ln(size) AS INT)"))
+    tokens = members.select("id", "size", "group", "band", F.explode("tokens").alias("token"))
+    unions = tokens.groupBy("token", "group", "band").agg(F.min("size").alias("least"))
+    shared = unions.groupBy("token").agg(
+        F.count("*").alias("unions"), (F.min("group") < F.max("group")).alias("shared")).where("shared")
+    matrix = saved(unions.join(shared, "token"), "matrix")
     # Tokens of one group only come first in a document's order, so they need no rows here.
-    known = saved(tokens.join(matrix.select("token", "groups").distinct(), "token"), "known")
-    missing = f"(size * {100 - percent}) DIV 100"
+    known = saved(tokens.join(matrix.select("token", "unions").distinct(), "token"), "known")
     rarest = known.withColumn("place", F.expr(
-        "size - count(*) OVER (PARTITION BY id) + row_number() OVER (PARTITION BY id ORDER BY groups, token)"))
-    probes = rarest.where(f"place <= {missing} + 1").select("id", "group", "size", "token")
-    others = matrix.select("token", F.col("group").alias("other"))
-    candidates = probes.join(others, "token").where("group <> other").select("id", "size", "other").distinct()
-    overlap = candidates.join(known.select("id", "token"), "id").join(others, ["token", "other"])
-    opened = overlap.groupBy("id", "size", "other").agg(F.count("*").alias("common")).where(
-        f"100 * common >= {percent} * size").select("id", "other")
-    mine = members.selectExpr("id AS a", "tokens AS tokens_a", "size AS size_a")
-    theirs = members.selectExpr("id AS b", "tokens AS tokens_b", "size AS size_b", "group AS other")
-    pairs = opened.withColumnRenamed("id", "a").join(theirs, "other").join(mine, "a").where(
-        f"100 * size_a >= {percent} * size_b AND 100 * size_b >= {percent} * size_a")
-    return _compared(pairs, percent)
+        "size - count(*) OVER (PARTITION BY id) + row_number() OVER (PARTITION BY id ORDER BY unions, token)"))
+    probes = rarest.where(f"place <= (size * {100 - percent}) DIV 100 + 1").select(
+        "id", "group", "size", "token", "place")
+    sizes = members.groupBy("group", "band").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    others = matrix.selectExpr("token", "group AS other", "band").join(
+        sizes.withColumnRenamed("group", "other"), ["other", "band"])
+    needed = f"ceil({percent} * (size + least) / {100 + percent})"
+    opened = probes.join(others, "token").where(
+        f"group <> other AND place <= size - {needed} + 1"
+        f" AND 100 * size >= {percent} * least AND 100 * most >= {percent} * size"
+    ).select("id", "size", "other", "band", "least").distinct()
+    overlap = opened.join(known.select("id", "token"), "id").join(
+        matrix.selectExpr("token", "group AS other", "band"), ["token", "other", "band"])
+    opened = overlap.groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("common")).where(
+        f"common >= {needed}")
+    mine = members.selectExpr("id AS a", "tokens AS tokens_a")
+    theirs = members.selectExpr("id AS b", "tokens AS tokens_b", "size AS size_b", "group AS other", "band")
+    pairs = opened.selectExpr("id AS a", "size", "other", "band").join(theirs, ["other", "band"]).where(
+        f"100 * size >= {percent} * size_b AND 100 * size_b >= {percent} * size").join(mine, "a")
+    return _compared(pairs.select("a", "b", "tokens_a", "tokens_b"), percent)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
