@@ -91,19 +91,24 @@ def linked_documents(
     sets = every.where("n_shingles > 0").groupBy(*same_set).agg(
         F.min("id").alias("id"), F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
 
-    def looked_up(part: pa.RecordBatch) -> Keys:
-        tokens, bounds = shingle_sets(part.column("words_of"), width)
-        sizes = np.diff(bounds)
-        counts = _looked_up(sizes)
-        return Keys(counts, tokens[np.repeat(bounds[:-1] - np.cumsum(counts) + counts, counts)
-                                   + np.arange(counts.sum())], np.zeros(counts.sum(), np.int64))
-
-    found = recurring(texts, "words_of", looked_up, bucket_count(texts, "words_of"))
-    found = found.groupBy("row_key").agg((F.sum(F.octet_length("at")) / 4).alias("seen"))
+    def text_tokens(part: pa.RecordBatch) -> Keys:
+        return _looked_up(*shingle_sets(part.column("words_of"), width))
+
+    def set_tokens(part: pa.RecordBatch) -> Keys:
+        tokens = part.column("tokens")
+        bounds = tokens.offsets.to_numpy().astype(np.int64)
+        return _looked_up(tokens.flatten().to_numpy().view(np.uint64), bounds - bounds[0])
+
     # Of the tokens looked up, at most (100 - percent) hundredths of all may be missing elsewhere.
-    possible = sets.join(found, "row_key").where(
-        f"seen >= greatest(1, (n_shingles + 2) DIV 3) - (n_shingles * {100 - percent}) DIV 100"
-    ).select("row_key", F.coalesce("id", "row_key").alias("id"))
+    enough = f"seen >= (size + 2) DIV 3 - (size * {100 - percent}) DIV 100"
+    buckets = bucket_count(texts, "words_of")
+
+    def partnered(found: DataFrame) -> DataFrame:
+        return found.groupBy("row_key").agg((F.sum(F.octet_length("at")) / 4).alias("seen")).hint("shuffle_hash")
+
+    found = partnered(recurring(texts, "words_of", text_tokens, buckets))
+    possible = sets.withColumnRenamed("n_shingles", "size").join(found, "row_key").where(enough).select(
+        "row_key", F.coalesce("id", "row_key").alias("id"))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "words_of"):
@@ -120,6 +125,9 @@ def linked_documents(
     members = saved(wanted.select("id", "words_of").mapInArrow(
         tokenise, "id long, tokens array<long>, size long, " + ", ".join(f"least_{n} long" for n in range(ORDERS))
     ), "tokens")
+    # Once more among distinct sets, where exact copies no longer count as company.
+    found = partnered(recurring(members.selectExpr("id AS row_key", "tokens"), "tokens", set_tokens, buckets))
+    members = saved(members.join(found.withColumnRenamed("row_key", "id"), "id").where(enough).drop("seen"), "tokens")
     links = saved(_links_to_typical(members, percent), "links")
     grouped = members.join(components(links), "id", "left").select(
         "id", "tokens", "size", F.coalesce("component", "id").alias("group"))
@@ -137,9 +145,11 @@ def linked_documents(
     )
 
 
-def _looked_up(sizes: np.ndarray) -> np.ndarray:
-    """A third of the tokens, rounded up."""
-    return (sizes + 2) // 3
+def _looked_up(tokens: np.ndarray, bounds: np.ndarray) -> Keys:
+    """The first third of each set's tokens, rounded up."""
+    counts = (np.diff(bounds) + 2) // 3
+    first = bounds[:-1] - np.cumsum(counts) + counts
+    return Keys(counts, tokens[np.repeat(first, counts) + np.arange(counts.sum())], np.zeros(counts.sum(), np.int64))
 
 
 def _enough(common: str, size_a: str, size_b: str, percent: int) -> str:
@@ -158,10 +168,11 @@ def _links_to_typical(members: DataFrame, percent: int) -> DataFrame:
     Typical is whose tokens most documents hold: the text that near copies were made from, if it
     is there, so that one comparison links a copy even where the copies differ among themselves.
     """
-    tokens = members.select("id", F.explode("tokens").alias("token"))
+    # An eighth of the tokens, chosen by their hash, tells typical documents well enough.
+    tokens = members.select("id", F.explode("tokens").alias("token")).where("token % 8 = 0")
     held = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     typical = tokens.join(held, "token").groupBy("id").agg(F.sum("n").alias("held"))
-    keyed = members.join(typical, "id").select("id", F.expr("held / size").alias("score"), F.explode(F.array(*[
+    keyed = members.join(typical, "id", "left").select("id", F.expr("coalesce(held / size, 0)").alias("score"), F.explode(F.array(*[
         F.struct(F.lit(n).alias("n"), F.col(f"least_{n}").alias("token")) for n in range(ORDERS)])).alias("least"))
     keyed = saved(keyed, "least")
     heads = keyed.groupBy("least").agg(F.max(F.struct("score", "id")).alias("head"), F.count("*").alias("n"))

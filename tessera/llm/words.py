@@ -34,9 +34,14 @@ def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds about ``SLICE_BYTES`` of ``column``, or one row."""
+    """Cut batches so that each part holds about ``SLICE_BYTES`` of ``column``, or one row.
+
+    The column holds texts, or lists of 64-bit numbers.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        values = batch.column(column)
+        sizes = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
+        sizes = pc.fill_null(sizes, 0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
