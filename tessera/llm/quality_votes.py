@@ -17,16 +17,19 @@ from tessera.llm.tables import read
 
 WINDOW = 8
 ROUNDS = 25
-#: Where the estimation starts: a rule rarely objects to a good text, and most rules find nothing wrong
-#: with a bad one, which tends to have one fault.
+#: A rule objects to one good text in a hundred at most; without this bound, a fault that only one
+#: rule sees would pass for that rule's error. Most rules find nothing wrong with a bad text, which
+#: tends to have one fault; how many is where the estimation starts.
 RIGHT_ON_GOOD = 0.99
 MISSED_BAD = 0.7
+#: A rule that finds fewer bad texts than this leaves out would have no say.
+MOST_MISSED = 0.9
 
 #: Rule: statistic, votes good up to here, votes bad from here; between them it abstains.
 RULES = {
     "symbols": ("n_symbols / n_words", 0.05, 0.3),
     "repeated_words": ("n_repeat_words / n_words", 0.05, 0.3),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.1, 0.3),
+    "repeated_lines": ("n_dup_lines / n_lines", 0.1, 0.6),
     "capitals": ("n_capitals / word_chars", 0.2, 0.5),
     "exclamations": ("n_exclamations / n_words", 0.05, 0.3),
     "few_distinct_words": ("1 - n_distinct_words / n_words", 0.75, 0.9),
@@ -121,7 +124,7 @@ def label_model(voted: DataFrame) -> DataFrame:
     step = f"""transform(array({rated}), e -> named_struct(
         'good', ({total('p.g')} + 8) / ({total('p.g + p.b')} + 10),
         'rules', transform(sequence(0, {k - 1}), j -> named_struct(
-            'good', {share('g', RIGHT_ON_GOOD)}, 'bad', {share('b', MISSED_BAD)}))))[0]"""
+            'good', greatest({RIGHT_ON_GOOD}D, {share('g', RIGHT_ON_GOOD)}), 'bad', least({MOST_MISSED}D, {share('b', MISSED_BAD)})))))[0]"""
     seen = voted.groupBy("votes").agg(F.count("*").alias("n")).agg(
         F.sort_array(F.collect_list(F.struct("votes", "n"))).alias("seen"))
     return seen.select(F.expr(
@@ -145,12 +148,12 @@ def rated_quality(docs: DataFrame, column: str = "text", at_least: float = 0.5)
     names.
     """
     new = ["stats", "votes", "quality", "base_failed", "kept"]
-    rated = text_statistics(docs.drop(*new), column).withColumn("votes", votes())
-    model = label_model(text_statistics(docs.select(column), column).select(votes().alias("votes")))
-    rated = rated.crossJoin(F.broadcast(model)).withColumn("quality", F.expr(_posterior("model", "votes")))
     failed = F.expr("stats.n_words < 20 OR 100 * stats.n_repeat_words > 30 * stats.n_words")
-    return rated.drop("model").withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("quality") >= at_least))
+    rated = text_statistics(docs.drop(*new), column).withColumns({"votes": votes(), "base_failed": failed})
+    # What fails outright needs no vote, and would only teach the model that lack of that fault is merit.
+    seen = text_statistics(docs.select(column), column).where(~failed).select(votes().alias("votes"))
+    rated = rated.crossJoin(F.broadcast(label_model(seen))).withColumn("quality", F.expr(_posterior("model", "votes")))
+    return rated.drop("model").withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= at_least))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

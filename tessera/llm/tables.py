@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tessera.session import configure, table_path, work_path
 
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``."""
     configure(spark)
@@ -18,10 +21,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back.
 
     Later steps then survive lost executors and do not compute ``df`` again. The files stay, as
-    the returned DataFrame is lazy; the cluster's clean-up of that folder removes them.
+    the returned DataFrame is lazy; the cluster's clean-up of that folder removes them. Shuffle files
+    of the write go as soon as it ends.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    conf, path = df.sparkSession.conf, work_path(df.sparkSession, name)
+    before = conf.get(_CLEAN_UP)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
