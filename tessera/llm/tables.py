@@ -28,7 +28,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     before = conf.get(_CLEAN_UP)
     conf.set(_CLEAN_UP, "true")
     try:
-        df.write.parquet(path)
+        df.select("*").write.parquet(path)  # planned anew, under this setting
     finally:
         conf.set(_CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
