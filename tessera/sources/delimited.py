@@ -18,6 +18,9 @@ _COMMON = {
     "multiLine": "true",
 }
 
+# An unquoted empty field reads as NULL by itself. Were "" the null value, quoted ones would too.
+_NO_VALUE = "\u0001"
+
 
 def write_fields(
     df: DataFrame, path: str, sep: str = ",", header: bool = False, mode: str = "error"
@@ -43,7 +46,8 @@ def read_fields(
         .option("sep", sep)
         .option("header", str(header).lower())
         .option("emptyValue", "")
-        .option("nullValue", "")
+        .option("nullValue", _NO_VALUE)
+        .option("lineSep", "\n")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)

@@ -2,12 +2,10 @@
 
 Pipeline per micro-batch:
 
-1. Copies of a delivered line are dropped by Spark's state store
-   (``dropDuplicatesWithinWatermark`` on ``src_file, line_no``) with the watermark on the
-   arrival time ``received_at``. Copies carry the same arrival time, so the state only holds
-   keys seen within the watermark delay, however long the stream runs.
-2. Lines without an arrival time cannot be placed on that clock; they are checked against the
-   keys of earlier unknown-arrival lines, kept in a small side table (well under 1% of lines).
+1. Copies of a delivered line (``src_file, line_no``) within the batch are dropped.
+2. So are lines stored by earlier batches. Their keys lie in a side table partitioned by delivery
+   date, of which only the dates present in the batch are read. A line may therefore arrive any
+   time late and in any order, and no state is kept in the stream.
 3. The batch is validated and parsed; events go to ``<table>/batch_id=N`` and rejected lines
    to ``<quarantine>/batch_id=N``. A batch folder is written with overwrite, so a batch that
    is re-run after a failure replaces its own output instead of adding to it, and the
@@ -22,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import logs as logops
 from tessera.session import configure, join_path
+from tessera.streaming.merge import delivery_date
 
 LINES_SCHEMA = "src_file string, line_no bigint, line string, received_at timestamp_ntz"
-DEDUP_DELAY = "1 hour"
+KEYS_SCHEMA = "src_file string, line_no bigint, batch_id bigint, delivery string"
 
 
 def read_delivered_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -37,55 +36,35 @@ def read_delivered_lines(spark: SparkSession, folder: str, max_files_per_trigger
     )
 
 
-def deduplicated(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop copies of a delivered line seen earlier in the stream (state bounded by ``delay``
-    of arrival time; unknown arrival times are deduplicated at the sink)."""
-    with_time = lines.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return with_time.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(logops.LINE_KEY)
+def keys_path(table: str) -> str:
+    """Side table holding the keys of all stored lines."""
+    return table.rstrip("/") + "_keys"
 
 
-def unknown_arrival_keys_path(table: str) -> str:
-    """Side table holding the keys of stored lines that had no arrival time."""
-    return table.rstrip("/") + "_unknown_arrival_keys"
-
-
-def _stored_unknown_arrival_keys(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(unknown_arrival_keys_path(table))
-    except Exception:
-        return None
-    return stored.where(F.col("batch_id") != batch_id).select(*logops.LINE_KEY)
+def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """The batch's distinct lines that no other batch has stored, with their delivery date."""
+    lines = batch.distinct().withColumn("delivery", delivery_date())
+    dates = [r[0] for r in lines.select("delivery").distinct().collect()]
+    stored = spark.read.schema(KEYS_SCHEMA).parquet(keys_path(table)).where(
+        F.col("delivery").isin(dates) & (F.col("batch_id") != batch_id))
+    return lines.join(stored.select(*logops.LINE_KEY), logops.LINE_KEY, "left_anti")
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    """Parse one micro-batch of deduplicated lines and store its events and rejects.
-
-    Lines with no arrival time are checked against the keys of earlier such lines, kept in a
-    small side table (they are well under 1% of lines), so the event table is never re-read.
-    """
-    lines = batch.drop("_arrival")
-    unknown = lines.where(F.col("received_at").isNull()).distinct()
-    stored = _stored_unknown_arrival_keys(spark, table, batch_id)
-    if stored is not None:
-        unknown = unknown.join(stored, logops.LINE_KEY, "left_anti")
-    unknown = unknown.persist()
+    """Parse one micro-batch of delivered lines and store its events, rejects and keys."""
+    lines = new_lines(spark, batch, batch_id, table).persist()
     try:
-        lines = lines.where(F.col("received_at").isNotNull()).unionByName(unknown)
-        checked = logops.validated_lines(lines, keep=["received_at"]).persist()
-        try:
-            events = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"), keep=["received_at"])
-            events.write.mode("overwrite").parquet(join_path(table, f"batch_id={batch_id}"))
-            rejects = logops.keep_where(checked, "_reason IS NOT NULL").selectExpr(
-                "src_file", "line_no", "line", "received_at", "_reason AS reason"
-            )
-            rejects.write.mode("overwrite").parquet(join_path(quarantine, f"batch_id={batch_id}"))
-        finally:
-            checked.unpersist()
-        unknown.select(*logops.LINE_KEY).write.mode("overwrite").parquet(
-            join_path(unknown_arrival_keys_path(table), f"batch_id={batch_id}")
+        checked = logops.validated_lines(lines.drop("delivery"), keep=["received_at"])
+        events = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"), keep=["received_at"])
+        events.write.mode("overwrite").parquet(join_path(table, f"batch_id={batch_id}"))
+        rejects = logops.keep_where(checked, "_reason IS NOT NULL").selectExpr(
+            "src_file", "line_no", "line", "received_at", "_reason AS reason"
         )
+        rejects.write.mode("overwrite").parquet(join_path(quarantine, f"batch_id={batch_id}"))
+        lines.select(*logops.LINE_KEY, "delivery").write.mode("overwrite").partitionBy("delivery").parquet(
+            join_path(keys_path(table), f"batch_id={batch_id}"))
     finally:
-        unknown.unpersist()
+        lines.unpersist()
 
 
 def start_ingest(
@@ -106,7 +85,9 @@ def start_ingest(
     def sink(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, batch, batch_id, table, quarantine)
 
-    writer = deduplicated(lines).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    # The side table exists from the start, so that a failure to read it is never taken for "no keys".
+    spark.createDataFrame([], KEYS_SCHEMA).write.mode("append").parquet(keys_path(table))
+    writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 

@@ -1,12 +1,10 @@
 """Idempotent upsert of daily deliveries into a stored event table partitioned by viewing day.
 
-A delivery batch is every line of the delivery files of one arrival date (the ``YYYYMMDD`` in
-``collectorNN/tvlog_YYYYMMDD_S.log``). A line's key ``(src_file, line_no)`` therefore belongs to
-exactly one batch, so merging a batch on the key is the same as replacing that batch's slice of
-the table. The table is partitioned by ``day`` (viewing day) and, below it, by ``delivery``; a
-batch is written with dynamic partition overwrite, which replaces exactly the partitions the
-batch produces. Applying a batch twice, late or out of order leaves the same table; only the
-partitions of one delivery date are rewritten, never the whole table.
+Lines are merged on their key ``(src_file, line_no)``: events whose key is stored already are left out,
+the others are added. A delivery can so be merged whole, file by file, twice, late or out of order, and
+the table is the same. It is partitioned by ``day`` (viewing day) and, below it, by ``delivery``, the
+arrival date ``YYYYMMDD`` in ``collectorNN/tvlog_YYYYMMDD_S.log``; only the stored keys of the delivery
+dates at hand are read.
 """
 
 from __future__ import annotations
@@ -37,12 +35,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     configure(spark)
     events = logops.parse_logs(batch).withColumn("day", F.col("shifted_ts").cast("date"))
     events = events.withColumn("delivery", delivery_date())
-    (
-        events.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "delivery")
-        .parquet(table)
-    )
+    # The table exists from the first merge on, so that it can be read here.
+    events.where("false").write.mode("append").parquet(table)
+    stored = spark.read.schema(events.schema).parquet(table).where(F.col("delivery").isin(delivery_dates(batch)))
+    fresh = events.join(stored.select(*logops.LINE_KEY), logops.LINE_KEY, "left_anti")
+    fresh.select(events.columns).write.mode("append").partitionBy("day", "delivery").parquet(table)
 
 
 def apply_batches(spark: SparkSession, raw: DataFrame, table: str, dates: Iterable[str]) -> None:

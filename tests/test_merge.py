@@ -5,7 +5,8 @@ import tempfile
 
 from tessera.operators import logs as logops
 from tessera.plans import logs
-from tessera.streaming import merge
+from tessera.sources import delimited
+from tessera.streaming import ingest, merge
 
 from .conftest import data_root
 
@@ -28,3 +29,34 @@ def test_batches_out_of_order_and_twice_equal_one_parse(spark):
         all(sub.startswith("delivery=") for sub in os.listdir(os.path.join(table, d)) if not sub.startswith("."))
         for d in day_folders
     )
+
+
+def test_files_of_one_delivery_merge_one_by_one(spark):
+    raw = logs.raw_lines(spark, os.path.join(data_root(), "odd"))
+    date = merge.delivery_dates(raw)[1]
+    one = raw.where(merge.delivery_date() == date)
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "events")
+    files = [r[0] for r in one.select("src_file").distinct().collect()]
+    for name in [*files, files[0]]:
+        merge.merge_batch(spark, one.where(one.src_file == name), table)
+    assert rows(merge.read_table(spark, table)) == rows(logops.parse_logs(one))
+
+
+def test_ingest_keeps_late_lines_and_drops_copies(spark):
+    raw = logs.raw_lines(spark, os.path.join(data_root(), "odd"))
+    dates = merge.delivery_dates(raw)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Later deliveries come first, one comes twice, and the first batch is run again.
+    for n, date in enumerate([*reversed(dates), dates[0]]):
+        raw.where(merge.delivery_date() == date).write.parquet(f"{work}/inbox/{n}")
+        lines = ingest.read_delivered_lines(spark, f"{work}/inbox/*", 100)
+        ingest.start_ingest(lines, f"{work}/events", f"{work}/rejects", f"{work}/progress").awaitTermination()
+    ingest.ingest_batch(spark, raw.where(merge.delivery_date() == dates[-1]), 0, f"{work}/events", f"{work}/rejects")
+    assert rows(ingest.read_events(spark, f"{work}/events")) == rows(logops.parse_logs(raw))
+
+
+def test_delimited_text_keeps_empty_and_null_apart(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "fields")
+    values = [("a", ""), ("b", None), ("c", ' "x", y '), ("d", "one\rtwo"), ("e", "one\ntwo")]
+    delimited.write_fields(spark.createDataFrame(values, "k string, v string"), path)
+    assert sorted(tuple(r) for r in delimited.read_fields(spark, path, "k string, v string").collect()) == values
