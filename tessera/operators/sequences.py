@@ -4,7 +4,8 @@ A plain ``Window.partitionBy(user).orderBy(time)`` sorts all of a user's events
 single heavy user (a carrier gateway can carry a large share of all traffic) then dominates the
 job. Here the time axis is cut into buckets of ``bucket_seconds``:
 
-1. Inside each ``(key, bucket)`` the usual lag gives every gap except the first event's.
+1. Events of one second are counted first, so a ``(key, bucket)`` has at most a row per second.
+   Inside it the usual lag gives every gap except the first event's.
 2. A per-``(key, bucket)`` aggregate (min and max time, counts) is small: at most one row per
    bucket a key is active in. A window over it, partitioned by key alone, links each bucket to
    the key's previous non-empty bucket and yields the gap across the boundary.
@@ -31,18 +32,17 @@ def event_gaps(
     events: DataFrame,
     key: str = "user_id",
     time: str = "epoch_s",
-    tie_break: Sequence[str] = (),
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """``(key, time, gap_minutes)``: one row per event after its key's first, the gap to the
     previous event in minutes. Equal times give 0; gaps span days; ``time`` is epoch seconds.
     """
-    b = _bucketed(events.select(key, time, *tie_break), time, bucket_seconds)
-    inner_w = Window.partitionBy(key, "_bucket").orderBy(time, *tie_break)
-    lagged = b.withColumn("_prev", F.lag(time).over(inner_w))
-    inner = lagged.where(F.col("_prev").isNotNull()).select(
-        key, time, ((F.col(time) - F.col("_prev")) / F.lit(60.0)).alias("gap_minutes")
-    )
+    b = _bucketed(events.groupBy(key, time).agg(F.count("*").alias("_n")), time, bucket_seconds)
+    lagged = b.withColumn("_prev", F.lag(time).over(Window.partitionBy(key, "_bucket").orderBy(time)))
+    # A second with n events has one gap to the second before and n - 1 gaps of zero.
+    inner = lagged.select(key, time, F.expr(
+        f"explode(concat(IF(_prev IS NULL, CAST(array() AS ARRAY<DOUBLE>), array((`{time}` - _prev) / 60D)),"
+        " array_repeat(0D, CAST(_n - 1 AS INT)))) AS gap_minutes"))
     # The window output is already partitioned by (key, bucket): this aggregate adds no shuffle.
     spans = lagged.groupBy(key, "_bucket").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
     prev_last = F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket"))
@@ -58,6 +58,36 @@ def event_gaps(
     return inner.unionByName(boundary)
 
 
+def session_slots(
+    events: DataFrame, idle_seconds: float, key: str = "user_id", time: str = "epoch_s", item: str = "content_id"
+) -> DataFrame:
+    """``(key, slot, item, first, last, n)``: events counted in slots no longer than the idle time.
+
+    Two events of one slot are always in one session, so nothing has to be sorted to find that
+    out. Slots of several sets of events can be put together before :func:`slot_sessions`.
+    """
+    slot = F.floor(F.col(time) / F.lit(max(1, int(idle_seconds)))).alias("slot")
+    return events.groupBy(key, slot, F.col(item).alias("item")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n"))
+
+
+def slot_sessions(slots: DataFrame, idle_seconds: float, key: str = "user_id") -> DataFrame:
+    """``(key, session_no, start, end, n_events, n_items)`` from the output of :func:`session_slots`.
+
+    A gap above ``idle_seconds`` starts a new session. The only window runs over a key's slots.
+    """
+    spans = slots.groupBy(key, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy(key).orderBy("slot")
+    numbered = spans.withColumn("_gap", F.col("first") - F.lag("last").over(in_order)).withColumn(
+        "session_no", F.count(F.when(F.col("_gap").isNull() | (F.col("_gap") > F.lit(float(idle_seconds))), 1)).over(
+            in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    by_item = slots.join(numbered.select(key, "slot", "session_no"), [key, "slot"]).groupBy(
+        key, "session_no", "item").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    return by_item.groupBy(key, "session_no").agg(
+        F.min("first").alias("start"), F.max("last").alias("end"), F.sum("n").alias("n_events"),
+        F.count("item").alias("n_items"))
+
+
 def sessionize(
     events: DataFrame,
     idle_minutes: float = 30.0,

@@ -170,7 +170,7 @@ def log_profile_job(spark: SparkSession, etl_out: str, out: str, k: int = 100) -
 def gap_statistics_job(spark: SparkSession, etl_out: str, out: str) -> None:
     """Gaps from the stored typed records, written one number per line, and their statistics."""
     ev = records.read_records(spark, join_path(etl_out, "records"))
-    gaps = event_gaps(ev, "user_id", "epoch_s", tie_break=("src_file", "line_no")).persist()
+    gaps = event_gaps(ev, "user_id", "epoch_s").persist()
     try:
         textio.write_numbers(gaps, join_path(out, "gaps"), "gap_minutes", mode=OVERWRITE)
         stats = column_stats(gaps, "gap_minutes")

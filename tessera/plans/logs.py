@@ -20,7 +20,7 @@ from tessera.operators import logs as logops
 from tessera.operators.ranking import count_by, top_k, top_k_per_group
 from tessera.operators.sampling import sample_uniform, tier_rate
 from tessera.operators.sequences import event_gaps as ordered_gaps
-from tessera.operators.sequences import sessionize
+from tessera.operators.sequences import session_slots, slot_sessions
 from tessera.operators.stats import (
     GAP_EDGES,
     column_stats,
@@ -477,7 +477,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes between each user's consecutive events (``user_id, epoch_s, gap_minutes``)."""
-    return ordered_gaps(events(spark, folder), "user_id", "epoch_s", tie_break=("src_file", "line_no"))
+    return ordered_gaps(events(spark, folder), "user_id", "epoch_s")
 
 
 def gap_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,27 +530,14 @@ def approx_gap_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000
 
 def viewing_sessions(spark: SparkSession, folder: str, idle_minutes: float = IDLE_MINUTES) -> DataFrame:
     """Per user, sessions of events separated by more than ``idle_minutes`` of idleness."""
-    labelled = sessionize(events(spark, folder), idle_minutes)
-    return sessions_of(labelled).select(
-        "user_id", "session_no", "start_iso", "end_iso", "n_events", "n_items", "minutes"
-    )
-
-
-def sessions_of(labelled: DataFrame) -> DataFrame:
-    out = labelled.groupBy("user_id", "session_no").agg(
-        F.min("shifted_ts").alias("_start"),
-        F.max("shifted_ts").alias("_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct("content_id").alias("n_items"),
-        F.min("epoch_s").alias("_e0"),
-        F.max("epoch_s").alias("_e1"),
-    )
-    return out.select(
+    idle = float(idle_minutes) * 60
+    sessions = slot_sessions(session_slots(events(spark, folder), idle), idle)
+    return sessions.select(
         "user_id", "session_no",
-        timefmt.iso("_start").alias("start_iso"),
-        timefmt.iso("_end").alias("end_iso"),
+        timefmt.iso(timefmt.from_epoch_sql("start")).alias("start_iso"),
+        timefmt.iso(timefmt.from_epoch_sql("end")).alias("end_iso"),
         "n_events", "n_items",
-        ((F.col("_e1") - F.col("_e0")) / F.lit(60.0)).alias("minutes"),
+        ((F.col("end") - F.col("start")) / F.lit(60.0)).alias("minutes"),
     )
 
 

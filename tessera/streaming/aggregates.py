@@ -1,121 +1,106 @@
-"""Streaming aggregates over the ingested event table, exact under late arrivals.
+"""Running aggregates over ingested events, exact however late an event comes.
 
-Each aggregate is a stateful streaming aggregation in update mode: every micro-batch emits the
-new totals of the keys it touched, which are appended to an upsert log (``batch_id=N``
-folders, overwritten on re-run). Reading an aggregate takes the latest row per key. The
-watermark on the shifted event time is ``LATENESS`` (lines arrive at most three days after
-their event), so no event is dropped as late while state for finished days is released.
-
-Distinct counts are kept exact by aggregating at the grain that makes them countable:
-``(day, user_id)`` rows give both the first-seen table and, rolled up, the daily active users;
-``(window, content_type, user_id)`` rows roll up to events and viewers per window.
+Every ingest batch adds the totals of its own new events, in a folder named after the batch. A batch
+that runs again replaces its folder, so nothing counts twice. Readers put the totals of all
+batches together (sums, minima, maxima). No state is kept between batches and there is no watermark,
+so no event is ever too late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import timefmt
+from tessera.operators.sequences import session_slots, slot_sessions
 from tessera.session import configure, join_path
 
-LATENESS = "4 days"
 WINDOW = "10 minutes"
+IDLE_SECONDS = 1800
 
 
-def _event_time(events: DataFrame) -> DataFrame:
-    return events.withColumn("_event_time", F.col("shifted_ts").cast("timestamp")).withWatermark(
-        "_event_time", LATENESS
-    )
+class Rollup(NamedTuple):
+    """Totals of a set of events, and how those of several sets combine."""
 
+    totals: Callable[[DataFrame], DataFrame]
+    combine: dict[str, Callable]
 
-def start_upsert_stream(agg: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write an update-mode aggregate as an upsert log (one folder per micro-batch)."""
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            join_path(table, f"batch_id={batch_id}")
-        )
+def _user_days(events: DataFrame) -> DataFrame:
+    return events.groupBy(timefmt.viewing_day("shifted_ts").alias("day"), "user_id").agg(
+        F.min("shifted_ts").alias("first_ts"), F.count("*").alias("n"))
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+def _window_users(events: DataFrame) -> DataFrame:
+    start = F.window(F.col("shifted_ts").cast("timestamp"), WINDOW).start
+    return events.groupBy(start.alias("start"), "content_type", "user_id").agg(F.count("*").alias("n"))
 
-def _newest_rows(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's row from its latest batch (a window over the versions of one key, at most
-    one per micro-batch that touched it)."""
-    newest = F.max("batch_id").over(Window.partitionBy(*key))
-    return log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
 
+def _items(events: DataFrame) -> DataFrame:
+    return events.groupBy("content_id").agg(F.count("*").alias("n"))
+
+
+def _session_slots(events: DataFrame) -> DataFrame:
+    return session_slots(events, IDLE_SECONDS)
 
-def latest(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
-    """The current value of every key of an upsert log: its row from the latest batch."""
-    configure(spark)
-    return _newest_rows(spark.read.parquet(table), key).drop("batch_id")
 
+ROLLUPS = {
+    "user_days": Rollup(_user_days, {"first_ts": F.min, "n": F.sum}),
+    "window_users": Rollup(_window_users, {"n": F.sum}),
+    "items": Rollup(_items, {"n": F.sum}),
+    "session_slots": Rollup(_session_slots, {"first": F.min, "last": F.max, "n": F.sum}),
+}
 
-def user_day_stream(events: DataFrame) -> DataFrame:
-    """Per viewing day and user: first shifted time and events so far."""
-    return _event_time(events).groupBy(
-        timefmt.viewing_day("shifted_ts").alias("day"), "user_id"
-    ).agg(F.min("shifted_ts").alias("first_ts"), F.count(F.lit(1)).alias("n"))
 
+def rollup_path(table: str, name: str) -> str:
+    """Where the totals called ``name`` of an event table lie."""
+    return f"{table.rstrip('/')}_{name}"
 
-def window_user_stream(events: DataFrame) -> DataFrame:
-    """Per ten-minute window, content type and user: events so far."""
-    return _event_time(events).groupBy(
-        F.window("_event_time", WINDOW).start.alias("_w"), "content_type", "user_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
 
+def add_batch(events: DataFrame, batch_id: int, table: str, names: Iterable[str]) -> None:
+    """Store the totals of one batch's events, in place of any that the batch stored before."""
+    for name in names:
+        ROLLUPS[name].totals(events).write.mode("overwrite").parquet(
+            join_path(rollup_path(table, name), f"batch_id={batch_id}"))
 
-def item_count_stream(events: DataFrame) -> DataFrame:
-    """Running events per content item (state bounded by the item catalogue, no watermark)."""
-    return events.groupBy("content_id").agg(F.count(F.lit(1)).alias("n"))
+
+def combined(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """The totals called ``name`` over all batches, one row per key."""
+    configure(spark)
+    parts = spark.read.parquet(rollup_path(table, name)).drop("batch_id")
+    combine = ROLLUPS[name].combine
+    return parts.groupBy(*[c for c in parts.columns if c not in combine]).agg(
+        *[how(column).alias(column) for column, how in combine.items()])
 
 
 def first_seen(spark: SparkSession, table: str) -> DataFrame:
-    """``day, user_id, first_iso, n`` from the user-day upsert log."""
-    rows = latest(spark, table, ["day", "user_id"])
-    return rows.select("day", "user_id", timefmt.iso("first_ts").alias("first_iso"), "n")
+    """``day, user_id, first_iso, n``: each user's first event of a viewing day, and their events."""
+    return combined(spark, table, "user_days").select("day", "user_id", timefmt.iso("first_ts").alias("first_iso"), "n")
 
 
 def daily_active_users(spark: SparkSession, table: str) -> DataFrame:
-    """``day, n_events, n_users`` rolled up from the user-day upsert log."""
-    rows = latest(spark, table, ["day", "user_id"])
-    return rows.groupBy("day").agg(
-        F.sum("n").cast("long").alias("n_events"), F.count(F.lit(1)).alias("n_users")
-    )
+    """``day, n_events, n_users`` per viewing day."""
+    return combined(spark, table, "user_days").groupBy("day").agg(
+        F.sum("n").alias("n_events"), F.count("*").alias("n_users"))
 
 
 def events_per_window(spark: SparkSession, table: str) -> DataFrame:
-    """``window_start, content_type, n_events, n_users`` rolled up from the window-user log."""
-    rows = latest(spark, table, ["_w", "content_type", "user_id"])
-    out = rows.groupBy("_w", "content_type").agg(
-        F.sum("n").cast("long").alias("n_events"), F.count(F.lit(1)).alias("n_users")
-    )
-    return out.select(
-        F.col("_w").cast("timestamp_ntz").alias("window_start"), "content_type", "n_events", "n_users"
-    )
+    """``window_start, content_type, n_events, n_users`` per ten minutes."""
+    return combined(spark, table, "window_users").groupBy(
+        F.col("start").cast("timestamp_ntz").alias("window_start"), "content_type"
+    ).agg(F.sum("n").alias("n_events"), F.count("*").alias("n_users"))
 
 
 def item_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``content_id, n`` from the running item counts."""
-    return latest(spark, table, ["content_id"])
+    """``content_id, n``: events per content item."""
+    return combined(spark, table, "items")
 
 
-def compact(spark: SparkSession, table: str, key: Sequence[str], out: str) -> DataFrame:
-    """Write the current value of every key of an upsert log to ``out`` as one snapshot.
-
-    An upsert log grows with every micro-batch; compacting it bounds what a reader scans to
-    one row per key. The snapshot keeps the latest ``batch_id`` of each row, so it can serve as
-    the oldest batch of a new log that the stream keeps appending to. Nothing is deleted here:
-    retiring the old folders is left to the table's retention policy.
-    """
-    configure(spark)
-    current = _newest_rows(spark.read.parquet(table), key)
-    current.write.mode("overwrite").partitionBy("batch_id").parquet(out)
-    return spark.read.parquet(out)
+def viewing_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """``user_id, start_iso, end_iso, n_events, n_items``: sessions parted by over half an hour."""
+    return slot_sessions(combined(spark, table, "session_slots"), IDLE_SECONDS).select(
+        "user_id", timefmt.iso(timefmt.from_epoch_sql("start")).alias("start_iso"),
+        timefmt.iso(timefmt.from_epoch_sql("end")).alias("end_iso"), "n_events", "n_items")

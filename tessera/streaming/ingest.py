@@ -10,16 +10,21 @@ Pipeline per micro-batch:
    to ``<quarantine>/batch_id=N``. A batch folder is written with overwrite, so a batch that
    is re-run after a failure replaces its own output instead of adding to it, and the
    checkpoint makes a restart continue exactly after the last committed batch.
+4. Running aggregates that the caller names get the totals of the batch's events
+   (:mod:`tessera.streaming.aggregates`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import logs as logops
 from tessera.session import configure, join_path
+from tessera.streaming.aggregates import add_batch
 from tessera.streaming.merge import delivery_date
 
 LINES_SCHEMA = "src_file string, line_no bigint, line string, received_at timestamp_ntz"
@@ -50,13 +55,17 @@ def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, table: str)
     return lines.join(stored.select(*logops.LINE_KEY), logops.LINE_KEY, "left_anti")
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
+def ingest_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, table: str, quarantine: str, rollups: Sequence[str] = ()
+) -> None:
     """Parse one micro-batch of delivered lines and store its events, rejects and keys."""
     lines = new_lines(spark, batch, batch_id, table).persist()
     try:
         checked = logops.validated_lines(lines.drop("delivery"), keep=["received_at"])
         events = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"), keep=["received_at"])
-        events.write.mode("overwrite").parquet(join_path(table, f"batch_id={batch_id}"))
+        stored = join_path(table, f"batch_id={batch_id}")
+        events.write.mode("overwrite").parquet(stored)
+        add_batch(spark.read.schema(events.schema).parquet(stored), batch_id, table, rollups)
         rejects = logops.keep_where(checked, "_reason IS NOT NULL").selectExpr(
             "src_file", "line_no", "line", "received_at", "_reason AS reason"
         )
@@ -74,16 +83,18 @@ def start_ingest(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    rollups: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start the ingest stream from a stream of delivered lines.
 
     ``available_now`` processes everything delivered so far and stops (a scheduled run);
     otherwise ``processing_time`` sets the trigger interval of a continuously running query.
+    ``rollups`` names the running aggregates to keep; name the same ones from the first batch on.
     """
     spark = lines.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, batch, batch_id, table, quarantine)
+        ingest_batch(spark, batch, batch_id, table, quarantine, rollups)
 
     # The side table exists from the start, so that a failure to read it is never taken for "no keys".
     spark.createDataFrame([], KEYS_SCHEMA).write.mode("append").parquet(keys_path(table))
@@ -95,17 +106,3 @@ def start_ingest(
 def read_events(spark: SparkSession, table: str) -> DataFrame:
     """The ingested events in the parsed-event layout."""
     return spark.read.parquet(table).select(*logops.EVENT_COLUMNS)
-
-
-def read_event_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ingested event table as a stream: each committed ingest batch adds new files."""
-    schema = (
-        "src_file string, line_no bigint, user_id string, ts timestamp_ntz, shifted_ts timestamp_ntz, "
-        "shifted_iso string, epoch_s bigint, day_epoch_s bigint, minute_of_day bigint, "
-        "minute_legacy bigint, content_type string, content_id string, received_at timestamp_ntz, "
-        "batch_id bigint"
-    )
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table)

@@ -6,7 +6,7 @@ import tempfile
 from tessera.operators import logs as logops
 from tessera.plans import logs
 from tessera.sources import delimited
-from tessera.streaming import ingest, merge
+from tessera.streaming import aggregates, ingest, merge
 
 from .conftest import data_root
 
@@ -42,17 +42,33 @@ def test_files_of_one_delivery_merge_one_by_one(spark):
     assert rows(merge.read_table(spark, table)) == rows(logops.parse_logs(one))
 
 
-def test_ingest_keeps_late_lines_and_drops_copies(spark):
-    raw = logs.raw_lines(spark, os.path.join(data_root(), "odd"))
+def same(got, want):
+    """Equal rows in the columns of ``got``."""
+    return sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))
+
+
+def test_ingest_and_its_aggregates_keep_late_lines_and_drop_copies(spark):
+    src = os.path.join(data_root(), "odd")
+    raw = logs.raw_lines(spark, src)
     dates = merge.delivery_dates(raw)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Later deliveries come first, one comes twice, and the first batch is run again.
     for n, date in enumerate([*reversed(dates), dates[0]]):
         raw.where(merge.delivery_date() == date).write.parquet(f"{work}/inbox/{n}")
         lines = ingest.read_delivered_lines(spark, f"{work}/inbox/*", 100)
-        ingest.start_ingest(lines, f"{work}/events", f"{work}/rejects", f"{work}/progress").awaitTermination()
-    ingest.ingest_batch(spark, raw.where(merge.delivery_date() == dates[-1]), 0, f"{work}/events", f"{work}/rejects")
+        ingest.start_ingest(lines, f"{work}/events", f"{work}/rejects", f"{work}/progress",
+                            rollups=list(aggregates.ROLLUPS)).awaitTermination()
+    ingest.ingest_batch(spark, raw.where(merge.delivery_date() == dates[-1]), 0, f"{work}/events", f"{work}/rejects",
+                        list(aggregates.ROLLUPS))
     assert rows(ingest.read_events(spark, f"{work}/events")) == rows(logops.parse_logs(raw))
+    table = f"{work}/events"
+    assert same(aggregates.daily_active_users(spark, table), logs.daily_active_users(spark, src))
+    assert same(aggregates.viewing_sessions(spark, table), logs.viewing_sessions(spark, src))
+    events = logops.parse_logs(raw)
+    assert same(aggregates.item_counts(spark, table), events.groupBy("content_id").count().withColumnRenamed("count", "n"))
+    windows = aggregates.events_per_window(spark, table).collect()
+    assert sum(r.n_events for r in windows) == events.count()
+    assert sum(r.n for r in aggregates.first_seen(spark, table).collect()) == events.count()
 
 
 def test_delimited_text_keeps_empty_and_null_apart(spark):

@@ -17,7 +17,7 @@ from tessera.operators.sampling import (
     sample_uniform,
     stratum_fractions,
 )
-from tessera.operators.sequences import event_gaps, sessionize
+from tessera.operators.sequences import event_gaps, session_slots, sessionize, slot_sessions
 from tessera.operators.stats import (
     GAP_EDGES,
     column_stats,
@@ -190,6 +190,24 @@ def test_sessions_equal_running_count_of_long_gaps(spark, bucket_seconds):
     assert got == expected
 
 
+@pytest.mark.parametrize("idle", [1, 60, 1800])
+def test_slot_sessions_equal_a_plain_sweep(spark, idle):
+    # One key holds most events, many of them in the same second.
+    rows = [("hot", t, f"i{t % 3}") for t in [7] * 50 + [8, 9, 66, 67, 68, 1800, 3599, 3600, 5400, 5401, 7202, 99999]]
+    rows += [("cold", 10, "a"), ("cold", 1810, "a"), ("cold", 3611, "b")]
+    want = []
+    for key in ("cold", "hot"):
+        for t, item in sorted((t, i) for k, t, i in rows if k == key):
+            if not want or want[-1][0] != key or t - want[-1][2] > idle:
+                want.append([key, t, t, 0, set()])
+            want[-1][2] = t
+            want[-1][3] += 1
+            want[-1][4].add(item)
+    events = spark.createDataFrame(rows, "user_id string, epoch_s long, content_id string")
+    got = slot_sessions(session_slots(events, idle), idle).orderBy("user_id", "session_no").collect()
+    assert [(r.user_id, r.start, r.end, r.n_events, r.n_items) for r in got] == [(*w[:4], len(w[4])) for w in want]
+
+
 def test_histograms_follow_bucket_rules(spark):
     gaps = [15562 / 60, 1 / 60, 0.0, 0.5, 1380.0]
     df = spark.createDataFrame([(g,) for g in gaps], "gap_minutes double")
