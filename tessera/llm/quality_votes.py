@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read
+from tessera.llm.tables import read, saved
 
 WINDOW = 8
 ROUNDS = 25
@@ -148,18 +148,26 @@ def rated_quality(docs: DataFrame, column: str = "text", at_least: float = 0.5)
     names.
     """
     new = ["stats", "votes", "quality", "base_failed", "kept"]
+    return judged(text_statistics(docs.drop(*new), column), at_least)
+
+
+def judged(measured: DataFrame, at_least: float = 0.5) -> DataFrame:
+    """Votes and verdicts for rows that have the struct ``stats``, as :func:`rated_quality` adds them.
+
+    The rows are written once, as the label model needs all votes before the first verdict.
+    """
     failed = F.expr("stats.n_words < 20 OR 100 * stats.n_repeat_words > 30 * stats.n_words")
-    rated = text_statistics(docs.drop(*new), column).withColumns({"votes": votes(), "base_failed": failed})
+    rated = saved(measured.withColumns({"votes": votes(), "base_failed": failed}), "quality")
     # What fails outright needs no vote, and would only teach the model that lack of that fault is merit.
-    seen = text_statistics(docs.select(column), column).where(~failed).select(votes().alias("votes"))
-    rated = rated.crossJoin(F.broadcast(label_model(seen))).withColumn("quality", F.expr(_posterior("model", "votes")))
-    return rated.drop("model").withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= at_least))
+    model = label_model(rated.where("NOT base_failed")).withColumnRenamed("model", "_label_model")
+    rated = rated.crossJoin(F.broadcast(model)).withColumn("quality", F.expr(_posterior("_label_model", "votes")))
+    return rated.drop("_label_model").withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= at_least))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its word, symbol and repetition counts, whether it fails the base rules, and
     whether it is kept, with the posterior probability of good quality."""
-    docs = read(spark, folder, "documents").select("doc_id", "text")
-    return rated_quality(docs).select(
+    measured = text_statistics(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return judged(measured).select(
         "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines",
         "stats.n_repeat_words", "base_failed", "kept", "quality")
