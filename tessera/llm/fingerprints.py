@@ -73,9 +73,9 @@ def edit_comparison(spark: SparkSession, folder: str) -> DataFrame:
     id, the smallest text is the one that others take from; a row without an id has no next.
     """
     docs = read(spark, folder, "documents").selectExpr("doc_id", "coalesce(text, '') AS text")
-    marked = docs.join(following(docs.select("doc_id"), "doc_id"), "doc_id", "left")
-    source = docs.groupBy(F.col("doc_id").alias("next")).agg(F.min("text").alias("next_text"))
-    pairs = marked.join(source, "next", "left").withColumn("n_chars", F.length("text").cast("long")).withColumn(
+    before = following(docs.select("doc_id"), "doc_id").selectExpr("doc_id AS before", "next AS doc_id")
+    source = docs.join(before, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(F.min("text").alias("next_text"))
+    pairs = docs.join(source, "doc_id", "left").withColumn("n_chars", F.length("text").cast("long")).withColumn(
         "edited", F.expr("concat(substr(text, 1, CAST(n_chars - n_chars DIV 4 AS INT)),"
                          " substr(coalesce(next_text, ''), 1, CAST(n_chars DIV 4 AS INT)))"))
     prints = pairs.select(
