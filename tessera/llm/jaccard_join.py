@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import components
 from tessera.llm.recurring import Keys, bucket_count, recurring
-from tessera.llm.tables import read, row_key, saved
+from tessera.llm.tables import Stored, read, row_key, saved
 from tessera.llm.words import mix, run_hashes, run_starts, slices, word_hashes
 
 #: Hash orders under which documents are grouped by their smallest token.
@@ -122,16 +122,20 @@ def linked_documents(
             )
 
     wanted = texts.drop("id").join(possible.hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"])
-    members = saved(wanted.select("id", "words_of").mapInArrow(
+    tokenised = Stored(wanted.select("id", "words_of").mapInArrow(
         tokenise, "id long, tokens array<long>, size long, " + ", ".join(f"least_{n} long" for n in range(ORDERS))
     ), "tokens")
     # Once more among distinct sets, where exact copies no longer count as company.
-    found = partnered(recurring(members.selectExpr("id AS row_key", "tokens"), "tokens", set_tokens, buckets))
-    members = saved(members.join(found.withColumnRenamed("row_key", "id"), "id").where(enough).drop("seen"), "tokens")
-    links = saved(_links_to_typical(members, percent), "links")
-    grouped = members.join(components(links), "id", "left").select(
+    found = partnered(recurring(tokenised.rows.selectExpr("id AS row_key", "tokens"), "tokens", set_tokens, buckets))
+    members = Stored(
+        tokenised.rows.join(found.withColumnRenamed("row_key", "id"), "id").where(enough).drop("seen"), "tokens")
+    tokenised.remove()
+    links = saved(_links_to_typical(members.rows, percent), "links")
+    grouped = members.rows.join(components(links), "id", "left").select(
         "id", "tokens", "size", F.coalesce("component", "id").alias("group"))
-    links = links.union(_links_between_groups(saved(grouped, "groups"), percent))
+    grouped = saved(grouped, "groups")
+    members.remove()
+    links = links.union(_links_between_groups(grouped, percent))
 
     reached = components(links)
     of_set = sets.select(*same_set, "id", F.coalesce("id", "row_key").alias("node")).join(
@@ -186,12 +190,14 @@ def _links_to_typical(members: DataFrame, percent: int) -> DataFrame:
 def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     """Look documents up in the token unions of other groups and open those over the bound.
 
-    A group keeps one union for each band of document sizes, which makes the bound for a document
-    of size q and members of at least size s tight: percent * (q + s) / (100 + percent).
+    The smaller document of a linked pair finds the larger, so a document only looks for members of
+    its own size or more. A group keeps one union for each band of document sizes, which makes the
+    bound for a document of size q and members of at least size s tight:
+    percent * (q + s) / (100 + percent).
     """
     members = members.withColumn("band", F.expr("CAST(50 * ln(size) AS INT)"))
     tokens = members.select("id", "size", "group", "band", F.explode("tokens").alias("token"))
-    unions = tokens.groupBy("token", "group", "band").agg(F.min("size").alias("least"))
+    unions = tokens.select("token", "group", "band").distinct()
     shared = unions.groupBy("token").agg(
         F.count("*").alias("unions"), (F.min("group") < F.max("group")).alias("shared")).where("shared")
     matrix = saved(unions.join(shared, "token"), "matrix")
@@ -199,16 +205,17 @@ def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     known = saved(tokens.join(matrix.select("token", "unions").distinct(), "token"), "known")
     rarest = known.withColumn("place", F.expr(
         "size - count(*) OVER (PARTITION BY id) + row_number() OVER (PARTITION BY id ORDER BY unions, token)"))
-    probes = rarest.where(f"place <= (size * {100 - percent}) DIV 100 + 1").select(
-        "id", "group", "size", "token", "place")
+    looked_up = f"(size * {100 - percent}) DIV 100 + 1"
+    probes = rarest.where(f"place <= {looked_up}").select("id", "group", "size", "token")
     sizes = members.groupBy("group", "band").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     others = matrix.selectExpr("token", "group AS other", "band").join(
         sizes.withColumnRenamed("group", "other"), ["other", "band"])
-    needed = f"ceil({percent} * (size + least) / {100 + percent})"
+    needed = f"ceil({percent} * (size + greatest(size, least)) / {100 + percent})"
+    # At most size - needed tokens may be missing from the union, so the others looked up are in it.
     opened = probes.join(others, "token").where(
-        f"group <> other AND place <= size - {needed} + 1"
-        f" AND 100 * size >= {percent} * least AND 100 * most >= {percent} * size"
-    ).select("id", "size", "other", "band", "least").distinct()
+        f"group <> other AND most >= size AND 100 * size >= {percent} * least"
+    ).groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("hits")).where(
+        f"hits >= {looked_up} - (size - {needed})").drop("hits")
     overlap = opened.join(known.select("id", "token"), "id").join(
         matrix.selectExpr("token", "group AS other", "band"), ["token", "other", "band"])
     opened = overlap.groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("common")).where(
@@ -216,7 +223,7 @@ def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     mine = members.selectExpr("id AS a", "tokens AS tokens_a")
     theirs = members.selectExpr("id AS b", "tokens AS tokens_b", "size AS size_b", "group AS other", "band")
     pairs = opened.selectExpr("id AS a", "size", "other", "band").join(theirs, ["other", "band"]).where(
-        f"100 * size >= {percent} * size_b AND 100 * size_b >= {percent} * size").join(mine, "a")
+        f"size_b >= size AND 100 * size >= {percent} * size_b").join(mine, "a")
     return _compared(pairs.select("a", "b", "tokens_a", "tokens_b"), percent)
 
 

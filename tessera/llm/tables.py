@@ -14,15 +14,29 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+class Stored:
+    """``df`` written once under the shared checkpoint folder and read back through ``rows``.
+
+    Later steps then survive lost executors and do not compute ``df`` again. :meth:`remove` frees the
+    disk once every step that reads ``rows`` has itself been written.
+    """
+
+    def __init__(self, df: DataFrame, name: str) -> None:
+        self._spark, self._path = df.sparkSession, work_path(df.sparkSession, name)
+        df.write.parquet(self._path)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once under the shared checkpoint folder and read back.
+    """The rows of a :class:`Stored` table that stays, as lazy results may read it at any time.
 
-    Later steps then survive lost executors and do not compute ``df`` again. The files stay, as
-    the returned DataFrame is lazy; the cluster's clean-up of that folder removes them.
+    The cluster's clean-up of the checkpoint folder removes it.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Stored(df, name).rows
 
 
 def row_key(*columns: str) -> F.Column:
