@@ -205,21 +205,22 @@ def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     known = saved(tokens.join(matrix.select("token", "unions").distinct(), "token"), "known")
     rarest = known.withColumn("place", F.expr(
         "size - count(*) OVER (PARTITION BY id) + row_number() OVER (PARTITION BY id ORDER BY unions, token)"))
-    looked_up = f"(size * {100 - percent}) DIV 100 + 1"
+    # Three times as many as may be missing, so that two thirds of them must be in a union.
+    looked_up = f"least(size, (size * {3 * (100 - percent)}) DIV {100 + percent} + 1)"
     probes = rarest.where(f"place <= {looked_up}").select("id", "group", "size", "token")
     sizes = members.groupBy("group", "band").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     others = matrix.selectExpr("token", "group AS other", "band").join(
         sizes.withColumnRenamed("group", "other"), ["other", "band"])
     needed = f"ceil({percent} * (size + greatest(size, least)) / {100 + percent})"
     # At most size - needed tokens may be missing from the union, so the others looked up are in it.
-    opened = probes.join(others, "token").where(
+    opened = saved(probes.join(others, "token").where(
         f"group <> other AND most >= size AND 100 * size >= {percent} * least"
     ).groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("hits")).where(
-        f"hits >= {looked_up} - (size - {needed})").drop("hits")
+        f"hits >= {looked_up} - (size - {needed})").drop("hits"), "candidates")
     overlap = opened.join(known.select("id", "token"), "id").join(
         matrix.selectExpr("token", "group AS other", "band"), ["token", "other", "band"])
-    opened = overlap.groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("common")).where(
-        f"common >= {needed}")
+    opened = saved(overlap.groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("common")).where(
+        f"common >= {needed}"), "opened")
     mine = members.selectExpr("id AS a", "tokens AS tokens_a")
     theirs = members.selectExpr("id AS b", "tokens AS tokens_b", "size AS size_b", "group AS other", "band")
     pairs = opened.selectExpr("id AS a", "size", "other", "band").join(theirs, ["other", "band"]).where(
