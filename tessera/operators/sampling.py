@@ -104,6 +104,23 @@ def audit_from_marks(marked: DataFrame, key: str, extra: Sequence[str] = ()) ->
     return out.withColumn("ratio", F.col("n_sampled") / F.col("n"))
 
 
+def audit_of_draws(
+    df: DataFrame, key: str, draw: str, tiers=DEFAULT_TIERS, default: float = DEFAULT_RATE
+) -> DataFrame:
+    """Per stratum: size ``n``, ``rate``, rows a stratified sample keeps and their share.
+
+    One aggregation counts the rows whose ``draw`` (SQL) lies below each possible rate, and the
+    stratum's size then picks the count that holds, so no row is joined with its stratum.
+    """
+    rates = sorted({rate for _, rate in tiers} | {default})
+    counts = df.withColumn("_draw", F.expr(draw)).groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col("_draw") < rate).alias(f"_below_{i}") for i, rate in enumerate(rates)],
+    ).withColumn("rate", tier_rate("n", tiers, default))
+    kept = F.coalesce(*[F.when(F.col("rate") == rate, F.col(f"_below_{i}")) for i, rate in enumerate(rates)])
+    return counts.select(key, "n", "rate", kept.alias("n_sampled"), (kept / F.col("n")).alias("ratio"))
+
+
 def sample_totals(audit: DataFrame) -> DataFrame:
     """One row: all rows, all kept rows and the overall ratio (NULL when there are no rows)."""
     sums = audit.agg(

@@ -23,7 +23,7 @@ from tessera.operators.ranking import count_by, top_k
 from tessera.operators.sequences import event_gaps
 from tessera.operators.stats import column_stats
 from tessera.plans import logs, passengers, reports, text
-from tessera.session import configure, join_path
+from tessera.session import configure, join_path, work_path
 from tessera.sources import delimited, records
 from tessera.sources import text as textio
 
@@ -81,35 +81,34 @@ def text_line_sample_job(spark: SparkSession, src: str, out: str, fraction: floa
 
 def stratified_word_sample_job(spark: SparkSession, src: str, out: str, seed: int = 42) -> None:
     """Stratified word sample with its reports: distribution, rates, audit and totals."""
-    marked = text.marked_word_sample(spark, src, seed).persist()
-    try:
-        records.write_records(
-            marked.where("kept").select("work_id", "line_no", "pos", "word", "word_length"),
-            join_path(out, "sample"), mode=OVERWRITE,
-        )
-        dist = text.word_length_distribution(spark, src)
-        write_report(
-            dist.select("word_length", F.format_string("%2d  %8d  %.6f", "word_length", "n", "share").alias("line")),
-            join_path(out, "distribution"), F.col("word_length").desc(),
-        )
-        rates = text.stratum_fractions(spark, src)
-        write_report(
-            rates.select("word_length", F.format_string("%2d  %8d  %.2f", "word_length", "n", "fraction").alias("line")),
-            join_path(out, "rates"), F.col("word_length").desc(),
-        )
-        from tessera.operators.sampling import audit_from_marks, sample_totals
-
-        audit = audit_from_marks(marked, "word_length")
-        write_report(
-            audit.select("word_length", formatting.audit_line(F.col("word_length"), F.col("n_sampled"), F.col("ratio")).alias("line")),
-            join_path(out, "audit"), F.col("word_length").desc(),
-        )
-        totals = sample_totals(audit).select(
-            F.format_string("sampled %d of %d, ratio %.4f", "n_sampled", "n", "ratio").alias("line")
-        )
-        write_report(totals, join_path(out, "totals"))
-    finally:
-        marked.unpersist()
+    work = work_path(spark, "marked_words")
+    records.write_records(text.marked_word_sample(spark, src, seed), work, mode=OVERWRITE)
+    marked = records.read_records(spark, work)
+    records.write_records(
+        marked.where("kept").select("work_id", "line_no", "pos", "word", "word_length"),
+        join_path(out, "sample"), mode=OVERWRITE,
+    )
+    dist = text.word_length_distribution(spark, src)
+    write_report(
+        dist.select("word_length", F.format_string("%2d  %8d  %.6f", "word_length", "n", "share").alias("line")),
+        join_path(out, "distribution"), F.col("word_length").desc(),
+    )
+    rates = text.stratum_fractions(spark, src)
+    write_report(
+        rates.select("word_length", F.format_string("%2d  %8d  %.2f", "word_length", "n", "fraction").alias("line")),
+        join_path(out, "rates"), F.col("word_length").desc(),
+    )
+    from tessera.operators.sampling import audit_from_marks, sample_totals
+
+    audit = audit_from_marks(marked, "word_length")
+    write_report(
+        audit.select("word_length", formatting.audit_line(F.col("word_length"), F.col("n_sampled"), F.col("ratio")).alias("line")),
+        join_path(out, "audit"), F.col("word_length").desc(),
+    )
+    totals = sample_totals(audit).select(
+        F.format_string("sampled %d of %d, ratio %.4f", "n_sampled", "n", "ratio").alias("line")
+    )
+    write_report(totals, join_path(out, "totals"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -141,44 +140,39 @@ def stored_events(spark: SparkSession, etl_out: str) -> DataFrame:
 
 def log_profile_job(spark: SparkSession, etl_out: str, out: str, k: int = 100) -> None:
     """Totals first, then the top users and top items, from the stored fields."""
-    ev = stored_events(spark, etl_out).persist()
-    try:
-        prof = logs.profile_of(ev)
-        totals = prof.select(F.explode(F.array(
-            F.format_string("events : %d", "n_events"),
-            F.format_string("users : %d", "n_users"),
-            F.format_string("items : %d", "n_items"),
-            F.format_string("first : %s", "first_iso"),
-            F.format_string("last : %s", "last_iso"),
-        )).alias("line"))
-        write_report(totals, join_path(out, "totals"))
-        users = reports.top_list_lines(top_k(count_by(ev, "user_id"), "user_id", k), "user_id", "users")
-        write_report(users, join_path(out, "top_users"), "rank")
-        items = reports.top_list_lines(top_k(count_by(ev, "content_id"), "content_id", k), "content_id", "items")
-        write_report(items, join_path(out, "top_items"), "rank")
-        # The whole profile as one report: totals first, then each list in rank order.
-        sections = (
-            totals.select(F.lit(0).alias("_s"), F.monotonically_increasing_id().alias("_r"), "line")
-            .unionByName(users.select(F.lit(1).alias("_s"), F.col("rank").alias("_r"), "line"))
-            .unionByName(items.select(F.lit(2).alias("_s"), F.col("rank").alias("_r"), "line"))
-        )
-        write_report(sections, join_path(out, "report"), "_s", "_r")
-    finally:
-        ev.unpersist()
+    ev = stored_events(spark, etl_out)
+    prof = logs.profile_of(ev)
+    totals = prof.select(F.explode(F.array(
+        F.format_string("events : %d", "n_events"),
+        F.format_string("users : %d", "n_users"),
+        F.format_string("items : %d", "n_items"),
+        F.format_string("first : %s", "first_iso"),
+        F.format_string("last : %s", "last_iso"),
+    )).alias("line"))
+    write_report(totals, join_path(out, "totals"))
+    users = reports.top_list_lines(top_k(count_by(ev, "user_id"), "user_id", k), "user_id", "users")
+    write_report(users, join_path(out, "top_users"), "rank")
+    items = reports.top_list_lines(top_k(count_by(ev, "content_id"), "content_id", k), "content_id", "items")
+    write_report(items, join_path(out, "top_items"), "rank")
+    # The whole profile as one report: totals first, then each list in rank order.
+    sections = (
+        totals.select(F.lit(0).alias("_s"), F.monotonically_increasing_id().alias("_r"), "line")
+        .unionByName(users.select(F.lit(1).alias("_s"), F.col("rank").alias("_r"), "line"))
+        .unionByName(items.select(F.lit(2).alias("_s"), F.col("rank").alias("_r"), "line"))
+    )
+    write_report(sections, join_path(out, "report"), "_s", "_r")
 
 
 def gap_statistics_job(spark: SparkSession, etl_out: str, out: str) -> None:
     """Gaps from the stored typed records, written one number per line, and their statistics."""
     ev = records.read_records(spark, join_path(etl_out, "records"))
-    gaps = event_gaps(ev, "user_id", "epoch_s").persist()
-    try:
-        textio.write_numbers(gaps, join_path(out, "gaps"), "gap_minutes", mode=OVERWRITE)
-        stats = column_stats(gaps, "gap_minutes")
-        names = ["n", "mean", "variance", "min", "max", "n_nonzero"]
-        lines = stats.select(F.explode(F.array(*[formatting.name_value_line(n, F.col(n)) for n in names])).alias("line"))
-        write_report(lines, join_path(out, "statistics"))
-    finally:
-        gaps.unpersist()
+    written = join_path(out, "gaps")
+    textio.write_numbers(event_gaps(ev, "user_id", "epoch_s"), written, "gap_minutes", mode=OVERWRITE)
+    gaps = textio.read_numbers(spark, written, "gap_minutes")
+    stats = column_stats(gaps, "gap_minutes")
+    names = ["n", "mean", "variance", "min", "max", "n_nonzero"]
+    lines = stats.select(F.explode(F.array(*[formatting.name_value_line(n, F.col(n)) for n in names])).alias("line"))
+    write_report(lines, join_path(out, "statistics"))
 
 
 def gap_histograms_job(spark: SparkSession, gaps_text: str, out: str) -> None:

@@ -18,7 +18,7 @@ from tessera.functions import timefmt
 from tessera.functions.hashing import uniform_draw_sql
 from tessera.operators import logs as logops
 from tessera.operators.ranking import count_by, top_k, top_k_per_group
-from tessera.operators.sampling import sample_uniform, tier_rate
+from tessera.operators.sampling import audit_of_draws, sample_uniform, tier_rate
 from tessera.operators.sequences import event_gaps as ordered_gaps
 from tessera.operators.sequences import session_slots, slot_sessions
 from tessera.operators.stats import (
@@ -36,6 +36,8 @@ from tessera.sources.tables import view_log_lines
 DEFAULT_DAY = dt.date(2014, 9, 5)
 DEFAULT_SEED = 42
 LOG_SAMPLE_FRACTION = 0.001
+# Shares that a user's events are dealt into before they meet the user's sampling rate.
+USER_SHARES = 32
 TOP_K = 100
 TOP_K_PER_DAY = 10
 IDLE_MINUTES = 30.0
@@ -97,22 +99,21 @@ def run_log_etl(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
 
     Returns the stored per-file accounting.
     """
-    checked = logops.validated_lines(raw).persist()
-    try:
-        valid = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"))
-        delimited.write_fields(logops.fields_layout(valid), join_path(out, "fields"), mode="overwrite")
-        records.write_records(
-            with_day(valid.select(*logops.EVENT_COLUMNS)),
-            join_path(out, "records"),
-            mode="overwrite",
-            partition_by=["day"],
-        )
-        rejects = logops.keep_where(checked, "_reason IS NOT NULL").select(
-            "src_file", "line_no", "line", F.col("_reason").alias("reason")
-        )
-        records.write_records(rejects, join_path(out, "rejects"), mode="overwrite")
-    finally:
-        checked.unpersist()
+    work = work_path(spark, "checked_lines")
+    records.write_records(logops.validated_lines(raw), work, mode="overwrite")
+    checked = records.read_records(spark, work)
+    valid = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"))
+    delimited.write_fields(logops.fields_layout(valid), join_path(out, "fields"), mode="overwrite")
+    records.write_records(
+        with_day(valid.select(*logops.EVENT_COLUMNS)).hint("rebalance", "day"),
+        join_path(out, "records"),
+        mode="overwrite",
+        partition_by=["day"],
+    )
+    rejects = logops.keep_where(checked, "_reason IS NOT NULL").select(
+        "src_file", "line_no", "line", F.col("_reason").alias("reason")
+    )
+    records.write_records(rejects, join_path(out, "rejects"), mode="overwrite")
     records.write_records(file_accounting(raw), join_path(out, "accounting"), mode="overwrite")
     return records.read_records(spark, join_path(out, "accounting"))
 
@@ -184,32 +185,29 @@ def event_sample_hashed(
     )
 
 
-def marked_log_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Events with their user's stratum size ``n``, rate and keep decision.
+def stratified_log_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Events sampled per user: under 20 events all kept, 20-99 a tenth, 100 or more 1%.
 
-    The per-user size table has one row per user; the join is left to the adaptive planner,
-    which broadcasts it when measured small and otherwise splits the heavy user's partition.
+    Each user's events are dealt into ``USER_SHARES`` shares by their line, and every share meets
+    the user's rate on its own, so that no task holds a whole heavy user.
     """
-    ev = events(spark, folder).select("src_file", "line_no", "user_id")
-    sizes = count_by(ev, "user_id").withColumn("rate", tier_rate("n"))
-    marked = ev.join(sizes, "user_id")
-    return marked.selectExpr("*", f"{uniform_draw_sql(seed, logops.LINE_KEY)} < rate AS kept")
-
-
-def stratified_log_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Events sampled per user: under 20 events all kept, 20-99 a tenth, 100 or more 1%."""
-    return marked_log_sample(spark, folder, seed).where("kept").select(
+    ev = events(spark, folder).select(*logops.LINE_KEY, "user_id")
+    rates = count_by(ev, "user_id").select(
+        "user_id", tier_rate("n").alias("rate"), F.expr(f"explode(sequence(0, {USER_SHARES - 1}))").alias("_share")
+    )
+    drawn = ev.selectExpr(
+        "*", f"{uniform_draw_sql(seed, logops.LINE_KEY)} AS _draw",
+        f"CAST(pmod(xxhash64({', '.join(logops.LINE_KEY)}), {USER_SHARES}) AS INT) AS _share",
+    )
+    return drawn.join(rates, ["user_id", "_share"]).where("_draw < rate").select(
         "src_file", "line_no", "user_id", "rate"
     )
 
 
 def log_sample_audit(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per user: events, rate, events kept by the stratified sample and the achieved ratio."""
-    marked = marked_log_sample(spark, folder, seed)
-    out = marked.groupBy("user_id", "n", "rate").agg(F.count_if("kept").alias("n_sampled"))
-    return out.select(
-        "user_id", "n", "rate", "n_sampled", (F.col("n_sampled") / F.col("n")).alias("ratio")
-    )
+    ev = events(spark, folder).select(*logops.LINE_KEY, "user_id")
+    return audit_of_draws(ev, "user_id", uniform_draw_sql(seed, logops.LINE_KEY))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -402,8 +400,10 @@ def item_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     per = with_day(events(spark, folder)).groupBy("content_id", "day").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users")
     )
-    day_total = F.sum("n_events").over(Window.partitionBy("day"))
-    return per.withColumn("share", F.col("n_events") / day_total)
+    totals = per.groupBy("day").agg(F.sum("n_events").alias("_total"))
+    return per.join(totals, "day").select(
+        "content_id", "day", "n_events", "n_users", (F.col("n_events") / F.col("_total")).alias("share")
+    )
 
 
 def user_days(spark: SparkSession, folder: str) -> DataFrame:
