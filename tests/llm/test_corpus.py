@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tessera.llm import fingerprints, html_wrappers, licences, quality_votes, segmentation, token_counts, warc
@@ -140,6 +141,20 @@ def test_segmentations_come_in_order_and_decode():
         assert segmenter.decode(segmenter.encode(text)[0]) == text
 
 
+def test_encoding_equals_the_library(docs):
+    model = segmentation.default_model()
+    library = SentencePieceProcessor(model_file=model)
+    odd = ["the understanding of it", "  a   b\n\n     c  ", "x" * 70 + "=" * 90, "\tÉté ①ﬁ 你好", " " * 40, "1234 don't"]
+    more = docs.sparkSession.createDataFrame([(900 + i, t) for i, t in enumerate(odd)], "doc_id long, text string")
+    texts = docs.select("doc_id", "text").where("doc_id <> 8").union(more)
+    given = {r.doc_id: r.text or "" for r in texts.collect()}
+    rows = segmentation.segmented(texts, model).collect()
+    assert len(rows) == len(given)
+    for r in rows:
+        assert r.pieces == library.encode(given[r.doc_id]), given[r.doc_id]
+        assert r.restored and r.scores == sorted(r.scores, reverse=True)
+
+
 def test_fingerprints_tell_edits(spark):
     a = "\n".join(f"line {i} has these few words in it" for i in range(20))
     rows = spark.createDataFrame([(a, a), (a, a.replace("line 17", "row 17")), (a, "nothing alike"), ("", None)], "a string, b string")
