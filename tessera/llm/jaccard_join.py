@@ -99,15 +99,19 @@ def linked_documents(
         bounds = tokens.offsets.to_numpy().astype(np.int64)
         return _looked_up(tokens.flatten().to_numpy().view(np.uint64), bounds - bounds[0])
 
-    # Of the tokens looked up, at most (100 - percent) hundredths of all may be missing elsewhere.
-    enough = f"seen >= (size + 2) DIV 3 - (size * {100 - percent}) DIV 100"
+    # A match shows only if it is in the first third of both documents. What one lacks of the other may all come
+    # before it there: of the document itself at most (100 - percent) hundredths, of a partner up to
+    # size * 100 / percent tokens long all that exceed the size. Up to two thirds, no match need show.
+    enough = (f"coalesce(seen, 0) >= least((size + 2) DIV 3 - (size * {100 - percent}) DIV 100, "
+              f"ceil(size * {3 * percent - 200} / {3 * percent}))")
+    kept = "inner" if 3 * percent > 200 else "left"
     buckets = bucket_count(texts, "words_of")
 
     def partnered(found: DataFrame) -> DataFrame:
         return found.groupBy("row_key").agg((F.sum(F.octet_length("at")) / 4).alias("seen")).hint("shuffle_hash")
 
     found = partnered(recurring(texts, "words_of", text_tokens, buckets))
-    possible = sets.withColumnRenamed("n_shingles", "size").join(found, "row_key").where(enough).select(
+    possible = sets.withColumnRenamed("n_shingles", "size").join(found, "row_key", kept).where(enough).select(
         "row_key", F.coalesce("id", "row_key").alias("id"))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +132,7 @@ def linked_documents(
     # Once more among distinct sets, where exact copies no longer count as company.
     found = partnered(recurring(tokenised.rows.selectExpr("id AS row_key", "tokens"), "tokens", set_tokens, buckets))
     members = Stored(
-        tokenised.rows.join(found.withColumnRenamed("row_key", "id"), "id").where(enough).drop("seen"), "tokens")
+        tokenised.rows.join(found.withColumnRenamed("row_key", "id"), "id", kept).where(enough).drop("seen"), "tokens")
     tokenised.remove()
     links = saved(_links_to_typical(members.rows, percent), "links")
     grouped = members.rows.join(components(links), "id", "left").select(

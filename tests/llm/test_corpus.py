@@ -85,6 +85,14 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert got == expected
 
 
+@pytest.mark.parametrize(("percent", "more"), [(75, 2), (50, 7)])
+def test_short_near_duplicates_link_among_different_words(spark, percent, more):
+    # Each pair has words of its own: 7 shingles, and the same 7 with some more.
+    texts = [" ".join(f"w{i}x{k}" for k in range(n)) for i in range(150) for n in (11, 11 + more)]
+    rows = linked_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=percent).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(300)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
