@@ -1,6 +1,7 @@
 """Merkle fingerprints of documents: equal roots mean equal texts, differing branches show edits.
 
-The leaves are phrases of up to ``PHRASE`` words. A paragraph (one line) is hashed from its phrases, a
+The leaves are phrases. A phrase ends at a word whose hash is a multiple of ``PHRASE``, so it has that many words
+on average, and an inserted or deleted word changes only the phrase around it. A paragraph (one line) is hashed from its phrases, a
 section (``SECTION`` paragraphs) from its paragraphs, and the root from the sections and the length.
 The fingerprint is text, ``root/section:leaf-leaf,leaf/section:...``: paragraphs are parted by commas.
 All of it is computed by Spark SQL functions within each row.
@@ -21,8 +22,11 @@ _LEAF = 8
 def fingerprint(text: str) -> Column:
     """Fingerprint of the text that the SQL expression ``text`` gives; null counts as empty."""
     whole = f"coalesce({text}, '')"
-    phrases = rf"regexp_extract_all(l, '(?:\\S+\\s*){{1,{PHRASE}}}|\\s+', 0)"
-    paragraph = f"array_join(transform({phrases}, x -> substr(md5(x), 1, {_LEAF})), '-')"
+    words = r"transform(array(regexp_extract_all(l, '\\S+\\s*|\\s+', 0)), w -> struct(w, "
+    ends = f"filter(sequence(1, size(w)), i -> i = size(w) OR xxhash64(rtrim(w[i - 1])) % {PHRASE} = 0) AS ends))"
+    phrase = "array_join(slice(v.w, coalesce(get(v.ends, i - 1), 0) + 1, e - coalesce(get(v.ends, i - 1), 0)), '')"
+    paragraph = (f"IF(l = '', '', transform({words}{ends}, v -> array_join(transform(v.ends, (e, i) -> "
+                 f"substr(md5({phrase}), 1, {_LEAF})), '-'))[0])")
     section = f"array_join(slice(p, k * {SECTION} + 1, {SECTION}), ',')"
     sections = (f"transform(sequence(0, (size(p) - 1) DIV {SECTION}), k -> transform(array({section}), "
                 f"s -> concat(substr(md5(s), 1, {_LEAF}), ':', s))[0])")

@@ -173,6 +173,13 @@ def test_fingerprints_tell_edits(spark):
     assert edited.near > 0.9 and edited.changed == [2] and other.near == 0
 
 
+def test_fingerprints_line_up_after_an_inserted_word(spark):
+    words = [f"word{i}" for i in range(300)]
+    texts = spark.createDataFrame([(" ".join(words), " ".join(["new", *words[:150], *words[151:]]))], "a string, b string")
+    prints = texts.select(fingerprints.fingerprint("a").alias("a"), fingerprints.fingerprint("b").alias("b"))
+    assert prints.select(fingerprints.likeness("a", "b").alias("near")).first().near > 0.9
+
+
 def test_mixture_draws_every_document(docs):
     rows = mixed_sources(docs, repeats=1.5).collect()
     assert len(rows) == docs.count() and min(r.copies for r in rows) >= 1 and max(r.copies for r in rows) <= 2
