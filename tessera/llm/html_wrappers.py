@@ -1,19 +1,23 @@
 """Main text of web pages, found with wrappers inferred from pages of the same host.
 
-A wrapper is a union-free pattern of a host's pages: groups of elements that are required, optional or
-repeated, with fixed text or text slots. It starts from one page; further pages are aligned with it one by
-one. An element that one side lacks becomes optional, one that occurs several times in its place a
-repeated group, and text that differs a slot. The main region is the innermost group that holds most
-of the text in slots, leaving aside menus, adverts and the like. Every page is then read whole,
-and the blocks within the region are its text.
+A wrapper is a union-free pattern of a host's pages of one layout: groups of elements that are required,
+optional or repeated, with fixed text or text slots. It starts from one page; further pages, or
+wrappers of further pages, are aligned with it one by one. An element that one side lacks becomes
+optional, one that occurs several times in its place a repeated group, and text that differs a slot.
+
+The main region is the smallest group that holds all text in slots, leaving aside menus, adverts and the
+like. Class names only suggest what to leave aside: an element that holds the article, its heading or most of
+the text stays. Every page is then read whole, and the blocks within the region are its text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -23,10 +27,8 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import read
 from tessera.llm.words import slices
 
-#: Pages per host from which its wrapper is inferred.
-WRAPPER_PAGES = 16
-#: Share of the slots' text that the main region holds at least.
-MAIN_SHARE = 0.7
+#: Wrappers that a task holds before it passes them on.
+HELD_WRAPPERS = 2000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -43,7 +45,7 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 _ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "menu", "dialog", "audio", "video", "canvas"}
 _ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
-#: Words in class names and ids of what is not the article.
+#: Words in class names and ids of what is often not the article.
 _ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "sponsor", "sponsored", "promo", "promotion", "nav", "navbar",
     "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "header", "masthead", "cookie", "cookies",
@@ -51,21 +53,27 @@ _ASIDE_WORDS = {
     "comments", "reply", "replies", "respond", "disqus", "related", "recommended", "share", "sharing", "social", "widget",
     "pagination", "pager", "search", "toolbar", "copyright", "disclaimer",
 }
+#: Those that name the head of an article when they are inside one.
+_HEAD_WORDS = {"header", "banner", "masthead"}
+_ARTICLE = {"article", "main"}
 
 
 class Element:
     """An element of a page: its place in a pattern, and its text and elements in order."""
 
-    __slots__ = ("aside", "name", "parts", "tag")
+    __slots__ = ("aside", "doubtful", "name", "parts", "tag")
 
     def __init__(self, tag: str, attributes: str = "", within_article: bool = False):
         found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
         label = f"{found.get('class', '')} {found.get('id', '')}"
         words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", label).lower()))
         self.tag = tag
-        self.name = " ".join([tag, *found.get("class", "").split()])
-        self.aside = (tag in _ASIDE_TAGS or tag == "header" and not within_article
-                      or tag not in ("html", "body", "article", "main") and bool(words & _ASIDE_WORDS)
+        # Classes with digits often number the page.
+        self.name = " ".join([tag, *(c for c in found.get("class", "").split() if not re.search(r"\d", c))])
+        unlike = _ASIDE_WORDS - _HEAD_WORDS if within_article else _ASIDE_WORDS
+        self.doubtful = (tag == "header" and not within_article
+                         or tag not in ("html", "body", "article", "main") and bool(words & unlike))
+        self.aside = (tag in _ASIDE_TAGS or tag in _INLINE and self.doubtful
                       or found.get("role", "").lower() in _ASIDE_ROLES or bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes)))
         self.parts: list[str | Element] = []
 
@@ -114,12 +122,13 @@ def parse(page: str) -> Element:
 
 
 class Group:
-    """Part of a wrapper: an element with its text (``None``: a slot) and the groups inside it."""
+    """Part of a wrapper: an element with its text, as a digest (``None``: a slot), and the groups inside it."""
 
-    __slots__ = ("chars", "groups", "optional", "repeated", "text")
+    __slots__ = ("chars", "doubtful", "groups", "optional", "repeated", "text")
 
     def __init__(self, element: Element):
         self.optional = self.repeated = False
+        self.doubtful = element.doubtful
         own = []
         self.groups: dict[str, Group] = {}
         for part in element.parts:
@@ -135,14 +144,27 @@ class Group:
                     known.repeated = True
                 else:
                     self.groups[part.name] = group
-        self.text: str | None = " ".join("".join(own).split())
-        self.chars = len(self.text)
+        text = " ".join("".join(own).split())
+        self.text: str | None = _digest(text) if text else ""
+        self.chars = len(text)
+
+    def packed(self) -> list:
+        """The group as plain lists, which :meth:`unpacked` reads."""
+        return [self.text, self.chars, self.doubtful, self.optional, self.repeated, {n: g.packed() for n, g in self.groups.items()}]
+
+    @classmethod
+    def unpacked(cls, packed: list) -> Group:
+        group = cls.__new__(cls)
+        group.text, group.chars, group.doubtful, group.optional, group.repeated, inner = packed
+        group.groups = {n: cls.unpacked(g) for n, g in inner.items()}
+        return group
 
     def align(self, other: Group) -> None:
         """Widen this group so that it also matches ``other``."""
         if self.text != other.text:
             self.text = None
         self.chars += other.chars
+        self.doubtful &= other.doubtful
         self.optional |= other.optional
         self.repeated |= other.repeated
         for name in self.groups.keys() ^ other.groups.keys():
@@ -157,6 +179,20 @@ class Group:
         """Characters of text in slots; of a page ``alone``, any text may be one."""
         return (self.chars if alone or self.text is None else 0) + sum(g.slots(alone) for g in self.groups.values())
 
+    def holds_article(self, alone: bool) -> bool:
+        """Whether an article, or a heading that differs between pages, is inside."""
+        return any(not g.doubtful and not g.repeated and (
+            _tag(n) in _ARTICLE and g.slots(alone) > 0 or _tag(n) == "h1" and not alone and g.slots(False) > 0)
+            or g.holds_article(alone) for n, g in self.groups.items())
+
+
+def _tag(name: str) -> str:
+    return name.partition(" ")[0]
+
+
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode(errors="replace"), digest_size=8).hexdigest()
+
 
 def _texts(element: Element) -> Iterator[str]:
     for part in element.parts:
@@ -166,47 +202,107 @@ def _texts(element: Element) -> Iterator[str]:
             yield from _texts(part)
 
 
-def infer(pages: list[str]) -> list[str]:
-    """The path of the main region in the wrapper of these pages."""
-    wrapper = Group(parse(pages[0]))
-    for page in pages[1:]:
-        wrapper.align(Group(parse(page)))
-    alone, path, here = len(set(pages)) == 1, [], wrapper
-    total = wrapper.slots(alone)
-    while total and here.groups:
-        name, inner = max(here.groups.items(), key=lambda g: g[1].slots(alone))
-        # A repeated group, or a block of text, is part of the article and not all of it.
-        if inner.repeated or not inner.groups or inner.slots(alone) < MAIN_SHARE * total:
+def layout(page: Group) -> str:
+    """The names of the elements that lead to the article, or to most of the text, of one page."""
+    def size(group: Group) -> int:
+        return 0 if group.doubtful else group.chars + sum(map(size, group.groups.values()))
+
+    path, here, total = [], page, size(page)
+    while here.groups:
+        name, inner = max(here.groups.items(), key=lambda g: size(g[1]))
+        if inner.repeated or not inner.groups or 2 * size(inner) <= total:
             break
         path.append(name)
         here = inner
-    return path
-
-
-def main_text(page: str, path: list[str]) -> str:
-    """Blocks of the main region, joined by line ends; of the whole page if it has no such region."""
+        if _tag(name) in _ARTICLE:
+            break
+    return ">".join(path)
+
+
+class Wrapper:
+    """The pattern of pages of one layout; ``page`` is their digest while all are equal."""
+
+    def __init__(self, page: str | None, pattern: Group):
+        self.page, self.pattern = page, pattern
+
+    def align(self, other: Wrapper) -> None:
+        """Widen this wrapper so that it also matches the pages of ``other``."""
+        if self.page is None or self.page != other.page:
+            self.page = None
+            self.pattern.align(other.pattern)
+
+    def region(self) -> dict[str, list]:
+        """The path of the main region, and the paths of doubtful elements that stay."""
+        alone, kept = self.page is not None, []
+        total = self.pattern.slots(alone)
+
+        def weigh(group: Group, path: list[str]) -> None:
+            for name, inner in list(group.groups.items()):
+                if inner.doubtful:
+                    if not inner.holds_article(alone) and 2 * inner.slots(alone) <= total:
+                        del group.groups[name]
+                        continue
+                    kept.append([*path, name])
+                weigh(inner, [*path, name])
+
+        weigh(self.pattern, [])
+        path, here, total = [], self.pattern, self.pattern.slots(alone)
+        while total and here.groups:
+            name, inner = max(here.groups.items(), key=lambda g: g[1].slots(alone))
+            # A repeated group, or a block of text, is part of the article and not all of it.
+            if inner.repeated or not inner.groups or inner.slots(alone) < total:
+                break
+            path.append(name)
+            here = inner
+            if _tag(name) in _ARTICLE:
+                break
+        return {"path": path, "kept": kept}
+
+
+def add_page(wrappers: dict, host: str | None, page: str) -> None:
+    """Align a page with the wrapper of its host and layout, or start one."""
+    pattern = Group(parse(page))
+    key, wrapper = (host, layout(pattern)), Wrapper(_digest(page), pattern)
+    if key in wrappers:
+        wrappers[key].align(wrapper)
+    else:
+        wrappers[key] = wrapper
+
+
+def infer(pages: list[str]) -> dict[str, dict[str, list]]:
+    """The main region of each layout among the pages of one host."""
+    wrappers: dict[tuple[None, str], Wrapper] = {}
+    for page in pages:
+        add_page(wrappers, None, page)
+    return {key: wrapper.region() for (_, key), wrapper in wrappers.items()}
+
+
+def main_text(page: str, layouts: dict[str, dict[str, list]]) -> str:
+    """Blocks of the main region, joined by line ends; of the whole page if its layout is unknown."""
     root = parse(page)
+    region = layouts.get(layout(Group(root)), {"path": [], "kept": []})
+    kept = set(map(tuple, region["kept"]))
     regions = [root]
-    for name in path:
+    for name in region["path"]:
         regions = [e for r in regions for e in r.parts if isinstance(e, Element) and e.name == name and not e.aside]
     blocks = [""]
 
-    def walk(element: Element) -> None:
+    def walk(element: Element, path: tuple[str, ...]) -> None:
         for part in element.parts:
             if isinstance(part, str):
                 blocks[-1] += part
-            elif part.aside:
+            elif part.aside or part.doubtful and (*path, part.name) not in kept:
                 if part.tag not in _INLINE:
                     blocks.append("")
             elif part.tag in _INLINE:
-                walk(part)
+                walk(part, path)
             else:
                 blocks.append("")
-                walk(part)
+                walk(part, (*path, part.name))
                 blocks.append("")
 
-    for region in regions or [root]:
-        walk(region)
+    for element in regions or [root]:
+        walk(element, tuple(region["path"]) if regions else ())
         blocks.append("")
     return "\n".join(b for b in (" ".join(html.unescape(b).split()) for b in blocks) if b)
 
@@ -214,19 +310,39 @@ def main_text(page: str, path: list[str]) -> str:
 def extracted(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
     """``pages`` with ``text``, the main text of each page, which replaces a column of that name.
 
-    A host's wrapper comes from ``WRAPPER_PAGES`` of its pages, chosen by hash; every page is read
-    whole. Pages without an address form a host of their own. A null or empty page has no text.
+    Each task infers wrappers from its pages, and those of one host and layout are aligned into one, so
+    every page counts. Pages without an address form a host of their own. A null or empty page has no text.
     Rows that repeat are read like any other.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1), F.lit("")))
-    chosen = pages.select(host.alias("host"), F.col(page).alias("page")).where("page <> ''").withColumn(
-        "place", F.expr("row_number() OVER (PARTITION BY host ORDER BY xxhash64(page), page)")).where(f"place <= {WRAPPER_PAGES}")
 
-    def wrapper(group: pd.DataFrame) -> pd.DataFrame:
-        ordered = group.sort_values("place")
-        return pd.DataFrame({"host": ordered["host"].iloc[:1], "path": [json.dumps(infer(ordered["page"].tolist()))]})
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, str], Wrapper] = {}
 
-    wrappers = chosen.groupBy("host").applyInPandas(wrapper, "host string, path string")
+        def settled() -> pa.RecordBatch:
+            rows = [(h, key, json.dumps([w.page, w.pattern.packed()])) for (h, key), w in held.items()]
+            held.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], pa.string()) for i in range(3)], ["host", "layout", "wrapper"])
+
+        for part in slices(batches, "page"):
+            for name, text in zip(part.column("host").to_pylist(), part.column("page").to_pylist()):
+                add_page(held, name, text)
+                if len(held) >= HELD_WRAPPERS:
+                    yield settled()
+        yield settled()
+
+    def merged(group: pd.DataFrame) -> pd.DataFrame:
+        packed = map(json.loads, group["wrapper"])
+        first, *others = (Wrapper(page, Group.unpacked(pattern)) for page, pattern in packed)
+        for other in others:
+            first.align(other)
+        return pd.DataFrame({"host": group["host"].iloc[:1], "layout": group["layout"].iloc[:1], "region": [json.dumps(first.region())]})
+
+    wrappers = pages.select(host.alias("host"), F.col(page).alias("page")).where("page <> ''").mapInArrow(
+        partial, "host string, layout string, wrapper string").groupBy("host", "layout").applyInPandas(
+        merged, "host string, layout string, region string").groupBy("host").agg(
+        F.to_json(F.map_from_entries(F.collect_list(F.struct("layout", "region")))).alias("path"))
     names = [c for c in pages.columns if c != "text"]
     rows = pages.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(names)], host.alias("host"),
                         F.col(page).alias("page")).join(wrappers, "host", "left").drop("host")
@@ -234,8 +350,12 @@ def extracted(pages: DataFrame, page: str = "html", url: str = "url") -> DataFra
     schema = rows.select(carried).schema.add("text", "string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(1000)
+        def layouts(regions: str | None) -> dict[str, dict[str, list]]:
+            return {key: json.loads(region) for key, region in json.loads(regions or "{}").items()}
+
         for part in slices(batches, "page"):
-            texts = [main_text(p, json.loads(w or "[]")) if p else "" for p, w in zip(
+            texts = [main_text(p, layouts(w)) if p else "" for p, w in zip(
                 part.column("page").to_pylist(), part.column("path").to_pylist())]
             yield pa.RecordBatch.from_arrays([*map(part.column, carried), pa.array(texts, pa.string())], [*carried, "text"])
 

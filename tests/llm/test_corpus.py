@@ -208,6 +208,32 @@ def test_main_text_leaves_out_the_rest():
     assert html_wrappers.main_text(page, html_wrappers.infer([page])) == "Title & more\nOne two link.\nThree\na\nb"
 
 
+def pages_of(layout, n, start=0):
+    return [f"<html><body><nav>menu</nav><p>Welcome</p>{layout.format(i=i)}<div class='ad'>buy {i}</div></body></html>" for i in range(start, start + n)]
+
+
+def test_main_text_stays_in_elements_with_doubtful_names():
+    pages = pages_of("<div class='content has-sidebar'><article><div class='entry-header'><h1>Title {i}</h1></div><p>Text {i}</p></article></div>", 3)
+    assert html_wrappers.main_text(pages[1], html_wrappers.infer(pages)) == "Title 1\nText 1"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_has_heading_and_lead_beside_the_body(tag):
+    body = "<div class='body'><p>Long text number {i}, of many words</p><p>and its end {i}, which is as long as that</p></div>"
+    pages = pages_of(f"<{tag} class='post'><h1>Title {{i}}</h1><p>Lead {{i}}</p>{body}</{tag}>", 3)
+    assert html_wrappers.main_text(pages[1], html_wrappers.infer(pages)) == (
+        "Title 1\nLead 1\nLong text number 1, of many words\nand its end 1, which is as long as that")
+
+
+def test_rare_layouts_of_a_host_have_their_own_region(spark):
+    common = pages_of("<div class='story'><p>Story {i} is told here</p><p>to the end {i}</p></div>", 60)
+    rare = pages_of("<div class='story'><p>Teaser</p></div><section><p>A rare page {i} has its text here</p><p>and here {i}</p></section>", 2, 60)
+    rows = spark.createDataFrame([(i, "http://a.example/", p) for i, p in enumerate(common + rare)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_wrappers.extracted(rows.repartition(5)).collect()}
+    assert got[7] == "Story 7 is told here\nto the end 7"
+    assert got[61] == "A rare page 61 has its text here\nand here 61"
+
+
 def test_licences_are_read_or_inherited(spark):
     files = [("r/LICENSE", "Released under the MIT License."), ("r/a/x.py", "code"), ("r/b/COPYING", "All rights reserved."),
              ("r/b/c/y.py", None), ("r/b/z.py", "# Licensed under the Apache License, Version 2.0.\ncode"), ("q/x", ""), (None, "x")]
