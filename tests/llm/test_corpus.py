@@ -243,6 +243,27 @@ def test_licences_are_read_or_inherited(spark):
                    "r/b/c/y.py": ("proprietary", "r/b"), "r/b/z.py": ("Apache-2.0", "r/b/z.py"), "q/x": (None, None)}
 
 
+def test_licences_differ_by_version_and_variant(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    notices = {
+        "GNU General Public License, version 2": "GPL-2.0", "GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "GNU Affero General Public License, version 3": "AGPL-3.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0", "Released under the ISC License.": "ISC",
+        "BSD 3-Clause License": "BSD-3-Clause", "Mozilla Public License Version 2.0": "MPL-2.0", "# SPDX-License-Identifier: MIT": "MIT",
+        "Use of this source code is governed by a BSD-style license.": "BSD-3-Clause", "Our licence fee is due in May.": None,
+        "# This is free software under the terms of the GNU General Public\n# License as published by the FSF, version 2.\ncode": "GPL-2.0",
+    }
+    files = [(f"n{i}/x", text, licence) for i, (text, licence) in enumerate(notices.items())]
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name)) as f:
+            text = f.read()
+        # The holder is made up.
+        files.append((f"{name}/LICENSE", f"Copyright (c) 2020 Some Body. All rights reserved.\n\n{text}", name[:-4]))
+    files.append(("h/x.c", "/*\n" + files[-1][1] + "*/\nint x;", files[-1][2]))
+    got = {r.path: r.licence for r in licences.file_licences(spark.createDataFrame(files, "path string, text string, l string")).collect()}
+    assert got == {path: licence for path, _, licence in files}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert remove_recurring(none).count() == linked_documents(none).count() == mixed_sources(none).count() == 0
