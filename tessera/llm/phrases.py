@@ -6,16 +6,15 @@ dictionary of distinct chunks with their frequencies. Word runs are counted in t
 only, each chunk weighted by its frequency. A chunk also carries the words that follow it, so
 that runs across its end are whole, but a run belongs to the chunk in which it starts.
 
-Only frequent phrases matter, and every part of a frequent phrase is frequent. So counting goes by
-length, and leaves out runs with a part that is known to be rare. What is known is a bitmap of fixed
-size, in which hashes of frequent phrases are marked. A clash in it costs a count of a rare run and
-never changes a result.
+Only frequent phrases matter, and every part of a frequent phrase is frequent. So words are counted
+first, then pairs of frequent words, then triples of frequent pairs, all by hash alone. What may be
+frequent is marked in bitmaps of fixed size, and only runs whose parts are marked are then counted as text.
+Where hashes clash, a rare run is counted for nothing; no result changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +29,14 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 #: A chunk ends before one word in so many.
-CHUNK_WORDS = 48
-#: Lengths counted together; each step knows the frequent phrases of the one before.
-STEPS = ((1,), (2,), (3, 4, 5))
-#: Bits of the bitmap of frequent phrases (8 MB).
-KNOWN_BITS = 26
+CHUNK_WORDS = 96
+#: Bits of a run's hash, and of the bitmap (8 MB) in which its last bits are marked.
+HASH_BITS = 40
+MARK_BITS = 26
+#: Runs of up to so many words are counted by hash before they are counted as text.
+HASHED = 3
+#: Distinct phrases that a task holds before it hands on their counts.
+HELD = 1_000_000
 #: Shares in which the phrases of a language are ranked before the best of all shares are.
 SHARES = 64
 
@@ -109,71 +111,106 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _counter(lengths: Sequence[int], known: bytes | None):
-    """Function that counts word runs of ``lengths`` in chunks ``(lang, own, chunk, n)``.
+def _parsed(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The bytes of chunks, where each word starts and stops, its chunk, its piece, and whether the
+    chunk owns it."""
+    data, offsets = _bytes_of(part.column("chunk"))
+    starts, stops = _words_in(data, offsets)
+    chunk = np.searchsorted(offsets, starts, "right") - 1
+    own = np.arange(len(starts)) - np.searchsorted(starts, offsets[:-1])[chunk] < part.column("own").to_numpy()[chunk]
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    return data, starts, stops, chunk, breaks[starts] + chunk, own
 
-    ``known`` marks the frequent phrases of the length before the first of ``lengths``.
-    """
-    marks = None if known is None else np.frombuffer(known, np.uint8)
 
+def _marked(marks: bytes, hashes: np.ndarray) -> np.ndarray:
+    spots = hashes & np.uint64(2 ** MARK_BITS - 1)
+    return (np.frombuffer(marks, np.uint8)[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _hash_counter(length: int, usual: bytes | None):
+    """Function that counts runs of ``length`` words by hash, if the runs one word shorter are ``usual``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "chunk"):
-            data, offsets = _bytes_of(part.column("chunk"))
-            starts, stops = _words_in(data, offsets)
-            if not len(starts):
+            *_, chunk, piece, own = _parsed(part)
+            hashes = word_hashes(part.column("chunk"))[0]
+            if len(hashes) < length:
                 continue
-            row = np.searchsorted(offsets, starts, "right") - 1
-            firsts = np.searchsorted(starts, offsets[:-1])
-            own = np.arange(len(starts)) - firsts[row] < part.column("own").to_numpy()[row]
-            breaks = np.concatenate([[0], np.cumsum(data == 10)])
-            piece = breaks[starts] + row
-            usual = None
-            if marks is not None:
-                spots = run_hashes(word_hashes(part.column("chunk"))[0], lengths[0] - 1) & np.uint64(2 ** KNOWN_BITS - 1)
-                usual = (marks[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            for length in lengths:
-                spots = np.arange(len(starts) - length + 1) if len(starts) >= length else np.empty(0, np.int64)
-                keep = own[spots] & (piece[spots] == piece[spots + length - 1])
-                if usual is not None:
-                    for shift in range(length - lengths[0] + 2):
-                        keep &= usual[shift:shift + len(spots)]
-                spots = spots[keep]
-                runs = pa.table({
-                    "lang": part.column("lang").take(pa.array(row[spots])),
-                    "phrase": _strings(data, starts[spots], stops[spots + length - 1]),
-                    "n": part.column("n").take(pa.array(row[spots])),
-                }).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-                yield from pa.table({
-                    "lang": runs["lang"], "phrase": runs["phrase"].cast(pa.string()),
-                    "length": pa.array(np.full(len(runs), length, np.int32)), "n": runs["n_sum"],
-                }).to_batches()
+            keep = own[:len(hashes) - length + 1] & (piece[length - 1:] == piece[:len(hashes) - length + 1])
+            if usual is not None:
+                shorter = _marked(usual, run_hashes(hashes, length - 1))
+                keep &= shorter[1:] & shorter[:-1]
+            runs, place = np.unique(run_hashes(hashes, length)[keep] & np.uint64(2 ** HASH_BITS - 1), return_inverse=True)
+            weights = part.column("n").to_numpy()[chunk[:len(keep)][keep]]
+            yield pa.record_batch({
+                "run": pa.array(runs.astype(np.int64)),
+                "n": pa.array(np.bincount(place, weights, len(runs)).astype(np.int64))})
 
     return count
 
 
-def _spots(length: int):
-    """Function that gives the place of each phrase of ``length`` words in the bitmap."""
-    def spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "phrase"):
-            hashes, bounds = word_hashes(part.column("phrase"))
-            runs = run_hashes(hashes, length)[bounds[:-1]] if len(hashes) else np.empty(0, np.uint64)
-            yield pa.record_batch({"spot": pa.array((runs & np.uint64(2 ** KNOWN_BITS - 1)).astype(np.int64))})
+def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Counts ``(lang, phrase, n)`` of many tables, added up while they are not too many to hold."""
+    held, size, least = [], 0, HELD
+    for table in tables:
+        held.append(table)
+        size += len(table)
+        if size > least:
+            total = pa.concat_tables(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+            held, size = [total.rename_columns(["lang", "phrase", "n"])], len(total)
+            if size > HELD:
+                yield from held.pop().to_batches(max_chunksize=100_000)
+                size = 0
+            least = HELD + size
+    if held:
+        total = pa.concat_tables(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        yield from total.rename_columns(["lang", "phrase", "n"]).to_batches(max_chunksize=100_000)
+
+
+def _phrase_counter(usual: list[bytes]):
+    """Function that counts phrases as text in chunks ``(lang, own, chunk, n)``.
+
+    ``usual`` has a bitmap of the runs that may be frequent for each length up to ``HASHED``.
+    """
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for part in slices(batches, "chunk"):
+            data, starts, stops, chunk, piece, own = _parsed(part)
+            hashes = word_hashes(part.column("chunk"))[0]
+            marked = [_marked(marks, run_hashes(hashes, size)) for size, marks in enumerate(usual, 1)]
+            for length in range(1, min(LONGEST, len(hashes)) + 1):
+                n = len(hashes) - length + 1
+                keep = own[:n] & (piece[:n] == piece[length - 1:])
+                known = min(length, HASHED)
+                for shift in range(length - known + 1):
+                    keep &= marked[known - 1][shift:shift + n]
+                spots = np.flatnonzero(keep)
+                yield pa.table({
+                    "lang": part.column("lang").take(pa.array(chunk[spots])),
+                    "phrase": _strings(data, starts[spots], stops[spots + length - 1]),
+                    "n": part.column("n").take(pa.array(chunk[spots])),
+                }).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")]).rename_columns(
+                    ["lang", "phrase", "n"])
 
-    return spots
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _summed(tables(batches)):
+            yield pa.record_batch({**{c: batch.column(c) for c in ("lang", "n")}, "phrase": batch.column("phrase").cast(pa.string())}
+                                  ).select(["lang", "phrase", "n"])
+
+    return count
 
 
-def _known(phrases: DataFrame, length: int) -> bytes:
-    """Bitmap of ``2 ** KNOWN_BITS`` bits that marks ``phrases`` of ``length`` words."""
-    marked = phrases.select("phrase").mapInArrow(_spots(length), "spot long").groupBy(F.expr("spot >> 15 AS block")).agg(
-        F.expr("bitmap_construct_agg(spot & 32767)").alias("bits"))
-    bitmap = bytearray(2 ** (KNOWN_BITS - 3))
+def _usual(chunks: DataFrame, min_count: int, length: int, shorter: bytes | None) -> bytes:
+    """Bitmap of ``2 ** MARK_BITS`` bits that marks runs of ``length`` words found ``min_count`` times or more."""
+    counts = chunks.mapInArrow(_hash_counter(length, shorter), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    marked = counts.where(F.col("n") >= min_count).selectExpr(f"run & {2 ** MARK_BITS - 1} AS spot").groupBy(
+        F.expr("spot >> 15 AS block")).agg(F.expr("bitmap_construct_agg(spot & 32767)").alias("bits"))
+    bitmap = bytearray(2 ** (MARK_BITS - 3))
     for row in marked.toLocalIterator():
         bitmap[row.block * 4096:(row.block + 1) * 4096] = row.bits
     return bytes(bitmap)
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """``(lang, phrase, length, n, total)``: every phrase of up to ``LONGEST`` words that occurs
+    """``(lang, phrase, n, total, length)``: every phrase of up to ``LONGEST`` words that occurs
     ``min_count`` times or more in a language, its occurrences, and all words of the language.
 
     ``docs`` has ``lang`` and ``text``. A null text has no words, a null language is ``und``. A-Z count
@@ -183,23 +220,15 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     chunks = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
         _chunks, "lang string, own int, chunk string")
     dictionary = Stored(chunks.groupBy("lang", "own", "chunk").agg(F.count("*").alias("n")), "phrase_chunks")
-    found, totals, known = [], None, None
-    for lengths in STEPS:
-        if found:
-            longest = lengths[0] - 1
-            known = _known(found[-1].where(F.col("length") == longest), longest)
-        counts = dictionary.rows.mapInArrow(
-            _counter(lengths, known), "lang string, phrase string, length int, n long").groupBy(
-            "lang", "phrase", "length").agg(F.sum("n").alias("n"))
-        if totals is None:
-            words = Stored(counts, "phrase_words")
-            totals = saved(words.rows.groupBy("lang").agg(F.sum("n").alias("total")), "phrase_totals")
-            found.append(saved(words.rows.where(F.col("n") >= min_count), "phrases"))
-            words.remove()
-        else:
-            found.append(saved(counts.where(F.col("n") >= min_count), "phrases"))
+    usual = []
+    for length in range(1, HASHED + 1):
+        usual.append(_usual(dictionary.rows, min_count, length, usual[-1] if usual else None))
+    counts = dictionary.rows.mapInArrow(_phrase_counter(usual), "lang string, phrase string, n long").groupBy(
+        "lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    totals = dictionary.rows.groupBy("lang").agg(F.expr("sum(own * n)").alias("total"))
+    found = saved(counts.join(totals, "lang").withColumn("length", F.expr("size(split(phrase, ' '))")), "phrases")
     dictionary.remove()
-    return reduce(DataFrame.unionByName, found).join(totals, "lang")
+    return found
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, absorbed: int = 100) -> DataFrame:
