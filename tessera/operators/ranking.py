@@ -117,6 +117,16 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     return running_total(df, order, None, name)
 
 
+def group_rank(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Positions 1..n within each ``group``, where a group may be too large for one task.
+
+    Positions over all groups come from :func:`global_rank`; each group's start is taken off.
+    """
+    everywhere = global_rank(df, [F.col(group), *order], "_place")
+    starts = everywhere.groupBy(group).agg((F.min("_place") - 1).alias("_start"))
+    return everywhere.join(starts, group).withColumn(name, F.col("_place") - F.col("_start")).drop("_place", "_start")
+
+
 def by_frequency(counts: DataFrame, key: str, count_col: str = "n") -> DataFrame:
     """All keys sorted by count descending, ties by key (a range-partitioned global sort)."""
     return counts.orderBy(*frequency_order(count_col, key))

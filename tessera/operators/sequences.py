@@ -136,3 +136,22 @@ def sessionize(
     return labelled.withColumn("session_no", session_no.cast("long")).drop(
         "_bucket", "_prev", "_start", "_inner_starts", "_offset", "_edge_start"
     )
+
+
+def consecutive(
+    rows: DataFrame, key: str, bucket: str, order: Sequence[str], value: str
+) -> DataFrame:
+    """``(this, next)``: for every row but its key's last, its ``value`` and that of the row after it.
+
+    ``bucket`` is SQL that cuts the ``order`` of a key into runs of bounded size. Rows are sorted
+    within their run only; the last row of a run meets the first row of the next one in a window
+    over the runs. ``value`` is SQL and must not be null.
+    """
+    b = rows.selectExpr("*", f"{bucket} AS _bucket", f"{value} AS _value")
+    led = b.withColumn("_next", F.lead("_value").over(Window.partitionBy(key, "_bucket").orderBy(*order)))
+    inner = led.where("_next IS NOT NULL").selectExpr("_value AS this", "_next AS next")
+    place = F.struct(*order)
+    runs = led.groupBy(key, "_bucket").agg(
+        F.min_by("_value", place).alias("_head"), F.max_by("_value", place).alias("this"))
+    border = runs.withColumn("next", F.lead("_head").over(Window.partitionBy(key).orderBy("_bucket")))
+    return inner.unionByName(border.where("next IS NOT NULL").select("this", "next"))

@@ -39,14 +39,14 @@ def column_stats(df: DataFrame, column: str, group: Sequence[str] = ()) -> DataF
     return df.agg(*stat_columns(x))
 
 
-def _bucket_index(x: Column, edges: Sequence[float], lo: int, hi: int) -> Column:
+def bucket_index(x: Column, edges: Sequence[float], lo: int, hi: int) -> Column:
     """Index b in [lo, hi) with edges[b] <= x < edges[b+1], by nested comparisons (binary
     search, so about log2(buckets) comparisons per row and fully code-generated)."""
     if hi - lo == 1:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(x < F.lit(float(edges[mid])), _bucket_index(x, edges, lo, mid)).otherwise(
-        _bucket_index(x, edges, mid, hi)
+    return F.when(x < F.lit(float(edges[mid])), bucket_index(x, edges, lo, mid)).otherwise(
+        bucket_index(x, edges, mid, hi)
     )
 
 
@@ -66,7 +66,7 @@ def histogram_edges(
     in_range = x.isNotNull() & ~F.isnan(x) & (x >= F.lit(edges[0])) & (x <= F.lit(edges[-1]))
     counts = (
         df.where(in_range)
-        .select(_bucket_index(x, edges, 0, n_buckets).cast("long").alias("bucket"))
+        .select(bucket_index(x, edges, 0, n_buckets).cast("long").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -169,7 +169,7 @@ def uniform_and_edge_histograms(
     uniform_idx = F.when(F.col("_w") == 0, F.lit(0)).otherwise(
         F.least(F.floor((x - F.col("_lo")) / F.col("_w")), F.col("_k") - 1)
     )
-    edge_idx = F.when((x >= F.lit(edges[0])) & (x <= F.lit(edges[-1])), _bucket_index(x, edges, 0, n_edges))
+    edge_idx = F.when((x >= F.lit(edges[0])) & (x <= F.lit(edges[-1])), bucket_index(x, edges, 0, n_edges))
     # ``bounds`` holds exactly one row (a global aggregate), so broadcasting it is safe.
     tagged = values.crossJoin(F.broadcast(bounds)).select(
         F.explode(F.array(

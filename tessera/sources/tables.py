@@ -1,4 +1,4 @@
-"""The three input tables of the workload, read from a folder of Parquet files.
+"""The input tables of the workload, read from a folder of Parquet files.
 
 Only the columns a job selects are read (Parquet column pruning), and filters on stored columns
 reach the scan.
@@ -13,6 +13,8 @@ from tessera.session import configure, table_path
 VIEW_LOG_LINES = "view_log_lines"
 BOOK_LINES = "book_lines"
 PASSENGERS = "passengers"
+DELIVERY_BATCHES = "delivery_batches"
+CLOCK_READINGS = "clock_readings"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +36,13 @@ def book_lines(spark: SparkSession, folder: str) -> DataFrame:
 def passengers(spark: SparkSession, folder: str) -> DataFrame:
     """The passenger manifest."""
     return read_table(spark, folder, PASSENGERS)
+
+
+def delivery_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers that brought log lines: ``src_file``, a range of lines, and ``delivered_at``."""
+    return read_table(spark, folder, DELIVERY_BATCHES)
+
+
+def clock_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks of the collectors' clocks: ``collector, read_at, ahead_ms``."""
+    return read_table(spark, folder, CLOCK_READINGS)
