@@ -3,7 +3,9 @@
 Run one with ``python -m tessera.plans.jobs <job> --input IN --output OUT [options]`` (or the
 same arguments through ``spark-submit``). ``IN`` is a folder of input tables
 (``view_log_lines.parquet``, ``book_lines.parquet``, ``passengers.parquet``) or, for the
-log-profile, gap and first-seen jobs, the output folder of ``log_etl``. Outputs are replaced.
+log-profile, gap and first-seen jobs, the output folder of ``log_etl`` or ``text_log_etl``. Text jobs also
+run on plain text files (``--text-file`` with a file or a folder), and ``text_log_etl`` and
+``text_word_counts`` on nothing else. Outputs are replaced.
 
 Report files are plain text written by Spark in sorted order (part files follow the order), so
 no report is assembled on the driver.
@@ -22,7 +24,7 @@ from tessera.operators import logs as logops
 from tessera.operators.ranking import count_by, top_k
 from tessera.operators.sequences import event_gaps
 from tessera.operators.stats import column_stats
-from tessera.plans import logs, passengers, reports, text
+from tessera.plans import logs, passengers, privacy, recommendations, reports, text
 from tessera.session import configure, join_path, work_path
 from tessera.sources import delimited, records
 from tessera.sources import text as textio
@@ -41,7 +43,7 @@ def write_report(lines: DataFrame, path: str, *order: str) -> None:
 
 
 def text_line_count_job(spark: SparkSession, src: str, out: str, text_file: str | None = None) -> None:
-    """Count the lines (blank ones included) and write a one-line report."""
+    """Count the lines (blank ones included) of the table, or of a text file, and write a one-line report."""
     lines = textio.read_lines(spark, text_file) if text_file else text.lines(spark, src)
     report = lines.agg(F.count(F.lit(1)).alias("n")).select(F.format_string("lines : %d", "n").alias("line"))
     write_report(report, out)
@@ -69,6 +71,19 @@ def word_count_job(spark: SparkSession, src: str, out: str, variant: str = "clea
     write_report(lines, out, *(["rank"] if ranked else []))
 
 
+def text_word_counts_job(spark: SparkSession, src: str, out: str) -> None:
+    """Count the words of text files in four ways, from one read, with one report for each."""
+    work = work_path(spark, "word_counts")
+    records.write_records(text.text_files_word_counts(spark, src), work)
+    layouts = {
+        "raw_word_count": formatting.bracketed_count, "clean_word_count": formatting.aligned_count,
+        "space_word_count": formatting.bracketed_count, "space_clean_word_count": formatting.aligned_count,
+    }
+    for counting, layout in layouts.items():
+        counts = records.read_records(spark, work).where(F.col("counting") == counting)
+        write_report(counts.select(layout(F.col("word"), F.col("n")).alias("line")), join_path(out, counting))
+
+
 def word_extraction_job(spark: SparkSession, src: str, out: str) -> None:
     """Write every cleaned word occurrence as a text line (empty words as empty lines)."""
     textio.write_lines(text.word_extraction(spark, src), out, "word", mode=OVERWRITE)
@@ -120,6 +135,23 @@ def log_etl_job(spark: SparkSession, src: str, out: str) -> None:
     logs.run_log_etl(spark, logs.raw_lines(spark, src), out)
 
 
+def text_log_etl_job(spark: SparkSession, src: str, out: str, fraction: float = 0.001, seed: int = 42) -> None:
+    """Parse viewing logs from text files; store fields, records, rejects and a sample of the lines."""
+    logs.run_text_etl(spark, src, out, fraction, seed)
+
+
+def anonymous_release_job(spark: SparkSession, src: str, out: str, secret_file: str) -> None:
+    """Write all viewing events with pseudonyms, made with the secret that a file holds."""
+    secret = "".join(r.line for r in textio.read_lines(spark, secret_file).collect()).strip()
+    privacy.release_events(spark, logs.events(spark, src), secret, out)
+
+
+def recommendations_job(spark: SparkSession, src: str, out: str, day: dt.date = recommendations.CUTOFF) -> None:
+    """Learn from the events before a day; save the model and ten items for every viewer."""
+    found = recommendations.recommend_from_events(spark, logs.events(spark, src), join_path(out, "model"), day)
+    records.write_records(found, join_path(out, "recommendations"), mode=OVERWRITE)
+
+
 def log_line_sample_job(spark: SparkSession, src: str, out: str, fraction: float = 0.001, seed: int = 42) -> None:
     """Write a seeded one-in-a-thousand sample of the distinct delivered lines as text."""
     textio.write_lines(logs.log_line_sample(spark, src, fraction, seed), out, "line", mode=OVERWRITE)
@@ -134,7 +166,7 @@ def stratified_log_sample_job(spark: SparkSession, src: str, out: str, seed: int
 
 def stored_events(spark: SparkSession, etl_out: str) -> DataFrame:
     """Events reloaded from the comma-separated fields written by :func:`log_etl_job`."""
-    fields = delimited.read_fields(spark, join_path(etl_out, "fields"), logops.FIELD_SCHEMA)
+    fields = delimited.read_fields(spark, join_path(etl_out, "fields"), logops.FIELD_SCHEMA, line_end="\n")
     return logops.restore_from_fields(fields)
 
 
@@ -220,45 +252,46 @@ def survival_model_job(spark: SparkSession, src: str, out: str) -> None:
 JOBS = {
     "text_line_count": text_line_count_job,
     "word_count": word_count_job,
+    "text_word_counts": text_word_counts_job,
     "word_extraction": word_extraction_job,
     "text_line_sample": text_line_sample_job,
     "stratified_word_sample": stratified_word_sample_job,
     "log_etl": log_etl_job,
+    "text_log_etl": text_log_etl_job,
     "log_line_sample": log_line_sample_job,
     "stratified_log_sample": stratified_log_sample_job,
     "log_profile": log_profile_job,
     "gap_statistics": gap_statistics_job,
     "gap_histograms": gap_histograms_job,
     "first_seen": first_seen_job,
+    "anonymous_release": anonymous_release_job,
+    "recommendations": recommendations_job,
     "passenger_validation": passenger_validation_job,
     "survival_model": survival_model_job,
 }
 
 
+TEXT_JOBS = ["text_line_count", "word_count", "word_extraction", "text_line_sample", "stratified_word_sample"]
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one tessera job from input paths to output paths.")
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True)
+    parser.add_argument("--input", help="a folder of tables, or the files that the job names")
+    parser.add_argument("--text-file", help=f"instead of --input, a text file or a folder of them: {', '.join(TEXT_JOBS)}")
     parser.add_argument("--output", required=True)
-    parser.add_argument("--variant", default=None, help="word_count: raw, clean, sorted, space, space_clean, space_sorted, sampled")
-    parser.add_argument("--day", default=None, help="first_seen: viewing day as YYYY-MM-DD")
-    parser.add_argument("--seed", type=int, default=None)
-    parser.add_argument("--fraction", type=float, default=None)
-    parser.add_argument("--text-file", default=None, help="text_line_count: a plain text file instead of the table")
+    parser.add_argument("--variant", help="word_count: raw, clean, sorted, space, space_clean, space_sorted, sampled")
+    parser.add_argument("--day", type=dt.date.fromisoformat, help="first_seen: viewing day; recommendations: first day left out")
+    parser.add_argument("--seed", type=int)
+    parser.add_argument("--fraction", type=float)
+    parser.add_argument("--secret-file", help="anonymous_release: file with the secret behind the pseudonyms")
     args = parser.parse_args(argv)
+    if (args.input is None) == (args.text_file is None) or (args.text_file and args.job not in TEXT_JOBS):
+        parser.error("give --input, or --text-file for a text job")
     spark = configure(SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate())
-    kwargs = {}
-    if args.variant:
-        kwargs["variant"] = args.variant
-    if args.day:
-        kwargs["day"] = dt.date.fromisoformat(args.day)
-    if args.seed is not None:
-        kwargs["seed"] = args.seed
-    if args.fraction is not None:
-        kwargs["fraction"] = args.fraction
-    if args.text_file:
-        kwargs["text_file"] = args.text_file
-    JOBS[args.job](spark, args.input, args.output, **kwargs)
+    source = args.input or text.books_from_files(spark, args.text_file)
+    options = {k: getattr(args, k) for k in ("variant", "day", "seed", "fraction", "secret_file")}
+    JOBS[args.job](spark, source, args.output, **{k: v for k, v in options.items() if v is not None})
 
 
 if __name__ == "__main__":

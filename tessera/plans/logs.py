@@ -39,6 +39,9 @@ LOG_SAMPLE_FRACTION = 0.001
 # Shares that a user's events are dealt into before they meet the user's sampling rate.
 USER_SHARES = 32
 TOP_K = 100
+# The sketches of the heaviest items: how many there are, and how many items each one tracks.
+SKETCH_SHARES = 16
+SKETCH_ITEMS = 5000
 TOP_K_PER_DAY = 10
 IDLE_MINUTES = 30.0
 UNIFORM_BUCKETS = 40
@@ -123,11 +126,40 @@ def log_etl(spark: SparkSession, folder: str) -> DataFrame:
     return run_log_etl(spark, raw_lines(spark, folder), work_path(spark, "log_etl"))
 
 
+def run_text_etl(
+    spark: SparkSession, path: str, out: str, fraction: float = LOG_SAMPLE_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Parse viewing logs from a text file or a folder of them, and return the stored events.
+
+    Text lines have no delivery key, so equal lines count each time. Under ``out`` go the events as typed
+    records by viewing day (``records/``) and as comma-separated text (``fields/``), invalid lines with
+    their file and reason (``rejects/``), and a seeded sample of the raw lines (``sample/``). The sample
+    is the same for the same files and number of tasks. Earlier output is replaced.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS src_file", "CAST(NULL AS BIGINT) AS line_no", "value AS line")
+    checked = logops.with_fields(lines)
+    valid = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"))
+    stored = join_path(out, "records")
+    records.write_records(with_day(valid).hint("rebalance", "day"), stored, mode="overwrite", partition_by=["day"])
+    found = records.read_records(spark, stored)
+    delimited.write_fields(logops.fields_layout(found), join_path(out, "fields"), mode="overwrite")
+    rejects = logops.keep_where(checked, "_reason IS NOT NULL").selectExpr("src_file", "line", "_reason AS reason")
+    records.write_records(rejects, join_path(out, "rejects"), mode="overwrite")
+    text.write_lines(sample_uniform(lines, fraction, seed), join_path(out, "sample"), "line", mode="overwrite")
+    return found
+
+
+def log_files_to_events(spark: SparkSession, path: str) -> DataFrame:
+    """Events of plain text logs, parsed and stored, with the seven columns of the text layout."""
+    return logops.fields_layout(run_text_etl(spark, path, work_path(spark, "text_logs")))
+
+
 def log_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Events written as headerless quoted comma-separated text and read back with a schema."""
     path = work_path(spark, "log_fields")
     delimited.write_fields(logops.fields_layout(events(spark, folder)), path, mode="overwrite")
-    return delimited.read_fields(spark, path, logops.FIELD_SCHEMA)
+    return delimited.read_fields(spark, path, logops.FIELD_SCHEMA, line_end="\n")
 
 
 def log_records_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,13 +337,14 @@ def log_time_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_items(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
-    """The heaviest content items with their counts.
+    """About the ``k`` heaviest content items, with estimates of their counts.
 
-    Counts come from the partially aggregated hash aggregation (each task holds at most its
-    split's distinct items and spills beyond memory), so the estimates carry no error.
+    Items are dealt into shares by hash, and each share keeps a frequent-items sketch of fixed size,
+    however many items there are. An estimate is off by at most 3.5 / ``SKETCH_ITEMS`` of the share's events.
     """
-    best = top_k(count_by(events(spark, folder), "content_id"), "content_id", k)
-    return best.select("content_id", F.col("n").alias("n_est"))
+    shares = events(spark, folder).groupBy(F.expr(f"pmod(xxhash64(content_id), {SKETCH_SHARES})").alias("share"))
+    best = shares.agg(F.expr(f"approx_top_k(content_id, {int(k)}, {SKETCH_ITEMS})").alias("top")).selectExpr("inline(top)")
+    return top_k(best.toDF("content_id", "n_est"), "content_id", k, "n_est").select("content_id", "n_est")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -528,11 +561,20 @@ def approx_gap_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000
     ).select(F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("_i") + 1).alias("p"), "value")
 
 
+def session_spans(spark: SparkSession, folder: str, idle_minutes: float = IDLE_MINUTES) -> DataFrame:
+    """``(user_id, session_no, start, end, n_events, n_items)``, with times in epoch seconds.
+
+    Slots are written once, as finding the sessions and counting their events both read them.
+    """
+    idle = float(idle_minutes) * 60
+    path = work_path(spark, "session_slots")
+    records.write_records(session_slots(events(spark, folder), idle), path)
+    return slot_sessions(records.read_records(spark, path), idle)
+
+
 def viewing_sessions(spark: SparkSession, folder: str, idle_minutes: float = IDLE_MINUTES) -> DataFrame:
     """Per user, sessions of events separated by more than ``idle_minutes`` of idleness."""
-    idle = float(idle_minutes) * 60
-    sessions = slot_sessions(session_slots(events(spark, folder), idle), idle)
-    return sessions.select(
+    return session_spans(spark, folder, idle_minutes).select(
         "user_id", "session_no",
         timefmt.iso(timefmt.from_epoch_sql("start")).alias("start_iso"),
         timefmt.iso(timefmt.from_epoch_sql("end")).alias("end_iso"),

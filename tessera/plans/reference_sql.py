@@ -3,7 +3,7 @@
 Each analysis with a fixed result has a file ``sql/<name>.sql`` next to this module. A file may
 embed a shared relation or another analysis as ``{name}``; it is replaced by that relation's
 SQL in parentheses (``<name>_relation.sql`` when present, else ``<name>.sql``). The SQL runs
-over views named after the input tables (``view_log_lines``, ``book_lines``, ``passengers``).
+over views named after the input tables.
 """
 
 from __future__ import annotations

@@ -19,17 +19,21 @@ from tessera.operators.sampling import (
     sample_uniform,
     stratum_fractions as fractions_of,
 )
+from tessera.operators.sequences import consecutive
 from tessera.operators.stats import distribution
 from tessera.operators.tokenize import extract_words, tokenize, with_length
 from tessera.operators.tokenize import long_words as long_word_occurrences
-from tessera.session import work_path
+from tessera.session import table_path, work_path
+from tessera.sources import records
 from tessera.sources import text as textio
-from tessera.sources.tables import book_lines
+from tessera.sources.tables import BOOK_LINES, book_lines
 
 DEFAULT_SEED = 42
 LINE_FRACTION = 0.5
 TOP_K = 100
 LONGER_THAN = 16
+# Lines of a book that are put in order together.
+RUN_LINES = 4096
 LINE_ID = ["work_id", "line_no"]
 OCCURRENCE_ID = ["work_id", "line_no", "pos"]
 
@@ -201,3 +205,71 @@ def word_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "words")
     textio.write_lines(words(spark, folder), path, "word", mode="overwrite")
     return textio.read_lines(spark, path, "word")
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring words of the books, and how much more often than by chance they meet (``lift``).
+
+    Pairs within a line are counted where the line is read. Only the first and last word of each line
+    are put in order, within runs of lines, so that a long book is spread over tasks.
+    """
+    # Punctuation can go before the split: no two tokens become one, and empty words vanish.
+    words_of = textfn.whitespace_tokens(textfn.strip_punctuation(F.col("line")))
+    texts = lines(spark, folder).select(*LINE_ID, words_of.alias("w")).where("size(w) > 0")
+    inside = texts.where("size(w) > 1").selectExpr(
+        "inline(arrays_zip(slice(w, 1, size(w) - 1), slice(w, 2, size(w) - 1)))")
+    ends = texts.selectExpr(*LINE_ID, "struct(w[0] AS head, element_at(w, -1) AS tail) AS ends")
+    across = consecutive(ends, "work_id", f"line_no DIV {RUN_LINES}", ["line_no"], "ends")
+    pairs = inside.toDF("first", "second").unionByName(across.selectExpr("this.tail AS first", "next.head AS second"))
+    path = work_path(spark, "word_pairs")
+    records.write_records(count_by(pairs, "first", "second"), path)
+    counts = records.read_records(spark, path)
+    firsts = counts.groupBy("first").agg(F.sum("n").alias("n_first"))
+    seconds = counts.groupBy("second").agg(F.sum("n").alias("n_second"))
+    total = counts.agg(F.sum("n").alias("total"))
+    return counts.join(firsts, "first").join(seconds, "second").crossJoin(F.broadcast(total)).selectExpr(
+        "first", "second", "n", "n_first", "n_second",
+        "CAST(n AS DOUBLE) * total / (CAST(n_first AS DOUBLE) * n_second) AS lift")
+
+
+# ---------------------------------------------------------------------------------------------
+# Plain text files
+
+
+def all_word_counts(texts: DataFrame) -> DataFrame:
+    """``(counting, word, n)``: the words of ``line``, counted in all four ways from one read.
+
+    Tokens are counted as they are, for both ways to split a line. Their cleaned forms are counted from
+    these counts, which are far fewer than the tokens.
+    """
+    split = texts.selectExpr(
+        f"posexplode(array({textfn.whitespace_tokens_sql('line')}, {textfn.space_tokens_sql('line')})) AS (way, tokens)",
+    ).selectExpr("way", "explode(tokens) AS word")
+    raw = count_by(split, "way", "word")
+    word, single = F.col("word"), F.col("way") == 1
+    counted = raw.select(F.explode(F.array(
+        F.struct(F.when(single, "space_word_count").otherwise("raw_word_count").alias("counting"), "word", "n"),
+        F.struct(F.when(single, "space_clean_word_count").otherwise("clean_word_count").alias("counting"),
+                 F.when(single, textfn.strip_punctuation(word, narrow=True)).otherwise(
+                     textfn.strip_punctuation(word)).alias("word"), "n"),
+    )).alias("c")).select("c.*")
+    return counted.groupBy("counting", "word").agg(F.sum("n").alias("n"))
+
+
+def text_files_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The four word counts of a text file, or of all text files of a folder."""
+    return all_word_counts(textio.read_lines(spark, path))
+
+
+def books_from_files(spark: SparkSession, path: str) -> str:
+    """Store text files as a table of book lines, and return the folder that holds it.
+
+    Every analysis of this module then runs on the files. A file is a work; its lines are numbered in their
+    order, with gaps. The numbers are written with the lines, so a sample by line stays the same
+    when a task runs again.
+    """
+    folder = work_path(spark, "text_files")
+    found = spark.read.text(path).selectExpr(
+        "xxhash64(_metadata.file_path) AS work_id", "monotonically_increasing_id() AS line_no", "value AS line")
+    records.write_records(found, table_path(folder, BOOK_LINES))
+    return folder

@@ -10,7 +10,7 @@ import duckdb
 
 from tessera.plans.reference_sql import reference_sql
 
-TABLES = ("view_log_lines", "book_lines", "passengers")
+TABLES = ("view_log_lines", "book_lines", "passengers", "delivery_batches", "clock_readings")
 
 
 def duckdb_rows(folder: str, name: str) -> tuple[list[str], list[tuple]]:

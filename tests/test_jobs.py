@@ -3,6 +3,10 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from tessera.functions import formatting
 from tessera.plans import jobs, logs, text
 from tessera.sources import text as textio
 
@@ -67,6 +71,87 @@ def test_passenger_jobs(spark):
     assert os.path.isdir(os.path.join(out, "quarantine")) and os.path.isdir(os.path.join(out, "csv"))
 
 
+WORD_COUNTS = {
+    "raw": ("raw_word_count", formatting.bracketed_count), "clean": ("clean_word_count", formatting.aligned_count),
+    "sorted": ("sorted_word_count", formatting.aligned_count), "space": ("space_word_count", formatting.bracketed_count),
+    "space_clean": ("space_clean_word_count", formatting.aligned_count),
+    "space_sorted": ("space_sorted_word_count", formatting.aligned_count),
+    "sampled": ("sampled_word_count", formatting.aligned_count),
+}
+
+
+def lines_of(spark, *path) -> list[str]:
+    return [r.line for r in textio.read_lines(spark, os.path.join(*path)).collect()]
+
+
+@pytest.mark.parametrize("variant", WORD_COUNTS)
+def test_word_count_jobs_write_what_the_analyses_return(spark, variant):
+    src = os.path.join(data_root(), "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    name, layout = WORD_COUNTS[variant]
+    jobs.main(["word_count", "--input", src, "--output", f"{out}/report", "--variant", variant])
+    counts = getattr(text, name)(spark, src)
+    want = [r.line for r in counts.select(layout(F.col("word"), F.col("n")).alias("line"), *counts.columns).orderBy(
+        "rank" if "rank" in counts.columns else "word").collect()]
+    got = lines_of(spark, out, "report")
+    assert got == want if "rank" in counts.columns else sorted(got) == sorted(want)
+
+
+def test_log_sample_job_writes_the_sampled_lines(spark):
+    src = os.path.join(data_root(), "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.main(["log_line_sample", "--input", src, "--output", f"{out}/sample", "--fraction", "0.05", "--seed", "7"])
+    want = [r.line for r in logs.log_line_sample(spark, src, 0.05, 7).select("line").collect()]
+    # A line that ends in a carriage return is read back without it.
+    assert len(want) > 50 and sorted(lines_of(spark, out, "sample")) == sorted(w.removesuffix("\r") for w in want)
+
+
+@pytest.fixture
+def text_folder():
+    """Two made-up text files with every kind of line end."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, data in {"a.txt": "Uno, dos  dos\r\n\r\n¡Uno! tres\rfin\n", "b.txt": "dos\u00a0Uno,\n-\n  dos"}.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(data)
+    return folder
+
+
+def test_text_jobs_run_on_text_files(spark, text_folder):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.main(["text_word_counts", "--input", text_folder, "--output", f"{out}/four"])
+    assert sorted(lines_of(spark, out, "four", "clean_word_count")) == sorted(
+        formatted.ljust(15) + f" : {n}" for formatted, n in [("Uno", 3), ("dos", 4), ("tres", 1), ("fin", 1), ("", 1)])
+    single = {r.word: r.n for r in text.text_files_word_counts(spark, text_folder).where("counting = 'space_word_count'").collect()}
+    assert single == {"Uno,": 1, "dos": 3, "": 2, "¡Uno!": 1, "tres": 1, "fin": 1, "dos\u00a0Uno,": 1, "-": 1}
+
+    for job, options in {"text_line_count": [], "word_count": ["--variant", "sampled"], "word_extraction": [],
+                         "text_line_sample": ["--fraction", "1"], "stratified_word_sample": []}.items():
+        jobs.main([job, "--text-file", text_folder, "--output", f"{out}/{job}", *options])
+    assert lines_of(spark, out, "text_line_count") == ["lines : 7"]
+    assert sorted(lines_of(spark, out, "word_extraction")) == sorted("Uno dos dos Uno tres fin dos Uno  dos".split(" "))
+    assert len(lines_of(spark, out, "text_line_sample")) == 7
+    with pytest.raises(SystemExit):
+        jobs.main(["log_etl", "--text-file", text_folder, "--output", out])
+
+
+def test_logs_in_text_files_count_every_line(spark):
+    """Made-up log lines: two equal ones, each kind of line end, and two that are not valid."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good = "203.0.113.9|02/Sep/2014|03:30:00|03|L|LIVE_CH900"
+    with open(f"{folder}/collector.log", "w", encoding="utf-8", newline="") as f:
+        f.write(f"{good}\n{good}\r\n203.0.113.8|2/sep/2014|4:0:1|04|V|x,y\rno log line\n\n")
+    jobs.main(["text_log_etl", "--input", f"{folder}/collector.log", "--output", f"{folder}/out", "--fraction", "1"])
+    stored = [(r.user_id, r.shifted_iso, r.content_id) for r in jobs.stored_events(spark, f"{folder}/out").collect()]
+    assert sorted(stored) == [("203.0.113.8", "2014-09-02T00:00:01", "x,y")] + 2 * [
+        ("203.0.113.9", "2014-09-01T23:30:00", "LIVE_CH900")]
+    rejects = spark.read.parquet(f"{folder}/out/rejects").collect()
+    assert sorted((r.line, r.reason) for r in rejects) == [("", "blank"), ("no log line", "too_few_fields")]
+    assert len(lines_of(spark, folder, "out", "sample")) == 5
+    # Later jobs run on this output as on that of stored tables.
+    jobs.main(["log_profile", "--input", f"{folder}/out", "--output", f"{folder}/profile"])
+    assert lines_of(spark, folder, "profile", "totals")[0] == "events : 3"
+
+
 def test_line_count_from_a_plain_text_file(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(out, "book.txt")

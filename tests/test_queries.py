@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tessera.plans import logs, passengers, reports, text
+from tessera.plans import audience, deliveries, logs, passengers, reports, text
 from tessera.plans.reference_sql import available
 
 from .compare import compare
@@ -23,6 +23,10 @@ ANALYSES = {
         "gap_histogram_uniform", "gap_histogram_edges", "gap_histograms", "gap_quantiles",
         "viewing_sessions", "sql_over_logs", "first_seen_day",
     ]},
+    **{name: getattr(deliveries, name) for name in ["collector_transport_delay", "late_line_duplicates"]},
+    **{name: getattr(audience, name) for name in [
+        "peak_concurrent_viewers", "session_length_histogram", "next_item_watched",
+    ]},
     **{name: getattr(reports, name) for name in [
         "first_seen_report_lines", "histogram_report_lines", "top_list_report_lines", "word_report_lines",
     ]},
@@ -31,7 +35,7 @@ ANALYSES = {
         "space_word_count", "space_clean_word_count", "space_sorted_word_count", "text_line_sample",
         "sampled_word_count", "word_extraction", "word_file_roundtrip", "word_length_distribution",
         "long_words", "stratum_fractions", "stratified_word_sample", "sample_audit", "sample_totals",
-        "word_count_per_work", "vocabulary_size_per_work",
+        "word_count_per_work", "vocabulary_size_per_work", "word_collocations",
     ]},
     **{name: getattr(passengers, name) for name in [
         "passenger_csv_load", "passenger_profile", "passenger_counts_by_class_sex",
@@ -45,7 +49,8 @@ ODD_CHECKED = [
     "viewing_sessions", "late_arrivals", "top_items", "log_sample_audit", "raw_word_count",
     "clean_word_count", "space_word_count", "vocabulary_size_per_work", "sorted_word_count",
     "passenger_csv_load", "passenger_profile", "passenger_missing_values", "passenger_duplicate_listings",
-    "passenger_counts_by_class_sex",
+    "passenger_counts_by_class_sex", "collector_transport_delay", "late_line_duplicates", "peak_concurrent_viewers",
+    "session_length_histogram", "next_item_watched", "word_collocations",
 ]
 
 
