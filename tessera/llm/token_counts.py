@@ -3,7 +3,8 @@
 Byte-pair encoding works on pre-tokens (words, digits, runs of signs), each on its own. Which strings
 of the vocabulary encode alone as a single token is settled once, before the texts are read:
 pre-tokens among them count as one token each, and only the rest go through the merges, each
-distinct one once per task.
+distinct one once per task. White space parts pre-tokens, so a task also remembers the tokens of whole
+words, and splits only words that are new to it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,12 +23,14 @@ from tessera.llm.tables import read
 from tessera.llm.words import slices
 
 END = "</w>"
-#: Remembered counts of merged pre-tokens in one task.
+#: Remembered counts of words, and of merged pre-tokens, in one task.
 REMEMBERED = 1_000_000
 # The split pattern of the word-end vocabularies, for text within Latin letters (below U+0250).
 _SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼-¾]+|[\d²³¹¼-¾]"
                     r"|(?:[^\w\s]|_)+")
-_BEYOND = re.compile("[^\u0009-\u000d -~ -ɏ]")
+_BEYOND = re.compile("[^\u0009-\u000d -~\u00a0-\u024f]")
+# Python parts words at these control characters, the vocabularies may not.
+_SEPARATORS = re.compile("[\x1c-\x1f\x85]")
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -45,22 +47,34 @@ class TokenCounter:
     def __init__(self, path: str, whole: frozenset[str]):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.counts = dict.fromkeys(whole, 1)
+        self.pretokens = dict.fromkeys(whole, 1)
+        self.words: dict[str, int] = {}
 
-    def __call__(self, text: str) -> int:
+    def _encoded(self, texts: list[str]) -> list[int]:
+        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the tokens of new words."""
         # Letters beyond Latin, and special tokens written out in a text, are left to the library.
-        if _BEYOND.search(text) or any(s in text for s in self.special):
-            return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        found = Counter(_SPLIT.findall(unicodedata.normalize("NFC", text).lower()))
-        rest = [w for w in found if w not in self.counts]
-        if rest:
-            if len(self.counts) > REMEMBERED:
-                self.counts = {w: 1 for w, n in self.counts.items() if n == 1}
-            encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-            self.counts.update(zip(rest, (len(e.ids) for e in encoded)))
-        counts = self.counts
-        return sum(n * counts[w] if w in counts else n * len(self.tokenizer.encode(w, add_special_tokens=False).ids)
-                   for w, n in found.items())
+        foreign = [w for w in words if _BEYOND.search(w) or any(s in w for s in self.special)]
+        self.words.update(zip(foreign, self._encoded(foreign)))
+        parts = {w: _SPLIT.findall(unicodedata.normalize("NFC", w).lower()) for w in words if w not in self.words}
+        if len(self.pretokens) > REMEMBERED:
+            self.pretokens = {p: 1 for p, n in self.pretokens.items() if n == 1}
+        rest = list({p for found in parts.values() for p in found}.difference(self.pretokens))
+        self.pretokens.update(zip(rest, self._encoded(rest)))
+        self.words.update((w, sum(map(self.pretokens.__getitem__, found))) for w, found in parts.items())
+
+    def __call__(self, text: str) -> int:
+        if _SEPARATORS.search(text):
+            return self._encoded([text])[0]
+        words = text.split()
+        new = set(words).difference(self.words)
+        if new:
+            if len(self.words) > REMEMBERED:
+                self.words, new = {}, set(words)
+            self._learn(list(new))
+        return sum(map(self.words.__getitem__, words))
 
 
 def with_token_counts(docs: DataFrame, vocabulary: str, column: str = "text") -> DataFrame:
