@@ -1,8 +1,8 @@
 """Merkle fingerprints of documents: equal roots mean equal texts, differing branches show edits.
 
 The leaves are phrases. A phrase ends at a word whose hash is a multiple of ``PHRASE``, so it has that many words
-on average, and an inserted or deleted word changes only the phrase around it. A paragraph (one line) is hashed from its phrases, a
-section (``SECTION`` paragraphs) from its paragraphs, and the root from the sections and the length.
+on average, and an inserted or deleted word changes only the phrase around it. A paragraph (one line) lists its
+phrases, a section (``SECTION`` paragraphs) is hashed from its paragraphs, and the root from the sections and the text.
 The fingerprint is text, ``root/section:leaf-leaf,leaf/section:...``: paragraphs are parted by commas.
 All of it is computed by Spark SQL functions within each row.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import read
+from tessera.operators.ranking import global_rank
 
 PHRASE = 4
 SECTION = 8
@@ -47,25 +48,20 @@ def likeness(a: str, b: str) -> Column:
 
 def changed_sections(a: str, b: str) -> Column:
     """Numbers, from 0, of the sections whose branches differ between two fingerprint columns."""
-    return F.expr(f"""transform(array(struct(slice(split({a}, '/'), 2, 1000000) AS a, slice(split({b}, '/'), 2, 1000000) AS b)),
+    return F.expr(f"""transform(array(struct(slice(split({a}, '/'), 2, length({a})) AS a, slice(split({b}, '/'), 2, length({b})) AS b)),
         v -> filter(sequence(0, greatest(size(v.a), size(v.b)) - 1), i -> NOT get(v.a, i) <=> get(v.b, i)))[0]""")
 
 
-def following(ids: DataFrame, key: str) -> DataFrame:
-    """``(key, next)`` for each distinct id: the next larger one, and the smallest after the last.
+def neighbours(ids: DataFrame, key: str) -> DataFrame:
+    """``ids``, one row for each ``key``, with ``before``: the row whose key is the next smaller one, or the
+    largest for the smallest key.
 
-    Ids are ordered within ranges of about ten thousand; only the first id of each range meets in
-    one place.
+    Places in the order of the keys come from ranges of rows, so the keys may lie any distance apart.
     """
-    low, high, n = ids.agg(F.min(key), F.max(key), F.count(key)).first()
-    if not n:
-        return ids.where(F.col(key).isNotNull()).selectExpr(key, f"{key} AS next")
-    width = max(1, (high - low + 1) * 10_000 // n)
-    ranged = ids.where(F.col(key).isNotNull()).distinct().withColumn("part", F.expr(f"({key} - {low}L) DIV {width}L"))
-    firsts = ranged.groupBy("part").agg(F.min(key).alias("first")).withColumn(
-        "after", F.expr(f"coalesce(lead(first) OVER (ORDER BY part), {low}L)"))
-    return ranged.join(firsts, "part").selectExpr(
-        key, f"coalesce(lead({key}) OVER (PARTITION BY part ORDER BY {key}), after) AS next")
+    ranked = global_rank(ids, [F.col(key)])
+    last = ranked.agg(F.max("rank")).first()[0] or 1
+    return ranked.join(ranked.select(
+        F.expr(f"rank % {last} + 1 AS rank"), F.struct(*ids.columns).alias("before")), "rank").drop("rank")
 
 
 def edit_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,17 +70,24 @@ def edit_comparison(spark: SparkSession, folder: str) -> DataFrame:
     The edit replaces the last quarter of the text by the start of the next document by id (the
     first after the last). ``near_edited`` and ``near_next`` compare the fingerprint with that of
     the edited text and of the next document. A null text counts as empty; of rows that share an
-    id, the smallest text is the one that others take from; a row without an id has no next.
+    id, others take from the one that starts with the smallest text; a row without an id has no next.
+
+    Whole texts are shuffled once. The document before gets only the start that it takes and the fingerprint.
     """
     docs = read(spark, folder, "documents").selectExpr("doc_id", "coalesce(text, '') AS text")
-    before = following(docs.select("doc_id"), "doc_id").selectExpr("doc_id AS before", "next AS doc_id")
-    source = docs.join(before, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(F.min("text").alias("next_text"))
-    pairs = docs.join(source, "doc_id", "left").withColumn("n_chars", F.length("text").cast("long")).withColumn(
+    known = docs.where("doc_id IS NOT NULL")
+    takes = known.groupBy("doc_id").agg(F.max(F.expr("length(text) DIV 4")).alias("takes"))
+    given = known.join(neighbours(takes, "doc_id").select("doc_id", "before"), "doc_id").select(
+        F.col("before.doc_id").alias("doc_id"), F.struct(
+            F.expr("substr(text, 1, CAST(before.takes AS INT))").alias("start"), fingerprint("text").alias("fingerprint"),
+        ).alias("next")).groupBy("doc_id").agg(F.min("next").alias("next"))
+    alone = docs.where("doc_id IS NULL").withColumn("next", F.lit(None).cast(given.schema["next"].dataType))
+    pairs = known.join(given, "doc_id").union(alone).withColumn("n_chars", F.length("text").cast("long")).withColumn(
         "edited", F.expr("concat(substr(text, 1, CAST(n_chars - n_chars DIV 4 AS INT)),"
-                         " substr(coalesce(next_text, ''), 1, CAST(n_chars DIV 4 AS INT)))"))
+                         " substr(coalesce(next.start, ''), 1, CAST(n_chars DIV 4 AS INT)))"))
     prints = pairs.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint("text").alias("fingerprint"),
-        fingerprint("edited").alias("edited_fingerprint"), fingerprint("next_text").alias("next_fingerprint"))
+        fingerprint("edited").alias("edited_fingerprint"), F.col("next.fingerprint").alias("next_fingerprint"))
     return prints.withColumns({
         "near_edited": likeness("fingerprint", "edited_fingerprint"),
         "near_next": likeness("fingerprint", "next_fingerprint"),
