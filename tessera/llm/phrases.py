@@ -14,6 +14,7 @@ Where hashes clash, a rare run is counted for nothing; no result changes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import Stored, read, saved
-from tessera.llm.words import run_hashes, slices, word_hashes
+from tessera.llm.words import mix, run_hashes, slices, word_hashes
 
 LONGEST = 5
 MIN_COUNT = 100
@@ -122,6 +123,14 @@ def _parsed(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return data, starts, stops, chunk, breaks[starts] + chunk, own
 
 
+def _runs(part: pa.RecordBatch, chunk: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every ``length`` consecutive words, another one in each language."""
+    langs = part.column("lang").dictionary_encode()
+    salts = np.array([zlib.crc32(lang.encode()) for lang in langs.dictionary.to_pylist()], np.uint64)
+    runs = run_hashes(word_hashes(part.column("chunk"))[0], length)
+    return mix(runs + salts[langs.indices.to_numpy()][chunk[:len(runs)]])
+
+
 def _marked(marks: bytes, hashes: np.ndarray) -> np.ndarray:
     spots = hashes & np.uint64(2 ** MARK_BITS - 1)
     return (np.frombuffer(marks, np.uint8)[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -132,14 +141,14 @@ def _hash_counter(length: int, usual: bytes | None):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "chunk"):
             *_, chunk, piece, own = _parsed(part)
-            hashes = word_hashes(part.column("chunk"))[0]
-            if len(hashes) < length:
+            n = len(chunk) - length + 1
+            if n < 1:
                 continue
-            keep = own[:len(hashes) - length + 1] & (piece[length - 1:] == piece[:len(hashes) - length + 1])
+            keep = own[:n] & (piece[length - 1:] == piece[:n])
             if usual is not None:
-                shorter = _marked(usual, run_hashes(hashes, length - 1))
+                shorter = _marked(usual, _runs(part, chunk, length - 1))
                 keep &= shorter[1:] & shorter[:-1]
-            runs, place = np.unique(run_hashes(hashes, length)[keep] & np.uint64(2 ** HASH_BITS - 1), return_inverse=True)
+            runs, place = np.unique(_runs(part, chunk, length)[keep] & np.uint64(2 ** HASH_BITS - 1), return_inverse=True)
             weights = part.column("n").to_numpy()[chunk[:len(keep)][keep]]
             yield pa.record_batch({
                 "run": pa.array(runs.astype(np.int64)),
@@ -174,10 +183,9 @@ def _phrase_counter(usual: list[bytes]):
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for part in slices(batches, "chunk"):
             data, starts, stops, chunk, piece, own = _parsed(part)
-            hashes = word_hashes(part.column("chunk"))[0]
-            marked = [_marked(marks, run_hashes(hashes, size)) for size, marks in enumerate(usual, 1)]
-            for length in range(1, min(LONGEST, len(hashes)) + 1):
-                n = len(hashes) - length + 1
+            marked = [_marked(marks, _runs(part, chunk, size)) for size, marks in enumerate(usual, 1)]
+            for length in range(1, min(LONGEST, len(chunk)) + 1):
+                n = len(chunk) - length + 1
                 keep = own[:n] & (piece[:n] == piece[length - 1:])
                 known = min(length, HASHED)
                 for shift in range(length - known + 1):
