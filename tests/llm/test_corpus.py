@@ -180,6 +180,27 @@ def test_fingerprints_line_up_after_an_inserted_word(spark):
     assert prints.select(fingerprints.likeness("a", "b").alias("near")).first().near > 0.9
 
 
+def test_edits_equal_brute_force_for_ids_far_apart(spark, scratch_dir):
+    rng = random.Random(9)
+    ids = [-2 ** 63, -5, 0, 1, 2, 3, 2 ** 40, 2 ** 63 - 1, None, None]
+    texts = ["", None, "é" * 9, *(" ".join(rng.choices(["one", "two", "drei"], k=n)) for n in (1, 5, 60, 300, 7, 40, 2))]
+    spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/far/documents.parquet")
+    rows = {(r.doc_id, r.n_chars): r for r in fingerprints.edit_comparison(spark, f"{scratch_dir}/far").collect()}
+    assert len(rows) == len(ids)
+    prints = {r.edited_sha256: r.edited_fingerprint for r in rows.values()}
+    for place, (key, text) in enumerate(zip(ids, texts)):
+        text = text or ""
+        after = (texts[(place + 1) % 8] or "") if key is not None else ""
+        row, quarter = rows[key, len(text)], len(text) // 4
+        edited = text[:len(text) - quarter] + after[:quarter]
+        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert row.fingerprint == prints.get(hashlib.sha256(text.encode()).hexdigest(), row.fingerprint)
+        if key is not None:
+            following = rows[ids[(place + 1) % 8], len(after)]
+            near = spark.createDataFrame([(row.fingerprint, following.fingerprint)], "a string, b string")
+            assert near.select(fingerprints.likeness("a", "b").alias("n")).first().n == row.near_next
+
+
 def test_mixture_draws_every_document(docs):
     rows = mixed_sources(docs, repeats=1.5).collect()
     assert len(rows) == docs.count() and min(r.copies for r in rows) >= 1 and max(r.copies for r in rows) <= 2
