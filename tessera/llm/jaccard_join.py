@@ -10,7 +10,7 @@ hundredths of Q's tokens, and three steps use this bound:
    hash orders) are compared with the most typical of them, and those that link form a group. Many
    near copies so become one group through one comparison each, not through all their pairs.
 3. *Matrix.* Each group stores the union of its members' tokens. A document is looked up in the
-   unions of other groups by its rarest tokens; where the overlap with a union reaches the bound,
+   unions of other groups by its rarest tokens; where the overlap with a whole union reaches the bound,
    that group is opened and its members are compared one by one.
 
 No link between two groups can be missed: it would put the document over the bound for the other
@@ -33,6 +33,8 @@ from tessera.llm.words import mix, run_hashes, run_starts, slices, word_hashes
 
 #: Hash orders under which documents are grouped by their smallest token.
 ORDERS = 4
+#: Documents with a common smallest token among which no typical one is sought.
+SMALL = 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,21 +173,23 @@ def _compared(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_to_typical(members: DataFrame, percent: int) -> DataFrame:
-    """Compare each document with the most typical one that has the same smallest token.
+    """Compare each document with the most typical one that has the same smallest token and about its size.
 
-    Typical is whose tokens most documents hold: the text that near copies were made from, if it
-    is there, so that one comparison links a copy even where the copies differ among themselves.
+    Typical is whose tokens most documents of that company hold: the text that near copies were made from, if it
+    is there, so that one comparison links a copy even where the copies differ among themselves. Company
+    of up to ``SMALL`` documents is compared with any of them, as few pairs are left for the matrix then.
     """
-    # An eighth of the tokens, chosen by their hash, tells typical documents well enough.
-    tokens = members.select("id", F.explode("tokens").alias("token")).where("token % 8 = 0")
-    held = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    typical = tokens.join(held, "token").groupBy("id").agg(F.sum("n").alias("held"))
-    keyed = members.join(typical, "id", "left").select("id", F.expr("coalesce(held / size, 0)").alias("score"), F.explode(F.array(*[
-        F.struct(F.lit(n).alias("n"), F.col(f"least_{n}").alias("token")) for n in range(ORDERS)])).alias("least"))
-    keyed = saved(keyed, "least")
-    heads = keyed.groupBy("least").agg(F.max(F.struct("score", "id")).alias("head"), F.count("*").alias("n"))
-    pairs = keyed.join(heads.where("n > 1").select("least", F.col("head.id").alias("b")), "least").where("id <> b")
-    pairs = pairs.selectExpr("id AS a", "b").distinct()
+    keyed = members.select("id", F.explode(F.array(*[
+        F.xxhash64(F.lit(n), f"least_{n}", F.floor(5 * F.log("size") + n / ORDERS)) for n in range(ORDERS)])).alias("company"))
+    keyed = saved(keyed, "company")
+    sizes = keyed.groupBy("company").agg(F.count("*").alias("n"), F.min("id").alias("b")).where("n > 1")
+    large = keyed.join(sizes.where(f"n > {SMALL}").select("company"), "company")
+    tokens = large.join(members.select("id", "tokens"), "id").select("company", "id", F.explode("tokens").alias("token"))
+    held = tokens.groupBy("company", "token").agg(F.count("*").alias("n")).where("n > 1")
+    typical = tokens.join(held, ["company", "token"]).groupBy("company", "id").agg(F.sum("n").alias("held"))
+    heads = typical.groupBy("company").agg(F.max_by("id", F.struct("held", -F.col("id"))).alias("b"))
+    heads = heads.union(sizes.where(f"n <= {SMALL}").select("company", "b"))
+    pairs = keyed.join(heads, "company").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
     return _compared(
         pairs.join(members.selectExpr("id AS b", "tokens AS tokens_b"), "b")
         .join(members.selectExpr("id AS a", "tokens AS tokens_a"), "a"), percent)
@@ -198,6 +202,11 @@ def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     its own size or more. A group keeps one union for each band of document sizes, which makes the
     bound for a document of size q and members of at least size s tight:
     percent * (q + s) / (100 + percent).
+
+    All documents order their tokens by how many unions hold them, the rarest first. The first token that two
+    linked ones share is followed by all others they share, so it stands early in both. Only such
+    early tokens are looked up, and only among the early tokens of a union: near copies that do not link differ in
+    more tokens than that, so what they have in common does not bring them together.
     """
     members = members.withColumn("band", F.expr("CAST(50 * ln(size) AS INT)"))
     tokens = members.select("id", "size", "group", "band", F.explode("tokens").alias("token"))
@@ -207,20 +216,18 @@ def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     matrix = saved(unions.join(shared, "token"), "matrix")
     # Tokens of one group only come first in a document's order, so they need no rows here.
     known = saved(tokens.join(matrix.select("token", "unions").distinct(), "token"), "known")
-    rarest = known.withColumn("place", F.expr(
-        "size - count(*) OVER (PARTITION BY id) + row_number() OVER (PARTITION BY id ORDER BY unions, token)"))
-    # Three times as many as may be missing, so that two thirds of them must be in a union.
-    looked_up = f"least(size, (size * {3 * (100 - percent)}) DIV {100 + percent} + 1)"
-    probes = rarest.where(f"place <= {looked_up}").select("id", "group", "size", "token")
-    sizes = members.groupBy("group", "band").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    others = matrix.selectExpr("token", "group AS other", "band").join(
-        sizes.withColumnRenamed("group", "other"), ["other", "band"])
+    # How many tokens stand before this one, less the document's size: below zero by all that follow.
+    early = known.withColumn("ahead", F.expr(
+        "row_number() OVER (PARTITION BY id ORDER BY unions, token) - count(*) OVER (PARTITION BY id) - 1")).where(
+        f"-ahead >= ceil({percent} * size / 100)")
     needed = f"ceil({percent} * (size + greatest(size, least)) / {100 + percent})"
-    # At most size - needed tokens may be missing from the union, so the others looked up are in it.
+    sizes = members.groupBy("group", "band").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    others = early.groupBy("token", "group", "band").agg(F.min("ahead").alias("earliest")).join(
+        sizes, ["group", "band"]).withColumnRenamed("group", "other")
+    probes = early.where(f"-ahead >= ceil({2 * percent} * size / {100 + percent})").select("id", "group", "size", "token", "ahead")
     opened = saved(probes.join(others, "token").where(
-        f"group <> other AND most >= size AND 100 * size >= {percent} * least"
-    ).groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("hits")).where(
-        f"hits >= {looked_up} - (size - {needed})").drop("hits"), "candidates")
+        f"group <> other AND most >= size AND 100 * size >= {percent} * least AND -greatest(ahead, earliest) >= {needed}"
+    ).select("id", "size", "other", "band", "least").distinct(), "candidates")
     overlap = opened.join(known.select("id", "token"), "id").join(
         matrix.selectExpr("token", "group AS other", "band"), ["token", "other", "band"])
     opened = saved(overlap.groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("common")).where(
