@@ -7,6 +7,7 @@ headers first and skips over the payload of records that filters rule out or who
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import posixpath
 import re
@@ -120,13 +121,16 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        # Spark asks once without a partition where there are no files.
+        if partition is None:
+            return
         store, _ = _store(self.path)
         schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload" else pa.string())
                             for n in (c.split()[0] for c in _SCHEMA.split(", "))])
         rows, held = [], 0
         with store.open_input_file(partition.value) as raw, pa.BufferedReader(raw) if hasattr(pa, "BufferedReader") else raw as file:
-            for row in self._records(file):
+            for row in self._records(gzip.GzipFile(fileobj=file) if partition.value.endswith(".gz") else file):
                 rows.append(row)
                 held += 500 + len(row["payload"] or b"")
                 if held >= _BATCH_BYTES:
@@ -148,13 +152,15 @@ class WarcReader(DataSourceReader):
             if not self.wanted(row):
                 stream.seek(size, 1)
                 continue
-            before = stream.tell()
-            stream.readline()
-            http = _headers(stream)
-            rest = size - (stream.tell() - before)
-            row["payload_bytes"] = int(http["content-length"])
+            http, rest = {}, size
+            if headers.get("content-type", "").startswith("application/http"):
+                before = stream.tell()
+                stream.readline()
+                http = _headers(stream)
+                rest = size - (stream.tell() - before)
+            row["payload_bytes"] = int(http.get("content-length", rest))
             row["payload"] = None
-            if self.payload and row["record_type"] == "response":
+            if self.payload and row["record_type"] != "revisit":
                 row["payload"] = stream.read(rest)
             else:
                 stream.seek(rest, 1)

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and odd rows. All texts are made up."""
 
 import collections
+import gzip
 import hashlib
 import os
 import random
@@ -222,6 +223,22 @@ def test_archives_round_trip(spark, scratch_dir):
     assert [r.record_id for r in records.where("record_type = 'revisit'").collect()] == ["1"]
 
 
+def test_archives_of_others_and_empty_folders(spark, scratch_dir):
+    """A made-up compressed archive: a record about the archive, and a response without a length."""
+    def record(kind, media, block):
+        return f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {media}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+
+    os.makedirs(f"{scratch_dir}/others")
+    with open(f"{scratch_dir}/others/a.warc.gz", "wb") as f:
+        f.write(gzip.compress(record("warcinfo", "application/warc-fields", "software: none\r\n")))
+        f.write(gzip.compress(record("response", "application/http; msgtype=response", "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hi")))
+    rows = warc.read_archives(spark, f"{scratch_dir}/others").collect()
+    assert [(r.record_type, r.payload_bytes, bytes(r.payload)) for r in rows] == [
+        ("warcinfo", 16, b"software: none\r\n"), ("response", 5, b"<p>hi")]
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch_dir}/none/pages.parquet")
+    assert warc.archived_pages(spark, f"{scratch_dir}/none").collect() == []
+
+
 def test_main_text_leaves_out_the_rest():
     page = """<html><body><header><h1>Site</h1></header><div id="sidebar">side</div><div class="cookie-notice">ok?</div>
       <main><article><h1>Title &amp; more</h1><p>One&nbsp;two <a href="x">link</a>.<p>Three<script>"</p>"</script>
