@@ -7,7 +7,8 @@ optional, one that occurs several times in its place a repeated group, and text
 
 The main region is the smallest group that holds all text in slots, leaving aside menus, adverts and the
 like. Class names only suggest what to leave aside: an element that holds the article, its heading or most of
-the text stays. Every page is then read whole, and the blocks within the region are its text.
+the text stays, and so do the paragraphs and words of an article, whatever they are called. Every page is then
+read whole, and the blocks within the region are its text.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import hashlib
 import html
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,17 +25,20 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.llm.tables import read
 from tessera.llm.words import slices
 
 #: Wrappers that a task holds before it passes them on.
 HELD_WRAPPERS = 2000
+#: Elements nested deeper than this are read as blocks side by side; their text stays in order.
+MAX_DEPTH = 150
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|svg|iframe|textarea|select|title|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(/?)([a-z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>])*+)>|<[!?/][^>]*>",
     re.S | re.I)
 _ATTRIBUTE = re.compile(r"([\w-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -55,7 +60,13 @@ _ASIDE_WORDS = {
 }
 #: Those that name the head of an article when they are inside one.
 _HEAD_WORDS = {"header", "banner", "masthead"}
+#: Words that only place such an element, as in "ad-box".
+_PLACE_WORDS = {"area", "bar", "block", "bottom", "box", "buttons", "container", "inner", "left", "links", "list", "right",
+                "section", "slot", "top", "unit", "wrapper"}
 _ARTICLE = {"article", "main"}
+#: Elements of which a page has one, and whose classes often tell its subject.
+_SINGLE = {"html", "body", *_ARTICLE}
+_CONTAINERS = {"div", "section", "ul", "ol", "dl", "table"}
 
 
 class Element:
@@ -65,14 +76,19 @@ class Element:
 
     def __init__(self, tag: str, attributes: str = "", within_article: bool = False):
         found = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-        label = f"{found.get('class', '')} {found.get('id', '')}"
-        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", label).lower()))
+        labels = [set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", label).lower()))
+                  for label in f"{found.get('class', '')} {found.get('id', '')}".split()]
         self.tag = tag
         # Classes with digits often number the page.
-        self.name = " ".join([tag, *(c for c in found.get("class", "").split() if not re.search(r"\d", c))])
+        self.name = tag if tag in _SINGLE else " ".join(
+            [tag, *(c for c in found.get("class", "").split() if not re.search(r"\d", c))])
         unlike = _ASIDE_WORDS - _HEAD_WORDS if within_article else _ASIDE_WORDS
-        self.doubtful = (tag == "header" and not within_article
-                         or tag not in ("html", "body", "article", "main") and bool(words & unlike))
+        if within_article or tag in _INLINE:
+            # "search-box" is not the article, but "search-term" may be a word of it.
+            named = any(words & unlike and words <= unlike | _PLACE_WORDS for words in labels)
+            self.doubtful = named and (tag in _CONTAINERS or not within_article)
+        else:
+            self.doubtful = tag == "header" or tag not in _SINGLE and any(words & unlike for words in labels)
         self.aside = (tag in _ASIDE_TAGS or tag in _INLINE and self.doubtful
                       or found.get("role", "").lower() in _ASIDE_ROLES or bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes)))
         self.parts: list[str | Element] = []
@@ -82,42 +98,72 @@ def parse(page: str) -> Element:
     """The elements of a page; unclosed and stray tags are put right as browsers do."""
     root = Element("")
     stack, last = [root], 0
+    # Places of the open elements in the stack, by tag, and of those that are blocks.
+    opened: defaultdict[str, list[int]] = defaultdict(list)
+    blocks = [0]
+    deep: Element | None = None
+
+    def innermost(tags: set[str]) -> int:
+        return max((opened[t][-1] for t in tags if opened[t]), default=0)
 
     def close(index: int) -> None:
+        nonlocal deep
+        if blocks[-1] >= max(index, MAX_DEPTH):
+            deep = None
+        while blocks[-1] >= index:
+            blocks.pop()
+        for element in stack[index:]:
+            opened[element.tag].pop()
         del stack[index:]
 
+    def write(text: str) -> None:
+        nonlocal deep
+        if len(stack) <= MAX_DEPTH:
+            stack[-1].parts.append(text)
+        elif not stack[-1].aside:
+            if deep is None:
+                deep = Element("div" if blocks[-1] >= MAX_DEPTH else "span")
+                deep.doubtful = stack[-1].doubtful
+                stack[MAX_DEPTH - 1].parts.append(deep)
+            deep.parts.append(text)
+
     for token in _TOKEN.finditer(page):
         if token.start() > last:
-            stack[-1].parts.append(page[last:token.start()])
+            write(page[last:token.start()])
         last = token.end()
         tag = (token[3] or "").lower()
         if not tag:
             continue
-        tags = [e.tag for e in stack]
         if token[2]:
-            if tag in tags:
-                close(len(tags) - 1 - tags[::-1].index(tag))
+            if opened[tag]:
+                close(opened[tag][-1])
             continue
         if tag == "br":
-            stack[-1].parts.append(" ")
+            write(" ")
         if tag in _VOID:
             continue
-        if tag not in _INLINE and "p" in tags:
-            close(len(tags) - 1 - tags[::-1].index("p"))
+        if tag not in _INLINE and opened["p"]:
+            close(opened["p"][-1])
         if tag in _ENDS:
             ended, limit = _ENDS[tag]
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in limit:
-                    break
-                if stack[i].tag in ended:
-                    close(i)
-                    break
-        element = Element(tag, token[4], "article" in tags or "main" in tags)
-        stack[-1].parts.append(element)
-        if not token[4].endswith("/") or tag not in ("path", "use"):
-            stack.append(element)
+            if innermost(ended) > innermost(limit):
+                close(innermost(ended))
+        if token[4].endswith("/") and tag in ("path", "use"):
+            continue
+        element = Element(tag, token[4], bool(opened["article"] or opened["main"]))
+        if len(stack) < MAX_DEPTH:
+            stack[-1].parts.append(element)
+            deep = None
+        elif len(stack) > MAX_DEPTH:
+            element.aside |= stack[-1].aside
+            element.doubtful |= stack[-1].doubtful
+        opened[tag].append(len(stack))
+        if tag not in _INLINE:
+            blocks.append(len(stack))
+            deep = None
+        stack.append(element)
     if last < len(page):
-        stack[-1].parts.append(page[last:])
+        write(page[last:])
     return root
 
 
@@ -140,7 +186,7 @@ class Group:
                 group = Group(part)
                 known = self.groups.get(part.name)
                 if known:
-                    known.align(group)
+                    known.align(group, same_page=True)
                     known.repeated = True
                 else:
                     self.groups[part.name] = group
@@ -159,9 +205,12 @@ class Group:
         group.groups = {n: cls.unpacked(g) for n, g in inner.items()}
         return group
 
-    def align(self, other: Group) -> None:
-        """Widen this group so that it also matches ``other``."""
-        if self.text != other.text:
+    def align(self, other: Group, same_page: bool = False) -> None:
+        """Widen this group so that it also matches ``other``, of another page or repeated on the same one."""
+        if same_page and self.text is not None and other.text is not None:
+            # Blocks that differ from one another can still be the same on every page.
+            self.text = _digest(self.text + other.text) if self.text or other.text else ""
+        elif self.text != other.text:
             self.text = None
         self.chars += other.chars
         self.doubtful &= other.doubtful
@@ -171,7 +220,7 @@ class Group:
             (self.groups.get(name) or other.groups[name]).optional = True
         for name, group in other.groups.items():
             if name in self.groups:
-                self.groups[name].align(group)
+                self.groups[name].align(group, same_page)
             else:
                 self.groups[name] = group
 
@@ -278,9 +327,13 @@ def infer(pages: list[str]) -> dict[str, dict[str, list]]:
 
 
 def main_text(page: str, layouts: dict[str, dict[str, list]]) -> str:
-    """Blocks of the main region, joined by line ends; of the whole page if its layout is unknown."""
+    """The text of a page by the regions of its host's layouts; of the whole page if its own is not among them."""
     root = parse(page)
-    region = layouts.get(layout(Group(root)), {"path": [], "kept": []})
+    return region_text(root, layouts.get(layout(Group(root)), {"path": [], "kept": []}))
+
+
+def region_text(root: Element, region: dict[str, list]) -> str:
+    """Blocks of the main region of a parsed page, joined by line ends."""
     kept = set(map(tuple, region["kept"]))
     regions = [root]
     for name in region["path"]:
@@ -311,7 +364,7 @@ def extracted(pages: DataFrame, page: str = "html", url: str = "url") -> DataFra
     """``pages`` with ``text``, the main text of each page, which replaces a column of that name.
 
     Each task infers wrappers from its pages, and those of one host and layout are aligned into one, so
-    every page counts. Pages without an address form a host of their own. A null or empty page has no text.
+    every page counts. A page then meets the region of its own layout only. Pages without an address form a host of their own. A null or empty page has no text.
     Rows that repeat are read like any other.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1), F.lit("")))
@@ -341,25 +394,28 @@ def extracted(pages: DataFrame, page: str = "html", url: str = "url") -> DataFra
 
     wrappers = pages.select(host.alias("host"), F.col(page).alias("page")).where("page <> ''").mapInArrow(
         partial, "host string, layout string, wrapper string").groupBy("host", "layout").applyInPandas(
-        merged, "host string, layout string, region string").groupBy("host").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("layout", "region")))).alias("path"))
+        merged, "host string, layout string, region string")
     names = [c for c in pages.columns if c != "text"]
-    rows = pages.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(names)], host.alias("host"),
-                        F.col(page).alias("page")).join(wrappers, "host", "left").drop("host")
     carried = [f"c{i}" for i in range(len(names))]
+    rows = pages.select(*[F.col(c).alias(n) for n, c in zip(carried, names)], host.alias("host"), F.col(page).alias("page"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "page"):
+            found = [layout(Group(parse(p))) if p else None for p in part.column("page").to_pylist()]
+            yield part.append_column("layout", pa.array(found, pa.string()))
+
+    placed = rows.mapInArrow(place, StructType([*rows.schema, StructField("layout", StringType())])).join(
+        wrappers, ["host", "layout"], "left").drop("host", "layout")
     schema = rows.select(carried).schema.add("text", "string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(1000)
-        def layouts(regions: str | None) -> dict[str, dict[str, list]]:
-            return {key: json.loads(region) for key, region in json.loads(regions or "{}").items()}
-
+        loads = lru_cache(1000)(json.loads)
         for part in slices(batches, "page"):
-            texts = [main_text(p, layouts(w)) if p else "" for p, w in zip(
-                part.column("page").to_pylist(), part.column("path").to_pylist())]
+            texts = [region_text(parse(p), loads(r)) if p else "" for p, r in zip(
+                part.column("page").to_pylist(), part.column("region").to_pylist())]
             yield pa.RecordBatch.from_arrays([*map(part.column, carried), pa.array(texts, pa.string())], [*carried, "text"])
 
-    return rows.mapInArrow(extract, schema).select(*[F.col(n).alias(c) for n, c in zip(carried, names)], "text")
+    return placed.mapInArrow(extract, schema).select(*[F.col(n).alias(c) for n, c in zip(carried, names)], "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -272,6 +272,27 @@ def test_rare_layouts_of_a_host_have_their_own_region(spark):
     assert got[61] == "A rare page 61 has its text here\nand here 61"
 
 
+def test_class_names_do_not_cut_words_or_paragraphs_of_an_article():
+    # Invented pages; each has a body class of its own, and one a stray quote.
+    pages = [f"""<html><body class="page-{n}"><div>Site</div><p>Welcome</p><article><h1>Motion {n}</h1>
+        <p title="5" tall">See the <span class="search-term">word</span> here, {n}</p><div class="notice-of-motion">Moved by {n}</div>
+        <p class="search">Found</p><div class="ad-box">Buy {n}</div></article><div>Footer</div></body></html>""" for n in ("one", "two", "three")]
+    assert html_wrappers.main_text(pages[1], html_wrappers.infer(pages)) == (
+        "Motion two\nSee the word here, two\nMoved by two\nFound")
+
+
+@pytest.mark.parametrize(("tag", "between"), [("div", "\n"), ("font", " ")])
+def test_elements_nested_without_end_keep_all_text_in_order(spark, tag, between):
+    words = [f"w{i}" for i in range(5000)]
+    unclosed = "<article>" + "".join(f"<{tag}>{w} " for w in words) + "</article>"
+    closed = "<article>" + "".join(f"<{tag}>{w} " for w in words[:2500]) + "".join(f"</{tag}> {w}" for w in words[2500:]) + "</article>"
+    rows = spark.createDataFrame([(1, "http://a.example/", unclosed), (2, "http://b.example/", closed)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_wrappers.extracted(rows).collect()}
+    assert got[1] == between.join(words)
+    # The innermost end tag parts no words.
+    assert got[2].split() == words
+
+
 def test_licences_are_read_or_inherited(spark):
     files = [("r/LICENSE", "Released under the MIT License."), ("r/a/x.py", "code"), ("r/b/COPYING", "All rights reserved."),
              ("r/b/c/y.py", None), ("r/b/z.py", "# Licensed under the Apache License, Version 2.0.\ncode"), ("q/x", ""), (None, "x")]
