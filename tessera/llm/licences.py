@@ -62,6 +62,10 @@ NOTICES = {
     "BSL-1.0": (["Boost Software License, Version 1.0"], r"\bboost software licen[cs]e"),
     "Unlicense": (["The Unlicense"], r"\bthe unlicen[cs]e\b"),
     "Zlib": (["zlib License"], r"\bzlib licen[cs]e"),
+    **{f"GFDL-{v}": ([f"GNU Free Documentation License, Version {v}", f"GFDL {v}"],
+                     rf"\b(gnu free documentation licen[cs]e|gfdl) ?{_V}{v.replace('.', '[.]')}\b") for v in ("1.2", "1.3")},
+    "Artistic-1.0-Perl": (["Artistic License"], rf"\bartistic licen[cs]e(?! ?{_V}2)"),
+    "0BSD": (["BSD Zero Clause License", "0BSD"], r"\b(zero|0) ?clause bsd|\bbsd (zero|0) clause|\b0bsd\b"),
     "proprietary": (["All rights reserved"], r"\ball rights reserved\b"),
 }
 WORDINGS = ["{}.", "Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.",
@@ -70,16 +74,16 @@ WORDINGS = ["{}.", "Licensed under the {}.", "Released under the {}.", "This wor
             "the Free Software Foundation, either of the License, or (at your option) any later version."]
 #: What the whole texts in ``licence_texts`` say and their relatives do not.
 TEXTS = {
-    "Apache-2.0": r"^.{0,400}\bapache license version 2\.0\b",
-    "Artistic-1.0-Perl": r"^.{0,400}\bthe artistic license(?! 2)",
-    "CC0-1.0": r"^.{0,400}\bcc0 1\.0 universal",
-    **{f"GFDL-{v}": rf"^.{{0,400}}\bgnu free documentation license version {v}\b" for v in ("1.2", "1.3")},
-    **{f"GPL-{v}.0": rf"^.{{0,400}}\bgnu general public license version {v}(?![.0-9])" for v in "123"},
-    "LGPL-2.0": r"^.{0,400}\bgnu library general public license version 2(?![.0-9])",
-    "LGPL-2.1": r"^.{0,400}\bgnu lesser general public license version 2\.1\b",
-    "LGPL-3.0": r"^.{0,400}\bgnu lesser general public license version 3(?![.0-9])",
-    "MPL-1.1": r"^.{0,400}\bmozilla public license version 1\.1\b",
-    "MPL-2.0": r"^.{0,400}\bmozilla public license version 2\.0\b",
+    "Apache-2.0": r"\bapache license version 2\.0\b",
+    "Artistic-1.0-Perl": r"\bthe artistic license(?! 2)",
+    "CC0-1.0": r"\bcc0 1\.0 universal",
+    **{f"GFDL-{v}": rf"\bgnu free documentation license version {v}\b" for v in ("1.2", "1.3")},
+    **{f"GPL-{v}.0": rf"\bgnu general public license version {v}(?![.0-9])" for v in "123"},
+    "LGPL-2.0": r"\bgnu library general public license version 2(?![.0-9])",
+    "LGPL-2.1": r"\bgnu lesser general public license version 2\.1\b",
+    "LGPL-3.0": r"\bgnu lesser general public license version 3(?![.0-9])",
+    "MPL-1.1": r"\bmozilla public license version 1\.1\b",
+    "MPL-2.0": r"\bmozilla public license version 2\.0\b",
     "BSL-1.0": r"\bboost software license version 1\.0\b",
     "MIT": r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software and associated",
     "ISC": r"\bpermission to use copy modify and (or )?distribute this software .*permission notice appear in all copies",
@@ -89,12 +93,14 @@ TEXTS = {
     "Unlicense": r"\bfree and unencumbered software released into the public domain\b",
     "Zlib": r"\baltered source versions must be plainly marked\b",
 }
-MARKS = r"(?i)licen[cs]|\bspdx\b|rights reserved|copyright|creative commons|\bcc[ -]by\b|\bcc0\b|\b[al]?gpl|redistribution and use"
+MARKS = r"(?i)licen[cs]|\bspdx\b|rights reserved|copyright|creative commons|\bcc[ -]by\b|\bcc0\b|\b[al]?gpl|\bgfdl|\b0bsd|redistribution and use"
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-][a-z0-9.-]+)?$"
 #: Least likeness of notices, which name their licence, and of whole texts.
 AT_LEAST = {False: 0.3, True: 0.8}
 _WORD = "[a-z0-9]+(?:[.-][0-9]+)*"
 _TAG = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() -]*[A-Za-z0-9.+)])"
+#: Lines that name the holders; a text can have any number of them.
+_HOLDERS = r"(?im)^[^a-z\n]*(portions )?copyright[ \t]*(\(c\)|\u00a9|[0-9<\[{])[^\n]*$"
 _COMMENT = r"^\\s*($|#|//|/[*]|[*]|<!--|--|;|%)"
 
 
@@ -102,7 +108,7 @@ def _templates() -> tuple[list[tuple[str, bool, int, str, float]], dict[str, flo
     """Rows ``(licence, whole, number, word, value)`` of all templates, and the weight of each word."""
     texts = [(name, False, wording.format(n)) for name, (names, _) in NOTICES.items() for n in names for wording in WORDINGS]
     texts += [(name, True, (Path(__file__).parent / "licence_texts" / f"{name}.txt").read_text("utf-8")) for name in TEXTS]
-    counts = [Counter(re.findall(_WORD, text.lower())) for _, _, text in texts]
+    counts = [Counter(re.findall(_WORD, re.sub(_HOLDERS, "", text).lower())) for _, _, text in texts]
     # A word weighs less the more templates have it.
     held = Counter(word for words in counts for word in words)
     weights = {word: math.log((len(texts) + 1) / n) + 1 for word, n in held.items()}
@@ -149,7 +155,9 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text") -> D
     known = F.broadcast(spark.createDataFrame(templates, "licence string, whole boolean, number int, word string, template double"))
     weight = F.broadcast(spark.createDataFrame(list(weights.items()), "word string, idf double"))
     # Words that no template has, such as names of people and programs, say nothing about the licence.
-    valued = stated.select("key", "whole", "stated", F.explode(F.expr(f"regexp_extract_all(lower(part), '{_WORD}', 0)")).alias("word")).groupBy(
+    compared = F.lower(F.when(F.col("whole"), F.regexp_replace("part", _HOLDERS, "")).otherwise(F.col("part"))).alias("part")
+    valued = stated.select("key", "whole", "stated", compared).select("key", "whole", "stated", F.explode(F.expr(
+        f"regexp_extract_all(part, '{_WORD}', 0)")).alias("word")).groupBy(
         "key", "whole", "stated", "word").agg(F.count("*").alias("n")).join(weight, "word").withColumn("value", F.expr("n * idf"))
     size = valued.groupBy("key", "whole").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
     common = valued.join(known, ["word", "whole"]).where("array_contains(stated, licence)").groupBy(

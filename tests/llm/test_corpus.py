@@ -311,6 +311,8 @@ def test_licences_differ_by_version_and_variant(spark):
         "BSD 3-Clause License": "BSD-3-Clause", "Mozilla Public License Version 2.0": "MPL-2.0", "# SPDX-License-Identifier: MIT": "MIT",
         "Use of this source code is governed by a BSD-style license.": "BSD-3-Clause", "Our licence fee is due in May.": None,
         "# This is free software under the terms of the GNU General Public\n# License as published by the FSF, version 2.\ncode": "GPL-2.0",
+        "Under the terms of the GNU Free Documentation License, Version 1.3": "GFDL-1.3", "Released under the Artistic License.": "Artistic-1.0-Perl",
+        "Copyright 2020 Some Body. All rights reserved.": "proprietary", "BSD Zero Clause License": "0BSD",
     }
     files = [(f"n{i}/x", text, licence) for i, (text, licence) in enumerate(notices.items())]
     for name in sorted(os.listdir(folder)):
@@ -318,6 +320,9 @@ def test_licences_differ_by_version_and_variant(spark):
             text = f.read()
         # The holder is made up.
         files.append((f"{name}/LICENSE", f"Copyright (c) 2020 Some Body. All rights reserved.\n\n{text}", name[:-4]))
+        # Many made-up holders come first.
+        holders = "".join(f"Copyright (c) {year} Holder{year} Surname{year} and the Company of {year}\n" for year in range(2000, 2024))
+        files.append((f"{name}/many/LICENSE", f"{holders}\n{text}", name[:-4]))
     files.append(("h/x.c", "/*\n" + files[-1][1] + "*/\nint x;", files[-1][2]))
     got = {r.path: r.licence for r in licences.file_licences(spark.createDataFrame(files, "path string, text string, l string")).collect()}
     assert got == {path: licence for path, _, licence in files}
