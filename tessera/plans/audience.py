@@ -70,3 +70,25 @@ def next_item_watched(spark: SparkSession, folder: str, idle_minutes: float = ID
     stored = records.read_records(spark, path)
     totals = stored.groupBy("from_id").agg(F.sum("n").alias("total"))
     return stored.join(totals, "from_id").selectExpr("from_id", "to_id", "n", "n / total AS share", "rank")
+
+
+def items_watched_together(spark: SparkSession, folder: str, least_percent: int = 1) -> DataFrame:
+    """Pairs of items that at least ``least_percent`` of all users have both watched, and how much more often than by
+    chance (``lift``).
+
+    Only items with as many viewers can be in such a pair, and they are at most 100 / ``least_percent`` times as many as the
+    items of an average user, however large the catalogue. Users with the same ones among them are counted
+    together before pairs are made.
+    """
+    path = work_path(spark, "watched")
+    records.write_records(events(spark, folder).select("user_id", "content_id").distinct(), path)
+    watched = records.read_records(spark, path)
+    users = watched.select("user_id").distinct().count()
+    common = watched.groupBy("content_id").agg(F.count("*").alias("n")).where(F.col("n") * 100 >= users * least_percent)
+    sets = watched.join(common, "content_id").groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("content_id", "n"))).alias("items")).groupBy("items").agg(F.count("*").alias("alike"))
+    pairs = sets.selectExpr("items", "alike", "posexplode(items) AS (at, a)").selectExpr(
+        "a", "alike", "explode(slice(items, at + 2, size(items))) AS b")
+    return pairs.groupBy("a", "b").agg(F.sum("alike").alias("n_both")).where(F.col("n_both") * 100 >= users * least_percent).selectExpr(
+        "a.content_id AS item_a", "b.content_id AS item_b", "n_both", "a.n AS n_a", "b.n AS n_b",
+        f"CAST(n_both * {users}L AS DOUBLE) / (a.n * b.n) AS lift")

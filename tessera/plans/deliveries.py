@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import logs as logops
 from tessera.operators.joins import as_of_join, interval_join
-from tessera.plans.logs import events
+from tessera.plans.logs import events, with_day
 from tessera.session import work_path
 from tessera.sources import records
 from tessera.sources.tables import clock_readings, delivery_batches, view_log_lines
@@ -61,3 +61,23 @@ def late_line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return lines.groupBy("src_file").agg(F.count("*").alias("n_lines")).join(copies, "src_file", "left").selectExpr(
         "src_file", "n_lines", *[f"coalesce({c}, 0) AS {c}" for c in counts],
         "IF(known > 0, late / known / 1000000, NULL) AS mean_late_s", "latest / 1000000 AS max_late_s")
+
+
+def daily_figures_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """Each viewing day's events, users and items as known at the end of every date on which lines of it came in.
+
+    A user or item counts from the first date it is known for the day, so running totals over dates give the
+    distinct numbers, and lines are read once.
+    """
+    known = with_day(events(spark, folder, keep=("received_at",))).selectExpr(
+        "day", "coalesce(CAST(received_at AS DATE), CAST(ts AS DATE)) AS known_on",
+        "stack(2, true, user_id, false, content_id) AS (is_user, id)")
+    dates = known.groupBy("day", "is_user", "id", "known_on").agg(F.count("*").alias("n")).groupBy("day", "is_user", "id").agg(
+        F.min("known_on").alias("first"), F.collect_list(F.struct("known_on", "n")).alias("dates"))
+    added = dates.selectExpr("day", "is_user", "first", "inline(dates)").groupBy("day", "known_on").agg(
+        F.expr("sum(IF(is_user, n, 0L)) AS n_events"), F.expr("count_if(is_user AND known_on = first) AS n_users"),
+        F.expr("count_if(NOT is_user AND known_on = first) AS n_items"))
+    until = "OVER (PARTITION BY day ORDER BY known_on)"
+    return added.selectExpr(
+        "day", "known_on", *[f"sum({c}) {until} AS {c}" for c in ("n_events", "n_users", "n_items")],
+        f"sum(n_events) {until} / sum(n_events) OVER (PARTITION BY day) AS complete")

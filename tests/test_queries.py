@@ -23,9 +23,9 @@ ANALYSES = {
         "gap_histogram_uniform", "gap_histogram_edges", "gap_histograms", "gap_quantiles",
         "viewing_sessions", "sql_over_logs", "first_seen_day",
     ]},
-    **{name: getattr(deliveries, name) for name in ["collector_transport_delay", "late_line_duplicates"]},
+    **{name: getattr(deliveries, name) for name in ["collector_transport_delay", "late_line_duplicates", "daily_figures_restated"]},
     **{name: getattr(audience, name) for name in [
-        "peak_concurrent_viewers", "session_length_histogram", "next_item_watched",
+        "peak_concurrent_viewers", "session_length_histogram", "next_item_watched", "items_watched_together",
     ]},
     **{name: getattr(reports, name) for name in [
         "first_seen_report_lines", "histogram_report_lines", "top_list_report_lines", "word_report_lines",
@@ -51,6 +51,7 @@ ODD_CHECKED = [
     "passenger_csv_load", "passenger_profile", "passenger_missing_values", "passenger_duplicate_listings",
     "passenger_counts_by_class_sex", "collector_transport_delay", "late_line_duplicates", "peak_concurrent_viewers",
     "session_length_histogram", "next_item_watched", "word_collocations",
+    "daily_figures_restated", "items_watched_together",
 ]
 
 
