@@ -8,7 +8,8 @@ log-probability of their pieces, from how often each occurs in the encoded corpu
 is searched twice: a forward Viterbi pass gives the best score up to every position, and an
 A-star search runs from the end backwards with those scores as its heuristic. They are exact, so
 complete segmentations leave the queue in order of score, and the search stops after the wanted number.
-The most probable segmentations of a text combine those of its words.
+Words of equal length are searched side by side, one numpy row each. The most probable segmentations of a
+text combine those of its words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from bisect import insort
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +37,69 @@ from tessera.llm.words import slices
 SPACE = "▁"
 #: Log-probabilities are multiples of one over this, so that sums are exact and equal ones tie.
 SCORE_STEPS = 1 << 20
+#: Distinct words that a task counts before it encodes them.
+COUNTED = 400_000
 #: Words whose segmentations one Python worker remembers, from task to task.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: Longer words are searched one at a time.
+SIDE_BY_SIDE = 32
+#: Lattice cells of the words that are searched side by side.
+CELLS = 1 << 20
+#: More than any word of that length can cost, in steps of the score; and the entry that none was reached from.
+NEVER = 1 << 29
+NOWHERE = (1 << 27) - 1
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-_PLAIN = re.compile(f"{SPACE}[!-~\u00a1-\u024f]+")
+_PLAIN = re.compile(f"{SPACE}?[!-~\u00a1-\u024f]+")
 
 Path = tuple[float, tuple[int, ...]]
 
 
+class Lists(NamedTuple):
+    """Lists of numbers, one after another; list i ends where ``starts[i + 1]`` says."""
+
+    items: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, lists: Sequence[Sequence[int]]) -> Lists:
+        starts = np.cumsum([0, *map(len, lists)])
+        return cls(np.fromiter(chain.from_iterable(lists), np.int32, starts[-1]), starts)
+
+    @classmethod
+    def joined(cls, parts: Sequence[Lists]) -> Lists:
+        """All lists of several sets of lists."""
+        before = np.cumsum([0, *(len(p.items) for p in parts)])
+        return cls(np.concatenate([p.items for p in parts]), np.concatenate(
+            [[0], *(p.starts[1:] + n for p, n in zip(parts, before))]))
+
+    def take(self, rows: np.ndarray) -> Lists:
+        sizes = np.diff(self.starts)[rows]
+        starts = np.append(0, np.cumsum(sizes))
+        return Lists(self.items[np.repeat(self.starts[rows] - starts[:-1], sizes) + np.arange(starts[-1])], starts)
+
+
+def _arrow(lists: Sequence[np.ndarray]) -> pa.ListArray:
+    """Lists of piece ids as an Arrow column."""
+    return pa.ListArray.from_arrays(
+        np.cumsum([0, *map(len, lists)]).astype(np.int32), np.concatenate([np.empty(0, np.int32), *lists]))
+
+
+class _Rows(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        return row
+
+
+class Encoded(NamedTuple):
+    """Piece ids of a text's encoding, and its most probable segmentations with their scores, best first."""
+
+    pieces: np.ndarray
+    scores: list[float]
+    segmentations: list[np.ndarray]
+
+
 class Segmenter:
     """Encodes texts with a BPE model with byte pieces, and finds their ``best`` most probable segmentations.
 
@@ -54,7 +111,6 @@ class Segmenter:
         self.best = best
         self.text = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.text) if pieces.is_byte(i)}
-        self.of_byte = {i: b for b, i in self.bytes.items()}
         counts = counts or {}
         # One more of each, so that pieces the corpus lacks are possible too.
         total = math.log(sum(counts.values()) + len(self.text))
@@ -65,13 +121,22 @@ class Segmenter:
         self.merges = {p: -pieces.get_score(i) for p, (i, _) in self.ids.items()}
         # Pieces, and beginnings of longer ones as None.
         self.begins = {p[:n]: None for p in self.ids for n in range(1, len(p))} | self.ids
-        self.is_byte = np.array([i in self.of_byte for i in range(len(self.text))])
-        # Of known words: the encoding, scores and sizes of the best segmentations, and what the second one loses.
-        self.encoded: dict[str, tuple[int, ...]] = {}
-        self.ranked: dict[str, list[tuple[float, int]]] = {}
-        self.loss: dict[str, float] = {}
-        self.top_score: dict[str, float] = {}
-        self.top_size: dict[str, int] = {}
+        letters = [bytes((i,)) for i in range(256)]
+        of_byte = {i: letters[b] for b, i in self.bytes.items()}
+        spelled = [of_byte.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(self.text)]
+        self.spelled = Lists(np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)]))
+        # The beginnings as a tree: from a node (its number times 2^21) and the next character to a node.
+        nodes = {"": 0} | {p: n for n, p in enumerate(self.begins, 1)}
+        steps = sorted(((nodes[p[:-1]] << 21) + ord(p[-1]), n) for p, n in nodes.items() if p)
+        self.steps, self.nodes = np.array(steps, np.int64).T.copy()
+        self.piece_of = np.array([-1, *(found[0] if found else -1 for found in self.begins.values())], np.int32)
+        self.cost = np.array([-score * SCORE_STEPS for score in self.score]).astype(np.int64)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known words. A word's row tells its encoding, and the scores and pieces of its best segmentations."""
+        none = Lists(np.empty(0, np.int32), np.zeros(1, np.int64))
+        self.rows, self.coded, self.scores, self.ranks = _Rows(), none, np.empty((0, self.best)), [none] * self.best
 
     def merged(self, word: str) -> tuple[int, ...]:
         """Piece ids of a word in the model's encoding: the first merge goes first, of equals the leftmost."""
@@ -123,63 +188,200 @@ class Segmenter:
                 score = sum(self.score[b] for b in raw)
                 ends[i + 1].append((i, score, raw))
                 forward[i + 1] = max(forward[i + 1], here + score)
-        # Queue: minus (score behind + best score before), position, score behind, pieces behind. Each entry ends in a
-        # segmentation of just that score, so no more of them are kept than are still wanted.
-        queue: list[tuple[float, int, float, tuple[int, ...]]] = [(-forward[size], size, 0.0, ())]
+        # Queue: minus (score behind + best score before), position, order of arrival, score behind, pieces behind. Each
+        # entry ends in a segmentation of just that score, so no more of them are kept than are still wanted.
+        queue: list[tuple] = [(-forward[size], size, 0, 0.0, None)]
         out: list[Path] = []
+        arrived = 0
         while queue and len(out) < self.best:
-            _, at, behind, pieces = queue.pop(0)
+            _, at, _, behind, pieces = queue.pop(0)
             if not at:
-                out.append((behind, pieces))
+                ids: list[int] = []
+                while pieces:
+                    piece, pieces = pieces
+                    ids.extend(piece)
+                out.append((behind, tuple(ids)))
                 continue
             wanted = self.best - len(out)
             for start, score, piece in ends[at]:
                 estimate = -(behind + score + forward[start])
                 if len(queue) < wanted or estimate < queue[-1][0]:
-                    insort(queue, (estimate, start, behind + score, piece + pieces))
+                    arrived += 1
+                    insort(queue, (estimate, start, arrived, behind + score, (piece, pieces)))
                     del queue[wanted:]
         return out
 
+    def lattice(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Word, start, end and id of every piece that stands somewhere in words of equal length."""
+        count, size = letters.shape
+        word, start = (at.ravel() for at in np.indices((count, size)))
+        node = np.zeros(len(word), np.int64)
+        found = []
+        for end in range(size):
+            inside = start + end < size
+            word, start, node = word[inside], start[inside], node[inside]
+            wanted = (node << 21) + letters[word, start + end]
+            at = np.minimum(np.searchsorted(self.steps, wanted), len(self.steps) - 1)
+            known = np.flatnonzero(self.steps[at] == wanted)
+            word, start, node = word[known], start[known], self.nodes[at[known]]
+            piece = self.piece_of[node]
+            whole = np.flatnonzero(piece >= 0)
+            found.append((word[whole], start[whole], start[whole] + end + 1, piece[whole]))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def side_by_side(self, words: list[str]) -> tuple[np.ndarray, list[Lists], np.ndarray]:
+        """What :meth:`word` finds, for many words of equal length: scores (minus infinity for those that a word lacks)
+        and pieces by rank. The last array tells the words that need byte pieces, for which nothing is found.
+
+        An entry of a queue is one number: its estimate in steps of the score, its position (6 bits), and which
+        entry it was reached from (27 bits). Smaller numbers go first.
+        """
+        count, size, best = len(words), len(words[0]), self.best
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(count, size)
+        word, start, end, piece = self.lattice(letters)
+        pieces = np.full((count, size + 1, size), -1, np.int32)
+        pieces[word, end, start] = piece
+        costs = np.full((size + 1, size, count), NEVER)
+        costs[end, start, word] = self.cost[piece]
+        raw = (costs[np.arange(1, size + 1), np.arange(size)] == NEVER).any(axis=0)
+        before = np.zeros((size + 1, count), np.int64)
+        for end in range(1, size + 1):
+            before[end] = (before[:end] + costs[end, :end]).min(axis=0)
+        # By word and position: what an entry gains by going on to each start.
+        onward = np.minimum(costs + before[:size], NEVER) - before[:, None]
+        onward = np.ascontiguousarray(((onward << 33) + (np.arange(size) << 27)[:, None]).transpose(2, 0, 1))
+
+        score, ends, done = np.full((count, best), -np.inf), np.full((count, best), -1), np.zeros(count, np.int64)
+        live = np.flatnonzero(~raw)
+        queue = [(before[size, live] << 33) + (size << 27) + NOWHERE, *(np.full(len(live), NEVER << 33) for _ in range(best - 1))]
+        log: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        logged = 0
+        while len(live):
+            first, at = queue[0], (queue[0] >> 27) & 63
+            log.append((live, at, first & NOWHERE))
+            whole = np.flatnonzero(at == 0)
+            rows = live[whole]
+            score[rows, done[rows]], ends[rows, done[rows]] = -(first[whole] >> 33) / SCORE_STEPS, logged + whole
+            done[rows] += 1
+            # Nothing ends at position 0, so complete segmentations only leave the queue.
+            offers = onward[live, at].T + (((first >> 33) << 33) + np.arange(logged, logged + len(live)))
+            queue = [*queue[1:], np.full(len(live), NEVER << 33)]
+            for offer in offers:
+                for k in range(best):
+                    queue[k], offer = np.minimum(queue[k], offer), np.maximum(queue[k], offer)
+            logged += len(live)
+            on = np.flatnonzero((done[live] < best) & (queue[0] < NEVER << 32))
+            live, queue = live[on], [entries[on] for entries in queue]
+
+        word, at, link = (np.concatenate(column) for column in zip(*log)) if log else [np.empty(0, np.int64)] * 3
+        ranks = []
+        for k in range(best):
+            ids, on = np.full((count, size), -1, np.int32), np.flatnonzero(ends[:, k] >= 0)
+            entry = ends[on, k]
+            for n in range(size):
+                came = link[entry]
+                going = np.flatnonzero(came != NOWHERE)
+                on, entry, came = on[going], entry[going], came[going]
+                ids[on, n] = pieces[on, at[came], at[entry]]
+                entry = came
+            there = ids >= 0
+            ranks.append(Lists(ids[there], np.append(0, np.cumsum(there.sum(axis=1)))))
+        return score, ranks, raw
+
     def encodings(self, words: list[str]) -> Iterator[tuple[str, Sequence[int]]]:
         """Words with the piece ids of the model's encoding."""
-        # The library puts one space before a text, so it can encode most words that follow one.
-        spaced = [w for w in words if _PLAIN.fullmatch(w)]
+        # The library puts one space before a text, so it can encode most words that follow one, and others after a line end.
+        plain = [w for w in words if _PLAIN.fullmatch(w)]
+        spaced, others = [w for w in plain if w[0] == SPACE], [w for w in plain if w[0] != SPACE]
         yield from zip(spaced, self.pieces.encode([w[1:] for w in spaced], num_threads=1))
+        line_end = len(self.pieces.encode("\n"))
+        yield from ((w, ids[line_end:]) for w, ids in zip(others, self.pieces.encode(["\n" + w for w in others], num_threads=1)))
         yield from ((w, self.merged(w)) for w in words if not _PLAIN.fullmatch(w))
 
+    def ranked(self, words: list[str]) -> tuple[np.ndarray, list[Lists]]:
+        """Scores and pieces of the most probable segmentations of words that come in order of length.
+
+        Scores are ``[word, rank]``, minus infinity where a word has no more segmentations, and pieces have a list per rank.
+        """
+        scores, parts = [], []
+        for size, same in groupby(words, len):
+            group = list(same)
+            step = max(1, CELLS // (size * (size + 1))) if size <= SIDE_BY_SIDE else len(group)
+            for first in range(0, len(group), step):
+                some = group[first:first + step]
+                if size <= SIDE_BY_SIDE and self.best > 1:
+                    score, ranks, alone = self.side_by_side(some)
+                else:
+                    score, ranks, alone = np.full((len(some), self.best), -np.inf), [], np.ones(len(some), bool)
+                if alone.any():
+                    lists = [np.split(r.items, r.starts[1:-1]) for r in ranks] or [[()] * len(some) for _ in range(self.best)]
+                    for i in np.flatnonzero(alone):
+                        for k, (value, path) in enumerate(self.word(some[i])):
+                            score[i, k], lists[k][i] = value, path
+                    ranks = [Lists.of(found) for found in lists]
+                scores.append(score)
+                parts.append(ranks)
+        return np.concatenate(scores), [Lists.joined(found) for found in zip(*parts)]
+
     def learn(self, words: list[str]) -> None:
-        """Remember the encoding and the best segmentations of new words."""
-        for word, ids in self.encodings(words):
-            self.encoded[word] = tuple(ids)
-            paths = self.ranked[word] = [(s, len(p)) for s, p in self.word(word)]
-            self.top_score[word], self.top_size[word] = paths[0]
-            self.loss[word] = paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf
-
-    def encode(self, text: str) -> tuple[np.ndarray, list[float], list[int]]:
-        """Piece ids of the model's encoding; scores and piece counts of the most probable segmentations."""
-        words = words_of(text)
-        if len(self.encoded) > REMEMBERED:
-            for known in (self.encoded, self.ranked, self.loss, self.top_score, self.top_size):
-                known.clear()
-        self.learn(list(dict.fromkeys(w for w in words if w not in self.encoded)))
-        ids = np.fromiter(chain.from_iterable(map(self.encoded.__getitem__, words)), np.int32)
-        score, size = sum(map(self.top_score.__getitem__, words)), sum(map(self.top_size.__getitem__, words))
-        # Only words whose second choice costs least can differ within the best few.
-        close = [self.ranked[w] for w in heapq.nsmallest(self.best - 1, words, key=self.loss.__getitem__) if self.loss[w] < math.inf]
-        texts = [(0.0, 0)]
-        for paths in close:
-            first, length = paths[0]
-            texts = heapq.nsmallest(self.best, (
-                (loss + first - s, more + n - length) for loss, more in texts for s, n in paths))
-        return ids, [score - loss for loss, _ in texts], [size + more for _, more in texts]
+        """Remember the encoding and the best segmentations of new words, given in the order of their rows."""
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        back = np.empty(len(words), np.int64)
+        back[order] = np.arange(len(words))
+        scores, ranks = self.ranked([words[i] for i in order])
+        known = dict(self.encodings(words))
+        self.coded = Lists.joined([self.coded, Lists.of([known[w] for w in words])])
+        self.scores = np.concatenate([self.scores, scores[back]])
+        self.ranks = [Lists.joined([old, new.take(back)]) for old, new in zip(self.ranks, ranks)]
+
+    def encode_all(self, texts: Sequence[str]) -> list[Encoded]:
+        """The encoding and the most probable segmentations of each text."""
+        if len(self.rows) > REMEMBERED:
+            self.forget()
+        known = len(self.rows)
+        split = [words_of(text) for text in texts]
+        bounds = np.cumsum([0, *map(len, split)])
+        words = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(split)), np.int64, bounds[-1])
+        if len(self.rows) > known:
+            self.learn(list(islice(self.rows, known, None)))
+        coded, top = self.coded.take(words), self.ranks[0].take(words)
+        loss = (self.scores[:, 0] - self.scores[:, 1])[words] if self.best > 1 else np.full(len(words), np.inf)
+        score = np.append(0, np.cumsum(self.scores[words, 0]))
+        out = []
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            # Only words whose second choice costs least can differ within the best few.
+            close = start + np.argsort(loss[start:end], kind="stable")[:self.best - 1]
+            choices: list[tuple[float, int, tuple[tuple[int, int], ...]]] = [(0.0, 0, ())]
+            for at in close[loss[close] < np.inf].tolist():
+                others = self.choices(int(words[at]))
+                choices = heapq.nsmallest(self.best, (
+                    (cost + c, more + m, (*picks, (at, k)) if k else picks) for cost, more, picks in choices for c, m, k in others))
+            segmentations = []
+            for _, _, picks in choices:
+                parts, done = [], start
+                for at, k in sorted(picks):
+                    rank, word = self.ranks[k], words[at]
+                    parts += [top.items[top.starts[done]:top.starts[at]], rank.items[rank.starts[word]:rank.starts[word + 1]]]
+                    done = at + 1
+                segmentations.append(np.concatenate([*parts, top.items[top.starts[done]:top.starts[end]]]))
+            total = float(score[end] - score[start])
+            out.append(Encoded(
+                coded.items[coded.starts[start]:coded.starts[end]], [total - cost for cost, _, _ in choices], segmentations))
+        return out
+
+    def choices(self, word: int) -> list[tuple[float, int, int]]:
+        """What each segmentation of a known word loses against the best one, how many more pieces it has, and its rank."""
+        scores = self.scores[word].tolist()
+        sizes = [int(r.starts[word + 1] - r.starts[word]) for r in self.ranks]
+        return [(scores[0] - s, n - sizes[0], k) for k, (s, n) in enumerate(zip(scores, sizes)) if s > -math.inf]
+
+    def encode(self, text: str) -> Encoded:
+        """The encoding and the most probable segmentations of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that piece ids stand for; ``SPACE`` itself comes back as a space."""
-        pieces, of_byte = self.text, self.of_byte
-        if not self.is_byte[ids].any():
-            return "".join(map(pieces.__getitem__, ids.tolist())).replace(SPACE, " ")[1:]
-        raw = b"".join([bytes((of_byte[i],)) if i in of_byte else pieces[i].encode() for i in ids.tolist()])
-        return raw.decode(errors="replace").replace(SPACE, " ")[1:]
+        return self.spelled.take(ids).items.tobytes().decode(errors="replace")[1:]
 
 
 @lru_cache(1)
@@ -196,12 +398,13 @@ def piece_counts(docs: DataFrame, model: str, column: str = "text") -> dict[int,
     """How often each piece id occurs in the encoded texts of all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter, words, pieces = Segmenter(model), Counter(), Counter()
+        segmenter, words = _segmenter(model, 1, ()), Counter()
+        pieces = np.zeros(len(segmenter.text), np.int64)
 
         def settle() -> None:
-            for word, ids in segmenter.encodings(list(words)):
-                for i in ids:
-                    pieces[i] += words[word]
+            coded = dict(segmenter.encodings(list(words)))
+            ids = Lists.of(list(coded.values()))
+            np.add.at(pieces, ids.items, np.repeat([words[w] for w in coded], np.diff(ids.starts)).astype(np.int64))
             words.clear()
 
         for part in slices(batches, "words_of"):
@@ -212,10 +415,11 @@ def piece_counts(docs: DataFrame, model: str, column: str = "text") -> dict[int,
                     words.update(words_of(text or ""))
                 else:
                     words.update({word: n * m for word, m in Counter(words_of(text or "")).items()})
-            if len(words) > REMEMBERED:
+            if len(words) > COUNTED:
                 settle()
         settle()
-        yield pa.RecordBatch.from_arrays([pa.array(list(pieces), pa.int32()), pa.array(list(pieces.values()), pa.int64())], ["piece", "n"])
+        found = np.flatnonzero(pieces)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(pieces[found])], ["piece", "n"])
 
     found = docs.selectExpr(f"`{column}` AS words_of").mapInArrow(count, "piece int, n long")
     return {r.piece: r.total for r in found.groupBy("piece").agg(F.sum("n").alias("total")).collect()}
@@ -239,18 +443,12 @@ def segmented(docs: DataFrame, model: str, column: str = "text", best: int = 3,
         segmenter = _segmenter(model, best, counts)
         for part in slices(batches, "words_of"):
             texts = [t or "" for t in part.column("words_of").to_pylist()]
-            coded, same = [], []
-            for text, copies in groupby(texts):
-                code = segmenter.encode(text)
-                restored = segmenter.decode(code[0]) == text.replace(SPACE, " ")
-                for _ in copies:
-                    coded.append(code)
-                    same.append(restored)
-            ends = np.cumsum([0, *(len(c[0]) for c in coded)]).astype(np.int32)
-            pieces = pa.ListArray.from_arrays(ends, np.concatenate([c[0] for c in coded]))
+            coded = segmenter.encode_all(texts)
+            same = [segmenter.decode(c.pieces) == t.replace(SPACE, " ") for c, t in zip(coded, texts)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pieces, pa.array([c[1] for c in coded], pa.list_(pa.float64())),
-                 pa.array([c[2] for c in coded], pa.list_(pa.int32())), pa.array(same)],
+                [part.column(0), _arrow([c.pieces for c in coded]),
+                 pa.array([c.scores for c in coded], pa.list_(pa.float64())),
+                 pa.array([[len(s) for s in c.segmentations] for c in coded], pa.list_(pa.int32())), pa.array(same)],
                 [key, "pieces", "scores", "sizes", "restored"])
 
     return docs.selectExpr(f"`{key}`", f"`{column}` AS words_of").mapInArrow(encode, schema)

@@ -164,6 +164,22 @@ def test_encoding_equals_the_library(docs):
         assert r.restored and r.scores == sorted(r.scores, reverse=True)
 
 
+def test_words_searched_side_by_side_and_alone_agree():
+    model = segmentation.default_model()
+    texts = ["a made-up line\nof words, again and again", "Éa 你好 ①x " + "ab" * 30, " ", "", "it's   so\n\n so"]
+    counts = collections.Counter(i for t in texts for i in SentencePieceProcessor(model_file=model).encode(t))
+    segmenter = segmentation.Segmenter(model, 4, counts)
+    words = sorted({w for t in texts for w in segmentation.words_of(t)}, key=len)
+    scores, ranks = segmenter.ranked(words)
+    for i, word in enumerate(words):
+        alone = segmenter.word(word)
+        assert [s for s in scores[i].tolist() if s > float("-inf")] == [s for s, _ in alone]
+        for k, (score, _) in enumerate(alone):
+            ids = ranks[k].items[ranks[k].starts[i]:ranks[k].starts[i + 1]]
+            assert sum(segmenter.score[p] for p in ids) == score
+            assert segmenter.spelled.take(ids).items.tobytes().decode() == word.replace("▁", " ")
+
+
 def test_fingerprints_tell_edits(spark):
     a = "\n".join(f"line {i} has these few words in it" for i in range(20))
     rows = spark.createDataFrame([(a, a), (a, a.replace("line 17", "row 17")), (a, "nothing alike"), ("", None)], "a string, b string")
