@@ -426,16 +426,16 @@ def piece_counts(docs: DataFrame, model: str, column: str = "text") -> dict[int,
 
 
 def segmented(docs: DataFrame, model: str, column: str = "text", best: int = 3, key: str = "doc_id") -> DataFrame:
-    """``(<key>, pieces, scores, sizes, restored)`` for every row of ``docs``.
+    """``(<key>, pieces, scores, sizes, segmentations, restored)`` for every row of ``docs``.
 
-    ``pieces`` are the ids of the model's encoding. ``scores`` and ``sizes`` are the log-probabilities and
-    piece counts of the ``best`` most probable segmentations, best first, and are fewer where a text
-    has fewer segmentations. Pieces are counted over all rows first, so ``docs`` is read twice. ``restored``
+    ``pieces`` are the ids of the model's encoding. ``segmentations`` are the piece ids of the ``best`` most
+    probable segmentations, best first, and fewer where a text has fewer; ``scores`` and ``sizes`` are their
+    log-probabilities and piece counts. Pieces are counted over all rows first, so ``docs`` is read twice. ``restored``
     says whether decoding gives the text back. A null or empty text has no pieces. Rows that repeat, and rows
     without an id, are encoded like any other; other columns are not read. ``model`` is the path of
     a model file that every executor can read.
     """
-    schema = f"`{key}` {dict(docs.dtypes)[key]}, pieces array<int>, scores array<double>, sizes array<int>, restored boolean"
+    schema = f"`{key}` {dict(docs.dtypes)[key]}, pieces array<int>, scores array<double>, sizes array<int>, segmentations array<array<int>>, restored boolean"
 
     counts = tuple(sorted(piece_counts(docs, model, column).items()))
 
@@ -445,11 +445,14 @@ def segmented(docs: DataFrame, model: str, column: str = "text", best: int = 3,
             texts = [t or "" for t in part.column("words_of").to_pylist()]
             coded = segmenter.encode_all(texts)
             same = [segmenter.decode(c.pieces) == t.replace(SPACE, " ") for c, t in zip(coded, texts)]
+            ranked = [s for c in coded for s in c.segmentations]
+            ends = np.cumsum([0, *(len(c.segmentations) for c in coded)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), _arrow([c.pieces for c in coded]),
                  pa.array([c.scores for c in coded], pa.list_(pa.float64())),
-                 pa.array([[len(s) for s in c.segmentations] for c in coded], pa.list_(pa.int32())), pa.array(same)],
-                [key, "pieces", "scores", "sizes", "restored"])
+                 pa.array([[len(s) for s in c.segmentations] for c in coded], pa.list_(pa.int32())),
+                 pa.ListArray.from_arrays(ends, _arrow(ranked)), pa.array(same)],
+                [key, "pieces", "scores", "sizes", "segmentations", "restored"])
 
     return docs.selectExpr(f"`{key}`", f"`{column}` AS words_of").mapInArrow(encode, schema)
 
@@ -460,5 +463,5 @@ def default_model() -> str:
 
 
 def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Every document as piece ids, with the scores and sizes of its three most probable segmentations."""
+    """Every document as piece ids, with its three most probable segmentations and their scores and sizes."""
     return segmented(read(spark, folder, "documents"), model or default_model())

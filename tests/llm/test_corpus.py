@@ -162,6 +162,9 @@ def test_encoding_equals_the_library(docs):
     for r in rows:
         assert r.pieces == library.encode(given[r.doc_id]), given[r.doc_id]
         assert r.restored and r.scores == sorted(r.scores, reverse=True)
+        # Segmentations differ, spell the text, and have the sizes given.
+        assert len({tuple(s) for s in r.segmentations}) == len(r.scores) and [len(s) for s in r.segmentations] == r.sizes
+        assert {library.decode(s) for s in r.segmentations} == {library.decode(r.pieces)}
 
 
 def test_words_searched_side_by_side_and_alone_agree():
