@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import logs as logops
 from tessera.session import configure, join_path
 from tessera.streaming.aggregates import add_batch
-from tessera.streaming.merge import delivery_date
+from tessera.streaming.merge import delivery_date, delivery_dates
 
 LINES_SCHEMA = "src_file string, line_no bigint, line string, received_at timestamp_ntz"
 KEYS_SCHEMA = "src_file string, line_no bigint, batch_id bigint, delivery string"
@@ -48,8 +48,9 @@ def keys_path(table: str) -> str:
 
 def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """The batch's distinct lines that no other batch has stored, with their delivery date."""
-    lines = batch.distinct().withColumn("delivery", delivery_date())
-    dates = [r[0] for r in lines.select("delivery").distinct().collect()]
+    dates = delivery_dates(batch)
+    # Dropping copies and looking up stored keys both go by the key, so the lines are dealt out once for both.
+    lines = batch.repartition(*logops.LINE_KEY).distinct().withColumn("delivery", delivery_date())
     stored = spark.read.schema(KEYS_SCHEMA).parquet(keys_path(table)).where(
         F.col("delivery").isin(dates) & (F.col("batch_id") != batch_id))
     return lines.join(stored.select(*logops.LINE_KEY), logops.LINE_KEY, "left_anti")
