@@ -140,12 +140,14 @@ def parse_logs(
     shift_hours: int = SHIFT_HOURS,
     on_error: str = "drop",
     keep: Sequence[str] = (),
+    copies: bool = False,
 ) -> DataFrame:
     """Parse raw log lines into one event per valid distinct delivered line.
 
     ``raw`` has ``src_file, line_no, line`` (and any columns named in ``keep``, such as
     ``received_at``, which are carried through). With ``on_error="fail"`` an invalid line makes
-    the job fail; with ``"drop"`` invalid lines are left out (see :func:`rejected_lines`).
+    the job fail; with ``"drop"`` invalid lines are left out (see :func:`rejected_lines`). With ``copies``
+    every copy of a line gives an event and nothing is shuffled, for uses to which copies make no difference.
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
@@ -157,7 +159,7 @@ def parse_logs(
             "raise_error(concat('invalid log line: ', _reason)) END AS _reason",
         )
     valid = _parsed_fields(keep_where(checked, "_reason IS NULL"), keep)
-    return derive_times(valid.distinct(), shift_hours, keep)
+    return derive_times(valid if copies else valid.distinct(), shift_hours, keep)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:

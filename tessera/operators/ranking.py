@@ -113,17 +113,36 @@ def running_total(
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Dense positions 1..N over a total ``order``, computed without a single-task window."""
-    return running_total(df, order, None, name)
+    """Dense positions 1..N over a total ``order``, computed without a single-task window.
 
-
-def group_rank(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    Rows are shuffled once, into sorted ranges. An increasing id then tells each row's range and its place
+    there, and is checkpointed, since the bounds of the ranges come from sampling.
+    """
+    checkpoint_root(df.sparkSession)
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).withColumn(
+        "_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # The id holds the partition above its lowest 33 bits, and the row's place in it below.
+    placed = placed.selectExpr("* EXCEPT (_id)", "shiftright(_id, 33) AS _pid", f"_id & {2 ** 33 - 1}L AS _local")
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_pid").agg(F.count("*").alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_pid").withColumn(name, F.expr("_offset + _local + 1")).drop(
+        "_pid", "_local", "_offset")
+
+
+def group_rank(
+    df: DataFrame, group: str, order: Sequence[Column], name: str = "rank", few_groups: bool = False
+) -> DataFrame:
     """Positions 1..n within each ``group``, where a group may be too large for one task.
 
-    Positions over all groups come from :func:`global_rank`; each group's start is taken off.
+    Positions over all groups come from :func:`global_rank`; each group's start is taken off. With
+    ``few_groups`` the starts are broadcast and rows are not shuffled again.
     """
     everywhere = global_rank(df, [F.col(group), *order], "_place")
     starts = everywhere.groupBy(group).agg((F.min("_place") - 1).alias("_start"))
+    if few_groups:
+        starts = F.broadcast(starts)
     return everywhere.join(starts, group).withColumn(name, F.col("_place") - F.col("_start")).drop("_place", "_start")
 
 

@@ -148,7 +148,8 @@ def anonymous_release_job(spark: SparkSession, src: str, out: str, secret_file:
 
 def recommendations_job(spark: SparkSession, src: str, out: str, day: dt.date = recommendations.CUTOFF) -> None:
     """Learn from the events before a day; save the model and ten items for every viewer."""
-    found = recommendations.recommend_from_events(spark, logs.events(spark, src), join_path(out, "model"), day)
+    found = recommendations.recommend_from_events(
+        spark, logs.events(spark, src, copies=True), join_path(out, "model"), day)
     records.write_records(found, join_path(out, "recommendations"), mode=OVERWRITE)
 
 

@@ -53,9 +53,9 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return view_log_lines(spark, folder)
 
 
-def events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed events: one row per valid distinct delivered line."""
-    return logops.parse_logs(raw_lines(spark, folder), keep=keep)
+def events(spark: SparkSession, folder: str, keep: tuple[str, ...] = (), copies: bool = False) -> DataFrame:
+    """Parsed events: one row per valid distinct delivered line, or per copy of it with ``copies``."""
+    return logops.parse_logs(raw_lines(spark, folder), keep=keep, copies=copies)
 
 
 def with_day(df: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ import datetime as dt
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.logs import keep_where
-from tessera.operators.ranking import group_rank, top_k_per_group
+from tessera.operators.ranking import frequency_order, group_rank
 from tessera.plans.logs import DEFAULT_SEED, events
 from tessera.session import join_path, work_path
 from tessera.sources import records
@@ -31,9 +31,12 @@ SEGMENTS = 12
 TRAITS = 64
 #: Viewers that an item's overall share counts for in each segment.
 CAUTION = 20
-#: Places of a list that one row holds, and copies of the lists, among which viewers are dealt.
+#: Places of a list that one row holds, and copies of its first page, among which viewers are dealt.
 PAGE = 16
 COPIES = 32
+#: Copies of a page. The viewers who get to page p watched about p pages of items each, so they are the fewer
+#: the larger p is, and later pages need no copies.
+_COPIES_OF_PAGE = f"greatest(1L, {COPIES} DIV (page + 1))"
 
 
 def viewer_traits(watched: DataFrame) -> DataFrame:
@@ -73,12 +76,15 @@ def fit(spark: SparkSession, watched: DataFrame, path: str, segments: int = SEGM
     # At most one row per segment.
     sizes = F.broadcast(members.groupBy("segment").agg(F.count("*").alias("size")))
     within = watched.join(members, "user_id").groupBy("segment", "content_id").agg(F.count("*").alias("n"))
-    overall = within.groupBy("content_id").agg(F.sum("n").alias("viewers"))
+    # One row per item, with its viewers in each segment that has any.
+    overall = within.groupBy("content_id").agg(
+        F.sum("n").alias("viewers"), F.map_from_entries(F.collect_list(F.struct("segment", "n"))).alias("by_segment"))
     total = F.broadcast(members.agg(F.count("*").alias("total")))
-    scores = overall.crossJoin(sizes).crossJoin(total).join(within, ["segment", "content_id"], "left").selectExpr(
-        "segment", "content_id", f"(coalesce(n, 0) + {CAUTION} * viewers / total) / (size + {CAUTION}) AS score")
+    scores = overall.crossJoin(sizes).crossJoin(total).selectExpr(
+        "segment", "content_id",
+        f"(coalesce(try_element_at(by_segment, segment), 0) + {CAUTION} * viewers / total) / (size + {CAUTION}) AS score")
     records.write_records(
-        group_rank(scores, "segment", [F.col("score").desc(), F.col("content_id")], "place"),
+        group_rank(scores, "segment", [F.col("score").desc(), F.col("content_id")], "place", few_groups=True),
         join_path(path, "lists"), mode="overwrite")
 
 
@@ -86,21 +92,30 @@ def recommend(spark: SparkSession, watched: DataFrame, path: str, k: int = PER_V
     """``(user_id, rank, content_id, score)``: the ``k`` best items of the saved model for every viewer
     of ``watched``, without those they watched. All others if there are fewer."""
     members = records.read_records(spark, join_path(path, "members"))
-    pages = records.read_records(spark, join_path(path, "lists")).groupBy(
-        "segment", F.expr(f"(place - 1) DIV {PAGE}").alias("page")).agg(
-        F.collect_list(F.struct("content_id", "score")).alias("items")).withColumn(
-        "copy", F.expr(f"explode(sequence(0, {COPIES - 1}))"))
-    seen = watched.groupBy("user_id").agg(F.count("*").alias("n")).join(members, "user_id")
+    seen = watched.groupBy("user_id").agg((F.count("*") + k).alias("places")).join(members, "user_id")
+    # No viewer of a segment gets further down its list than this.
+    depths = F.broadcast(seen.groupBy("segment").agg(F.max("places").alias("depth")))
+    lists = records.read_records(spark, join_path(path, "lists")).join(depths, "segment").where("place <= depth")
+    pages = lists.groupBy("segment", F.expr(f"(place - 1) DIV {PAGE}").alias("page")).agg(
+        F.collect_list(F.struct("content_id", "score", "place")).alias("items")).withColumn(
+        "copy", F.expr(f"explode(sequence(0L, {_COPIES_OF_PAGE} - 1))"))
     wanted = seen.selectExpr(
-        "user_id", "segment", f"CAST(pmod(xxhash64(user_id), {COPIES}) AS INT) AS copy",
-        f"explode(sequence(0L, (n + {int(k)} - 1) DIV {PAGE})) AS page")
-    offered = wanted.join(pages, ["segment", "page", "copy"]).selectExpr("user_id", "inline(items)")
+        "user_id", "segment", "places", f"explode(sequence(0L, (places - 1) DIV {PAGE})) AS page").selectExpr(
+        "*", f"pmod(xxhash64(user_id), {_COPIES_OF_PAGE}) AS copy")
+    offered = wanted.join(pages, ["segment", "page", "copy"]).selectExpr(
+        "user_id", "inline(filter(items, i -> i.place <= places))").drop("place")
     fresh = offered.join(watched, ["user_id", "content_id"], "left_anti")
-    return top_k_per_group(fresh, ["user_id"], "content_id", k, "score").select("user_id", "rank", "content_id", "score")
+    # Every task keeps its k best items of a viewer before they are shuffled.
+    best = Window.partitionBy("user_id").orderBy(*frequency_order("score", "content_id"))
+    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "user_id", F.col("rank").cast("long").alias("rank"), "content_id", "score")
 
 
 def recommend_from_events(spark: SparkSession, ev: DataFrame, path: str, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Fit and save a model on the events before ``cutoff``, and recommend to the viewers these have."""
+    """Fit and save a model on the events before ``cutoff``, and recommend to the viewers these have.
+
+    Only who watched what counts, so events may repeat.
+    """
     early = keep_where(ev.select("user_id", "content_id", "shifted_ts"), f"shifted_ts < TIMESTAMP_NTZ'{cutoff} 00:00:00'")
     records.write_records(early.select("user_id", "content_id").distinct(), join_path(path, "watched"), mode="overwrite")
     watched = records.read_records(spark, join_path(path, "watched"))
@@ -112,4 +127,4 @@ def recommend_from_events(spark: SparkSession, ev: DataFrame, path: str, cutoff:
 
 def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten items for every viewer, learned from the events before ``CUTOFF``."""
-    return recommend_from_events(spark, events(spark, folder), work_path(spark, "recommendations"))
+    return recommend_from_events(spark, events(spark, folder, copies=True), work_path(spark, "recommendations"))

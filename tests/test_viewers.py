@@ -100,3 +100,17 @@ def test_top_items_stay_within_their_bounds_when_items_outgrow_the_sketch(spark,
     exact = {r.content_id: r.n_est for r in logs.approx_top_items(spark, where).collect()}
     assert all(abs(n - true[i]) <= 0.001 * total for i, n in exact.items())
     assert all(i in exact for i, n in true.items() if n > usual[99] + 0.002 * total)
+
+
+def test_only_the_first_pages_of_a_list_are_copied(spark):
+    pages = spark.range(1000).selectExpr("id AS page").selectExpr(f"{recommendations._COPIES_OF_PAGE} AS n")
+    assert pages.agg({"n": "max"}).first()[0] == recommendations.COPIES
+    assert pages.agg({"n": "sum"}).first()[0] < 1100
+
+
+def test_events_with_copies_are_parsed_without_a_shuffle(spark, capsys):
+    where = os.path.join(data_root(), "odd")
+    events = logs.events(spark, where, copies=True)
+    events.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(events.distinct().collect(), key=str) == sorted(logs.events(spark, where).collect(), key=str)
