@@ -2,10 +2,10 @@
 
 Pipeline per micro-batch:
 
-1. Copies of a delivered line (``src_file, line_no``) within the batch are dropped.
-2. So are lines stored by earlier batches. Their keys lie in a side table partitioned by delivery
-   date, of which only the dates present in the batch are read. A line may therefore arrive any
-   time late and in any order, and no state is kept in the stream.
+1. Lines (``src_file, line_no``) stored by earlier batches are dropped. Their keys lie in a side table
+   partitioned by delivery date, of which only the dates present in the batch are read. A line may
+   therefore arrive any time late and in any order, and no state is kept in the stream.
+2. So are copies within the batch. Both steps go by the key, so lines are shuffled once for the two.
 3. The batch is validated and parsed; events go to ``<table>/batch_id=N`` and rejected lines
    to ``<quarantine>/batch_id=N``. A batch folder is written with overwrite, so a batch that
    is re-run after a failure replaces its own output instead of adding to it, and the
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import logs as logops
 from tessera.session import configure, join_path
 from tessera.streaming.aggregates import add_batch
-from tessera.streaming.merge import delivery_date
+from tessera.streaming.merge import delivery_date, delivery_dates
 
 LINES_SCHEMA = "src_file string, line_no bigint, line string, received_at timestamp_ntz"
 KEYS_SCHEMA = "src_file string, line_no bigint, batch_id bigint, delivery string"
@@ -48,11 +48,10 @@ def keys_path(table: str) -> str:
 
 def new_lines(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """The batch's distinct lines that no other batch has stored, with their delivery date."""
-    lines = batch.distinct().withColumn("delivery", delivery_date())
-    dates = [r[0] for r in lines.select("delivery").distinct().collect()]
     stored = spark.read.schema(KEYS_SCHEMA).parquet(keys_path(table)).where(
-        F.col("delivery").isin(dates) & (F.col("batch_id") != batch_id))
-    return lines.join(stored.select(*logops.LINE_KEY), logops.LINE_KEY, "left_anti")
+        F.col("delivery").isin(delivery_dates(batch)) & (F.col("batch_id") != batch_id))
+    fresh = batch.join(stored.select(*logops.LINE_KEY), logops.LINE_KEY, "left_anti")
+    return fresh.distinct().withColumn("delivery", delivery_date())
 
 
 def ingest_batch(
@@ -61,7 +60,7 @@ def ingest_batch(
     """Parse one micro-batch of delivered lines and store its events, rejects and keys."""
     lines = new_lines(spark, batch, batch_id, table).persist()
     try:
-        checked = logops.validated_lines(lines.drop("delivery"), keep=["received_at"])
+        checked = logops.with_fields(lines.drop("delivery"))
         events = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"), keep=["received_at"])
         stored = join_path(table, f"batch_id={batch_id}")
         events.write.mode("overwrite").parquet(stored)
