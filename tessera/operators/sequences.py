@@ -64,7 +64,7 @@ def session_slots(
     """``(key, slot, item, first, last, n)``: events counted in slots no longer than the idle time.
 
     Two events of one slot are always in one session, so nothing has to be sorted to find that
-    out. Slots of several sets of events can be put together before :func:`slot_sessions`.
+    out. :func:`slot_sessions` also takes the union of the slots of several sets of events.
     """
     slot = F.floor(F.col(time) / F.lit(max(1, int(idle_seconds)))).alias("slot")
     return events.groupBy(key, slot, F.col(item).alias("item")).agg(

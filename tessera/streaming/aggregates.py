@@ -67,10 +67,15 @@ def add_batch(events: DataFrame, batch_id: int, table: str, names: Iterable[str]
             join_path(rollup_path(table, name), f"batch_id={batch_id}"))
 
 
+def stored_totals(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """The totals called ``name`` as the batches stored them, so that a key may have several rows."""
+    configure(spark)
+    return spark.read.parquet(rollup_path(table, name)).drop("batch_id")
+
+
 def combined(spark: SparkSession, table: str, name: str) -> DataFrame:
     """The totals called ``name`` over all batches, one row per key."""
-    configure(spark)
-    parts = spark.read.parquet(rollup_path(table, name)).drop("batch_id")
+    parts = stored_totals(spark, table, name)
     combine = ROLLUPS[name].combine
     return parts.groupBy(*[c for c in parts.columns if c not in combine]).agg(
         *[how(column).alias(column) for column, how in combine.items()])
@@ -101,6 +106,6 @@ def item_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def viewing_sessions(spark: SparkSession, table: str) -> DataFrame:
     """``user_id, start_iso, end_iso, n_events, n_items``: sessions parted by over half an hour."""
-    return slot_sessions(combined(spark, table, "session_slots"), IDLE_SECONDS).select(
+    return slot_sessions(stored_totals(spark, table, "session_slots"), IDLE_SECONDS).select(
         "user_id", timefmt.iso(timefmt.from_epoch_sql("start")).alias("start_iso"),
         timefmt.iso(timefmt.from_epoch_sql("end")).alias("end_iso"), "n_events", "n_items")
