@@ -151,6 +151,12 @@ def parse_logs(
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
+    valid = parsed_lines(raw, on_error, keep)
+    return derive_times(valid if copies else valid.distinct(), shift_hours, keep)
+
+
+def parsed_lines(raw: DataFrame, on_error: str = "drop", keep: Sequence[str] = ()) -> DataFrame:
+    """The fields of valid lines, copies included, as :func:`derive_times` takes them."""
     checked = with_fields(raw.select(*LINE_KEY, "line", *keep))
     if on_error == "fail":
         checked = checked.selectExpr(
@@ -158,8 +164,7 @@ def parse_logs(
             "CASE WHEN _reason IS NOT NULL THEN "
             "raise_error(concat('invalid log line: ', _reason)) END AS _reason",
         )
-    valid = _parsed_fields(keep_where(checked, "_reason IS NULL"), keep)
-    return derive_times(valid if copies else valid.distinct(), shift_hours, keep)
+    return _parsed_fields(keep_where(checked, "_reason IS NULL"), keep)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
@@ -174,15 +179,6 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return rejected.distinct()
 
 
-def validated_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Distinct delivered lines with their ``_fields``, ``_ts`` and ``_reason``, parsed once.
-
-    Jobs that need both the events and the rejects branch from this one relation instead of
-    deduplicating the input twice.
-    """
-    return with_fields(distinct_lines(raw, ["line", *keep]))
-
-
 def fields_layout(events: DataFrame) -> DataFrame:
     """The seven positional fields stored as comma-separated text."""
     return events.select(*FIELD_COLUMNS)

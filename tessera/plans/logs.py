@@ -96,27 +96,21 @@ def file_accounting(raw: DataFrame) -> DataFrame:
 
 
 def run_log_etl(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
-    """Parse once and store: events as comma-separated fields (``fields/``), events as typed
-    records partitioned by viewing day (``records/``), rejected lines with their reason
-    (``rejects/``) and per-file accounting (``accounting/``). Earlier output is replaced.
+    """Store events as typed records partitioned by viewing day (``records/``) and, from these, as
+    comma-separated fields (``fields/``), rejected lines with their reason (``rejects/``) and
+    per-file accounting (``accounting/``). Earlier output is replaced.
 
     Returns the stored per-file accounting.
     """
-    work = work_path(spark, "checked_lines")
-    records.write_records(logops.validated_lines(raw), work, mode="overwrite")
-    checked = records.read_records(spark, work)
-    valid = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"))
-    delimited.write_fields(logops.fields_layout(valid), join_path(out, "fields"), mode="overwrite")
+    stored = join_path(out, "records")
+    # Only parsed fields are gathered by day; what follows from the time is added after that.
+    day = timefmt.viewing_day(timefmt.shift_sql("_ts", logops.SHIFT_HOURS))
+    by_day = logops.parsed_lines(raw).distinct().withColumn("day", day).hint("rebalance", "day")
     records.write_records(
-        with_day(valid.select(*logops.EVENT_COLUMNS)).hint("rebalance", "day"),
-        join_path(out, "records"),
-        mode="overwrite",
-        partition_by=["day"],
-    )
-    rejects = logops.keep_where(checked, "_reason IS NOT NULL").select(
-        "src_file", "line_no", "line", F.col("_reason").alias("reason")
-    )
-    records.write_records(rejects, join_path(out, "rejects"), mode="overwrite")
+        logops.derive_times(by_day, keep=["day"]), stored, mode="overwrite", partition_by=["day"])
+    found = records.read_records(spark, stored)
+    delimited.write_fields(logops.fields_layout(found), join_path(out, "fields"), mode="overwrite")
+    records.write_records(logops.rejected_lines(raw), join_path(out, "rejects"), mode="overwrite")
     records.write_records(file_accounting(raw), join_path(out, "accounting"), mode="overwrite")
     return records.read_records(spark, join_path(out, "accounting"))
 

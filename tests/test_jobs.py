@@ -160,3 +160,13 @@ def test_line_count_from_a_plain_text_file(spark):
     assert [r.line for r in textio.read_lines(spark, path).collect()] == ["primera línea", "", "  ", "fin"]
     jobs.text_line_count_job(spark, "", os.path.join(out, "count"), text_file=path)
     assert textio.read_lines(spark, os.path.join(out, "count")).collect()[0].line == "lines : 4"
+
+
+def test_log_etl_parses_into_its_output_alone(spark, monkeypatch):
+    monkeypatch.setattr(logs, "work_path", None)
+    src, out = os.path.join(data_root(), "odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = logs.run_log_etl(spark, logs.raw_lines(spark, src), out).collect()
+    stored = spark.read.parquet(f"{out}/records")
+    assert sorted(stored.drop("day").collect()) == sorted(logs.parse_logs(spark, src).collect())
+    assert stored.where("day != CAST(shifted_ts AS DATE)").isEmpty()
+    assert sum(r.n_valid for r in files) == stored.count() == jobs.stored_events(spark, out).count()
