@@ -129,13 +129,16 @@ def run_text_etl(
     records by viewing day (``records/``) and as comma-separated text (``fields/``), invalid lines with
     their file and reason (``rejects/``), and a seeded sample of the raw lines (``sample/``). The sample
     is the same for the same files and number of tasks. Earlier output is replaced.
+
+    Logs are written as time goes on, so the lines of a task fall on few days, and each task stores its own
+    without a shuffle.
     """
     lines = spark.read.text(path).selectExpr(
         "_metadata.file_path AS src_file", "CAST(NULL AS BIGINT) AS line_no", "value AS line")
     checked = logops.with_fields(lines)
     valid = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"))
     stored = join_path(out, "records")
-    records.write_records(with_day(valid).hint("rebalance", "day"), stored, mode="overwrite", partition_by=["day"])
+    records.write_records(with_day(valid), stored, mode="overwrite", partition_by=["day"])
     found = records.read_records(spark, stored)
     delimited.write_fields(logops.fields_layout(found), join_path(out, "fields"), mode="overwrite")
     rejects = logops.keep_where(checked, "_reason IS NOT NULL").selectExpr("src_file", "line", "_reason AS reason")

@@ -170,3 +170,18 @@ def test_log_etl_parses_into_its_output_alone(spark, monkeypatch):
     assert sorted(stored.drop("day").collect()) == sorted(logs.parse_logs(spark, src).collect())
     assert stored.where("day != CAST(shifted_ts AS DATE)").isEmpty()
     assert sum(r.n_valid for r in files) == stored.count() == jobs.stored_events(spark, out).count()
+
+
+def test_text_logs_are_stored_by_day_without_a_shuffle(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/a.log", "w", encoding="utf-8") as f:
+        f.write("203.0.113.9|02/Sep/2014|03:30:00|03|L|MADE_UP\n")
+    plans, write = [], logs.records.write_records
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(logs.records, "write_records", noted)
+    assert logs.run_text_etl(spark, f"{folder}/a.log", f"{folder}/out").count() == 1
+    assert plans and not any("Exchange" in plan for plan in plans)
