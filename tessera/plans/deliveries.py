@@ -13,6 +13,10 @@ from tessera.sources import records
 from tessera.sources.tables import clock_readings, delivery_batches, view_log_lines
 
 
+#: Lines whose deliveries one task counts.
+LINES_PER_TASK = 1_000_000
+
+
 def _micros(column: str) -> str:
     """SQL for the microseconds from 1970 to a naive time; the session's zone is UTC."""
     return f"unix_micros(CAST({column} AS TIMESTAMP))"
@@ -44,7 +48,10 @@ def late_line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     Every batch after a line's first one brings a copy of it. A batch without a delivery time counts
     as the last, and its copies are of unknown lateness.
     """
-    lines = logops.distinct_lines(view_log_lines(spark, folder), [])
+    raw = view_log_lines(spark, folder).select(*logops.LINE_KEY)
+    # Keys take little room in a shuffle but far more as groups, so tasks are made by number of lines.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), raw.count() // LINES_PER_TASK + 1)
+    lines = raw.repartition(tasks, *logops.LINE_KEY).distinct()
     batches = delivery_batches(spark, folder).selectExpr(
         "src_file", "first_line", "last_line", f"{_micros('delivered_at')} AS at")
     brought = interval_join(lines, batches, "src_file", "line_no", "first_line", "last_line")

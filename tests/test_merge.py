@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from tessera.operators import logs as logops
-from tessera.plans import logs
+from tessera.plans import deliveries, logs
 from tessera.sources import delimited
 from tessera.streaming import aggregates, ingest, merge
 
@@ -92,3 +92,15 @@ def test_delivered_lines_are_shuffled_once(spark, tmp_path, capsys):
     plan = capsys.readouterr().out
     # One for the lines, and one for the stored keys.
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_tasks_count_the_deliveries_of_a_bounded_number_of_lines(spark, tmp_path, monkeypatch):
+    """Made-up lines 0 to 999 of one file; the second batch brings the last 400 again, a minute later."""
+    spark.range(1000).selectExpr("'a.log' AS src_file", "id AS line_no").write.parquet(f"{tmp_path}/view_log_lines.parquet")
+    spark.sql("SELECT * FROM VALUES (1, 'a.log', 0L, 999L, TIMESTAMP_NTZ '2014-09-01 00:00:00'),"
+              " (2, 'a.log', 600L, 999L, TIMESTAMP_NTZ '2014-09-01 00:01:00')"
+              " AS t(batch_id, src_file, first_line, last_line, delivered_at)").write.parquet(f"{tmp_path}/delivery_batches.parquet")
+    monkeypatch.setattr(deliveries, "LINES_PER_TASK", 50)
+    found = deliveries.late_line_duplicates(spark, str(tmp_path))
+    assert ", 21), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert [tuple(r) for r in found.collect()] == [("a.log", 1000, 400, 400, 0, 60.0, 60.0)]
