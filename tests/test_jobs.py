@@ -163,13 +163,18 @@ def test_line_count_from_a_plain_text_file(spark):
 
 
 def test_log_etl_parses_into_its_output_alone(spark, monkeypatch):
+    """Made-up lines: two of different viewing days, a copy of one, and one that is not valid."""
     monkeypatch.setattr(logs, "work_path", None)
-    src, out = os.path.join(data_root(), "odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    files = logs.run_log_etl(spark, logs.raw_lines(spark, src), out).collect()
-    stored = spark.read.parquet(f"{out}/records")
-    assert sorted(stored.drop("day").collect()) == sorted(logs.parse_logs(spark, src).collect())
-    assert stored.where("day != CAST(shifted_ts AS DATE)").isEmpty()
-    assert sum(r.n_valid for r in files) == stored.count() == jobs.stored_events(spark, out).count()
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good = "203.0.113.9|02/Sep/2014|03:30:00|03|L|MADE_UP"
+    lines = [("a", 1, good), ("a", 1, good), ("a", 2, good.replace("03:30", "04:30")), ("a", 3, "no log line")]
+    raw = spark.createDataFrame(lines, "src_file string, line_no long, line string")
+    assert [tuple(r) for r in logs.run_log_etl(spark, raw, out).collect()] == [("a", 4, 3, 2, 1)]
+    stored = spark.read.parquet(f"{out}/records").orderBy("line_no").collect()
+    assert [(r.line_no, r.shifted_iso, str(r.day)) for r in stored] == [
+        (1, "2014-09-01T23:30:00", "2014-09-01"), (2, "2014-09-02T00:30:00", "2014-09-02")]
+    assert jobs.stored_events(spark, out).count() == 2
+    assert [r.line for r in spark.read.parquet(f"{out}/rejects").collect()] == ["no log line"]
 
 
 def test_text_logs_are_stored_by_day_without_a_shuffle(spark, monkeypatch):

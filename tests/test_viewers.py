@@ -9,6 +9,7 @@ import os
 
 import pytest
 
+from tessera.operators.logs import parse_logs
 from tessera.plans import jobs, logs, privacy, recommendations
 
 from .conftest import data_root
@@ -109,8 +110,9 @@ def test_only_the_first_pages_of_a_list_are_copied(spark):
 
 
 def test_events_with_copies_are_parsed_without_a_shuffle(spark, capsys):
-    where = os.path.join(data_root(), "odd")
-    events = logs.events(spark, where, copies=True)
+    lines = [("a", 1, "203.0.113.9|02/Sep/2014|03:30:00|03|L|MADE_UP")] * 2 + [("a", 2, "no log line")]
+    raw = spark.createDataFrame(lines, "src_file string, line_no long, line string")
+    events = parse_logs(raw, copies=True)
     events.explain()
     assert "Exchange" not in capsys.readouterr().out
-    assert sorted(events.distinct().collect(), key=str) == sorted(logs.events(spark, where).collect(), key=str)
+    assert events.count() == 2 and events.distinct().collect() == parse_logs(raw).collect()
