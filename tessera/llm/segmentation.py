@@ -22,7 +22,7 @@ from bisect import insort
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
-from itertools import chain, groupby, islice
+from itertools import chain, compress, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,10 +37,13 @@ from tessera.llm.words import slices
 SPACE = "▁"
 #: Log-probabilities are multiples of one over this, so that sums are exact and equal ones tie.
 SCORE_STEPS = 1 << 20
-#: Distinct words that a task counts before it encodes them.
-COUNTED = 400_000
-#: Words whose segmentations one Python worker remembers, from task to task.
-REMEMBERED = 1_000_000
+#: Distinct words that a task counts before it encodes them, and how many it encodes at a time.
+COUNTED = 200_000
+ENCODED = 20_000
+#: Words whose segmentations one Python worker remembers, from task to task. When there are more, the half most used stays.
+REMEMBERED = 300_000
+#: Bytes of text that are segmented in one go. Lists of their words take about fifty times as much for a moment.
+TEXT_BYTES = 2 << 20
 #: Longer words are searched one at a time.
 SIDE_BY_SIDE = 32
 #: Lattice cells of the words that are searched side by side.
@@ -137,6 +140,16 @@ class Segmenter:
         """Start without known words. A word's row tells its encoding, and the scores and pieces of its best segmentations."""
         none = Lists(np.empty(0, np.int32), np.zeros(1, np.int64))
         self.rows, self.coded, self.scores, self.ranks = _Rows(), none, np.empty((0, self.best)), [none] * self.best
+        self.uses = np.empty(0, np.int64)
+
+    def forget_rare(self) -> None:
+        """Keep the words used most, half as many as may be remembered; earlier uses count half from now on."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 2])
+        stays = np.zeros(len(self.uses), bool)
+        stays[kept] = True
+        self.rows = _Rows(zip(compress(self.rows, stays.tolist()), range(len(kept))))
+        self.coded, self.scores, self.uses = self.coded.take(kept), self.scores[kept], self.uses[kept] // 2
+        self.ranks = [rank.take(kept) for rank in self.ranks]
 
     def merged(self, word: str) -> tuple[int, ...]:
         """Piece ids of a word in the model's encoding: the first merge goes first, of equals the leftmost."""
@@ -291,12 +304,13 @@ class Segmenter:
     def encodings(self, words: list[str]) -> Iterator[tuple[str, Sequence[int]]]:
         """Words with the piece ids of the model's encoding."""
         # The library puts one space before a text, so it can encode most words that follow one, and others after a line end.
-        plain = [w for w in words if _PLAIN.fullmatch(w)]
-        spaced, others = [w for w in plain if w[0] == SPACE], [w for w in plain if w[0] != SPACE]
+        spaced, others, odd = [], [], []
+        for word in words:
+            (odd if not _PLAIN.fullmatch(word) else spaced if word[0] == SPACE else others).append(word)
         yield from zip(spaced, self.pieces.encode([w[1:] for w in spaced], num_threads=1))
         line_end = len(self.pieces.encode("\n"))
         yield from ((w, ids[line_end:]) for w, ids in zip(others, self.pieces.encode(["\n" + w for w in others], num_threads=1)))
-        yield from ((w, self.merged(w)) for w in words if not _PLAIN.fullmatch(w))
+        yield from ((w, self.merged(w)) for w in odd)
 
     def ranked(self, words: list[str]) -> tuple[np.ndarray, list[Lists]]:
         """Scores and pieces of the most probable segmentations of words that come in order of length.
@@ -337,13 +351,16 @@ class Segmenter:
     def encode_all(self, texts: Sequence[str]) -> list[Encoded]:
         """The encoding and the most probable segmentations of each text."""
         if len(self.rows) > REMEMBERED:
-            self.forget()
+            self.forget_rare()
         known = len(self.rows)
         split = [words_of(text) for text in texts]
         bounds = np.cumsum([0, *map(len, split)])
         words = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(split)), np.int64, bounds[-1])
         if len(self.rows) > known:
             self.learn(list(islice(self.rows, known, None)))
+        uses = np.bincount(words, minlength=len(self.rows))
+        uses[:known] += self.uses
+        self.uses = uses
         coded, top = self.coded.take(words), self.ranks[0].take(words)
         loss = (self.scores[:, 0] - self.scores[:, 1])[words] if self.best > 1 else np.full(len(words), np.inf)
         score = np.append(0, np.cumsum(self.scores[words, 0]))
@@ -402,12 +419,14 @@ def piece_counts(docs: DataFrame, model: str, column: str = "text") -> dict[int,
         pieces = np.zeros(len(segmenter.text), np.int64)
 
         def settle() -> None:
-            coded = dict(segmenter.encodings(list(words)))
-            ids = Lists.of(list(coded.values()))
-            np.add.at(pieces, ids.items, np.repeat([words[w] for w in coded], np.diff(ids.starts)).astype(np.int64))
+            left = iter(words)
+            while some := list(islice(left, ENCODED)):
+                coded = dict(segmenter.encodings(some))
+                ids = Lists.of(list(coded.values()))
+                np.add.at(pieces, ids.items, np.repeat([words[w] for w in coded], np.diff(ids.starts)).astype(np.int64))
             words.clear()
 
-        for part in slices(batches, "words_of"):
+        for part in slices(batches, "words_of", TEXT_BYTES):
             # Copies of a document often follow one another.
             for text, copies in groupby(part.column("words_of").to_pylist()):
                 n = sum(1 for _ in copies)
@@ -441,7 +460,7 @@ def segmented(docs: DataFrame, model: str, column: str = "text", best: int = 3,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _segmenter(model, best, counts)
-        for part in slices(batches, "words_of"):
+        for part in slices(batches, "words_of", TEXT_BYTES):
             texts = [t or "" for t in part.column("words_of").to_pylist()]
             coded = segmenter.encode_all(texts)
             same = [segmenter.decode(c.pieces) == t.replace(SPACE, " ") for c, t in zip(coded, texts)]

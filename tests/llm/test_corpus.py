@@ -183,6 +183,20 @@ def test_words_searched_side_by_side_and_alone_agree():
             assert segmenter.spelled.take(ids).items.tobytes().decode() == word.replace("▁", " ")
 
 
+def test_words_used_most_stay_remembered(monkeypatch):
+    monkeypatch.setattr(segmentation, "REMEMBERED", 40)
+    bounded, fresh = (segmentation.Segmenter(segmentation.default_model()) for _ in range(2))
+    for n in range(12):
+        texts = [f"often used {'often ' * 9}", " ".join(f"rare{n}x{i}" for i in range(15))]
+        for got, want in zip(bounded.encode_all(texts), map(fresh.encode, texts)):
+            assert got.pieces.tolist() == want.pieces.tolist() and got.scores == want.scores
+            assert [s.tolist() for s in got.segmentations] == [s.tolist() for s in want.segmentations]
+        # One more set of texts may come on top.
+        assert len(bounded.rows) <= 40 + 18
+    bounded.forget_rare()
+    assert len(bounded.rows) == len(bounded.uses) == 20 and {"▁often", "▁used"} <= bounded.rows.keys()
+
+
 def test_fingerprints_tell_edits(spark):
     a = "\n".join(f"line {i} has these few words in it" for i in range(20))
     rows = spark.createDataFrame([(a, a), (a, a.replace("line 17", "row 17")), (a, "nothing alike"), ("", None)], "a string, b string")
