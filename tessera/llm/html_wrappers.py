@@ -395,9 +395,10 @@ def extracted(pages: DataFrame, page: str = "html", url: str = "url") -> DataFra
     wrappers = pages.select(host.alias("host"), F.col(page).alias("page")).where("page <> ''").mapInArrow(
         partial, "host string, layout string, wrapper string").groupBy("host", "layout").applyInPandas(
         merged, "host string, layout string, region string")
-    names = [c for c in pages.columns if c != "text"]
-    carried = [f"c{i}" for i in range(len(names))]
-    rows = pages.select(*[F.col(c).alias(n) for n, c in zip(carried, names)], host.alias("host"), F.col(page).alias("page"))
+    # The page itself is most of a row, so it goes along once, under one name.
+    names = {c: "page" if c == page else f"c{i}" for i, c in enumerate(pages.columns) if c != "text"}
+    carried = [n for n in names.values() if n != "page"]
+    rows = pages.select(*[F.col(c).alias(n) for c, n in names.items() if n != "page"], host.alias("host"), F.col(page).alias("page"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "page"):
@@ -406,16 +407,16 @@ def extracted(pages: DataFrame, page: str = "html", url: str = "url") -> DataFra
 
     placed = rows.mapInArrow(place, StructType([*rows.schema, StructField("layout", StringType())])).join(
         wrappers, ["host", "layout"], "left").drop("host", "layout")
-    schema = rows.select(carried).schema.add("text", "string")
+    schema = rows.select(*carried, "page").schema.add("text", "string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = lru_cache(1000)(json.loads)
         for part in slices(batches, "page"):
             texts = [region_text(parse(p), loads(r)) if p else "" for p, r in zip(
                 part.column("page").to_pylist(), part.column("region").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*map(part.column, carried), pa.array(texts, pa.string())], [*carried, "text"])
+            yield part.select([*carried, "page"]).append_column("text", pa.array(texts, pa.string()))
 
-    return placed.mapInArrow(extract, schema).select(*[F.col(n).alias(c) for n, c in zip(carried, names)], "text")
+    return placed.mapInArrow(extract, schema).select(*[F.col(n).alias(c) for c, n in names.items()], "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,6 +197,18 @@ def test_words_used_most_stay_remembered(monkeypatch):
     assert len(bounded.rows) == len(bounded.uses) == 20 and {"▁often", "▁used"} <= bounded.rows.keys()
 
 
+def test_pages_go_along_once(spark, capsys):
+    pages = spark.createDataFrame([("<p>A made-up page</p>", 1, "http://a.example/1"), (None, 2, None)], "html string, page_id int, url string")
+    found = html_wrappers.extracted(pages)
+    assert found.columns == ["html", "page_id", "url", "text"]
+    assert sorted(map(tuple, found.select("page_id", "html", "text").collect())) == [
+        (1, "<p>A made-up page</p>", "A made-up page"), (2, None, "")]
+    found.explain()
+    joined = next(line for line in capsys.readouterr().out.splitlines() if "MapInArrow place" in line)
+    # Beside the page: its id, its address, host and layout.
+    assert joined.partition(", [")[2].count("#") == 5, joined
+
+
 def test_fingerprints_tell_edits(spark):
     a = "\n".join(f"line {i} has these few words in it" for i in range(20))
     rows = spark.createDataFrame([(a, a), (a, a.replace("line 17", "row 17")), (a, "nothing alike"), ("", None)], "a string, b string")
