@@ -6,8 +6,8 @@ Pipeline per micro-batch:
    partitioned by delivery date, of which only the dates present in the batch are read. A line may
    therefore arrive any time late and in any order, and no state is kept in the stream.
 2. So are copies within the batch. Both steps go by the key, so lines are shuffled once for the two.
-3. The batch is validated and parsed; events go to ``<table>/batch_id=N`` and rejected lines
-   to ``<quarantine>/batch_id=N``. A batch folder is written with overwrite, so a batch that
+3. The batch is validated and parsed; events go to ``<table>/batch_id=N``, without the columns that
+   follow from their time, which :func:`read_events` adds, and rejected lines to ``<quarantine>/batch_id=N``. A batch folder is written with overwrite, so a batch that
    is re-run after a failure replaces its own output instead of adding to it, and the
    checkpoint makes a restart continue exactly after the last committed batch.
 4. Running aggregates that the caller names get the totals of the batch's events
@@ -60,12 +60,11 @@ def ingest_batch(
     """Parse one micro-batch of delivered lines and store its events, rejects and keys."""
     lines = new_lines(spark, batch, batch_id, table).persist()
     try:
-        checked = logops.with_fields(lines.drop("delivery"))
-        events = logops.events_from_fields(logops.keep_where(checked, "_reason IS NULL"), keep=["received_at"])
+        events = logops.parsed_lines(lines, keep=["received_at"]).withColumnRenamed("_ts", "ts")
         stored = join_path(table, f"batch_id={batch_id}")
         events.write.mode("overwrite").parquet(stored)
-        add_batch(spark.read.schema(events.schema).parquet(stored), batch_id, table, rollups)
-        rejects = logops.keep_where(checked, "_reason IS NOT NULL").selectExpr(
+        add_batch(_with_times(spark.read.schema(events.schema).parquet(stored)), batch_id, table, rollups)
+        rejects = logops.keep_where(logops.with_fields(lines.drop("delivery")), "_reason IS NOT NULL").selectExpr(
             "src_file", "line_no", "line", "received_at", "_reason AS reason"
         )
         rejects.write.mode("overwrite").parquet(join_path(quarantine, f"batch_id={batch_id}"))
@@ -102,6 +101,11 @@ def start_ingest(
     return writer.start()
 
 
+def _with_times(stored: DataFrame) -> DataFrame:
+    """Stored events in the parsed-event layout."""
+    return logops.derive_times(stored.withColumnRenamed("ts", "_ts"))
+
+
 def read_events(spark: SparkSession, table: str) -> DataFrame:
     """The ingested events in the parsed-event layout."""
-    return spark.read.parquet(table).select(*logops.EVENT_COLUMNS)
+    return _with_times(spark.read.parquet(table))

@@ -61,6 +61,9 @@ def test_ingest_and_its_aggregates_keep_late_lines_and_drop_copies(spark):
     ingest.ingest_batch(spark, raw.where(merge.delivery_date() == dates[-1]), 0, f"{work}/events", f"{work}/rejects",
                         list(aggregates.ROLLUPS))
     assert rows(ingest.read_events(spark, f"{work}/events")) == rows(logops.parse_logs(raw))
+    # What follows from an event's time is not stored.
+    assert set(spark.read.parquet(f"{work}/events").columns) == {
+        "src_file", "line_no", "user_id", "ts", "content_type", "content_id", "received_at", "batch_id"}
     table = f"{work}/events"
     assert same(aggregates.daily_active_users(spark, table), logs.daily_active_users(spark, src))
     assert same(aggregates.viewing_sessions(spark, table), logs.viewing_sessions(spark, src))
