@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import saved
+from tessera.llm.tables import Stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def components(links: DataFrame) -> DataFrame:
     Links with a null end and loops are ignored.
     """
     pairs = links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-    pairs = saved(pairs, "links")
+    stored = Stored(pairs, "links")
     before = None
     while True:
+        pairs = stored.rows
         state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:
             break
@@ -29,7 +30,9 @@ def components(links: DataFrame) -> DataFrame:
         larger = both.join(least, "a").where("b > a").selectExpr("b AS a", "m AS b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").where("b <> m").selectExpr("b AS a", "m AS b")
-        pairs = saved(smaller.union(least).distinct(), "links")
+        shorter = Stored(smaller.union(least).distinct(), "links")
+        stored.remove()
+        stored = shorter
     return pairs.selectExpr("a AS id", "b AS component").union(
         pairs.selectExpr("b AS id", "b AS component").distinct()
     )

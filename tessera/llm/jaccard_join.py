@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import components
 from tessera.llm.recurring import Keys, bucket_count, recurring
-from tessera.llm.tables import Stored, read, row_key, saved
+from tessera.llm.tables import Steps, Stored, read, row_key, saved
 from tessera.llm.words import mix, run_hashes, run_starts, slices, word_hashes
 
 #: Hash orders under which documents are grouped by their smallest token.
@@ -136,14 +136,16 @@ def linked_documents(
     members = Stored(
         tokenised.rows.join(found.withColumnRenamed("row_key", "id"), "id", kept).where(enough).drop("seen"), "tokens")
     tokenised.remove()
-    links = saved(_links_to_typical(members.rows, percent), "links")
+    steps = Steps()
+    links = steps.saved(_links_to_typical(members.rows, percent, steps), "links")
     grouped = members.rows.join(components(links), "id", "left").select(
         "id", "tokens", "size", F.coalesce("component", "id").alias("group"))
-    grouped = saved(grouped, "groups")
+    grouped = steps.saved(grouped, "groups")
     members.remove()
-    links = links.union(_links_between_groups(grouped, percent))
+    links = links.union(_links_between_groups(grouped, percent, steps))
 
     reached = components(links)
+    steps.remove()
     of_set = sets.select(*same_set, "id", F.coalesce("id", "row_key").alias("node")).join(
         reached, F.col("node") == reached["id"], "left"
     ).select(*same_set, F.coalesce("component", "node").alias("root"), sets["id"])
@@ -172,7 +174,7 @@ def _compared(pairs: DataFrame, percent: int) -> DataFrame:
     return sized.where(_enough("common", "size(tokens_a)", "size(tokens_b)", percent)).select("a", "b")
 
 
-def _links_to_typical(members: DataFrame, percent: int) -> DataFrame:
+def _links_to_typical(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """Compare each document with the most typical one that has the same smallest token and about its size.
 
     Typical is whose tokens most documents of that company hold: the text that near copies were made from, if it
@@ -181,7 +183,7 @@ def _links_to_typical(members: DataFrame, percent: int) -> DataFrame:
     """
     keyed = members.select("id", F.explode(F.array(*[
         F.xxhash64(F.lit(n), f"least_{n}", F.floor(5 * F.log("size") + n / ORDERS)) for n in range(ORDERS)])).alias("company"))
-    keyed = saved(keyed, "company")
+    keyed = steps.saved(keyed, "company")
     sizes = keyed.groupBy("company").agg(F.count("*").alias("n"), F.min("id").alias("b")).where("n > 1")
     large = keyed.join(sizes.where(f"n > {SMALL}").select("company"), "company")
     tokens = large.join(members.select("id", "tokens"), "id").select("company", "id", F.explode("tokens").alias("token"))
@@ -195,7 +197,7 @@ def _links_to_typical(members: DataFrame, percent: int) -> DataFrame:
         .join(members.selectExpr("id AS a", "tokens AS tokens_a"), "a"), percent)
 
 
-def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
+def _links_between_groups(members: DataFrame, percent: int, steps: Steps) -> DataFrame:
     """Look documents up in the token unions of other groups and open those over the bound.
 
     The smaller document of a linked pair finds the larger, so a document only looks for members of
@@ -213,9 +215,9 @@ def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     unions = tokens.select("token", "group", "band").distinct()
     shared = unions.groupBy("token").agg(
         F.count("*").alias("unions"), (F.min("group") < F.max("group")).alias("shared")).where("shared")
-    matrix = saved(unions.join(shared, "token"), "matrix")
+    matrix = steps.saved(unions.join(shared, "token"), "matrix")
     # Tokens of one group only come first in a document's order, so they need no rows here.
-    known = saved(tokens.join(matrix.select("token", "unions").distinct(), "token"), "known")
+    known = steps.saved(tokens.join(matrix.select("token", "unions").distinct(), "token"), "known")
     # How many tokens stand before this one, less the document's size: below zero by all that follow.
     early = known.withColumn("ahead", F.expr(
         "row_number() OVER (PARTITION BY id ORDER BY unions, token) - count(*) OVER (PARTITION BY id) - 1")).where(
@@ -225,12 +227,12 @@ def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
     others = early.groupBy("token", "group", "band").agg(F.min("ahead").alias("earliest")).join(
         sizes, ["group", "band"]).withColumnRenamed("group", "other")
     probes = early.where(f"-ahead >= ceil({2 * percent} * size / {100 + percent})").select("id", "group", "size", "token", "ahead")
-    opened = saved(probes.join(others, "token").where(
+    opened = steps.saved(probes.join(others, "token").where(
         f"group <> other AND most >= size AND 100 * size >= {percent} * least AND -greatest(ahead, earliest) >= {needed}"
     ).select("id", "size", "other", "band", "least").distinct(), "candidates")
     overlap = opened.join(known.select("id", "token"), "id").join(
         matrix.selectExpr("token", "group AS other", "band"), ["token", "other", "band"])
-    opened = saved(overlap.groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("common")).where(
+    opened = steps.saved(overlap.groupBy("id", "size", "other", "band", "least").agg(F.count("*").alias("common")).where(
         f"common >= {needed}"), "opened")
     mine = members.selectExpr("id AS a", "tokens AS tokens_a")
     theirs = members.selectExpr("id AS b", "tokens AS tokens_b", "size AS size_b", "group AS other", "band")

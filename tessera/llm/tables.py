@@ -31,6 +31,21 @@ class Stored:
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+class Steps:
+    """Tables that the steps of one job store for one another, removed together once no step reads them any more."""
+
+    def __init__(self) -> None:
+        self._stored: list[Stored] = []
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        self._stored.append(Stored(df, name))
+        return self._stored[-1].rows
+
+    def remove(self) -> None:
+        while self._stored:
+            self._stored.pop().remove()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """The rows of a :class:`Stored` table that stays, as lazy results may read it at any time.
 

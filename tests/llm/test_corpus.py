@@ -16,6 +16,7 @@ from tessera.llm.components import components
 from tessera.llm.jaccard_join import linked_documents
 from tessera.llm.source_mixing import mixed_sources
 from tessera.llm.substring_dedup import remove_recurring
+from tessera.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, places string, c0 int"
@@ -94,6 +95,16 @@ def test_short_near_duplicates_link_among_different_words(spark, percent, more):
     assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(300)}
 
 
+def test_tables_of_single_steps_go_once_links_are_known(spark, docs):
+    def stored():
+        return {path for path, _, _ in os.walk(f"{checkpoint_root(spark)}/tessera") if re.search("/[0-9a-f]{32}$", path)}
+
+    before = stored()
+    linked = linked_documents(docs)
+    assert {path.split("/")[-2] for path in stored() - before} == {"shingles", "links"}
+    assert linked.count() == docs.count()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
