@@ -27,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -42,7 +43,7 @@ COUNTED = 200_000
 ENCODED = 20_000
 #: Words whose segmentations one Python worker remembers, from task to task. When there are more, the half most used stays.
 REMEMBERED = 300_000
-#: Bytes of text that are segmented in one go. Lists of their words take about fifty times as much for a moment.
+#: Bytes of text that are segmented in one go. What is worked out for their words takes many times as much for a moment.
 TEXT_BYTES = 2 << 20
 #: Longer words are searched one at a time.
 SIDE_BY_SIDE = 32
@@ -304,10 +305,10 @@ class Segmenter:
     def encodings(self, words: list[str]) -> Iterator[tuple[str, Sequence[int]]]:
         """Words with the piece ids of the model's encoding."""
         # The library puts one space before a text, so it can encode most words that follow one, and others after a line end.
-        spaced, others, odd = [], [], []
+        after_space, others, odd = [], [], []
         for word in words:
-            (odd if not _PLAIN.fullmatch(word) else spaced if word[0] == SPACE else others).append(word)
-        yield from zip(spaced, self.pieces.encode([w[1:] for w in spaced], num_threads=1))
+            (odd if not _PLAIN.fullmatch(word) else after_space if word[0] == SPACE else others).append(word)
+        yield from zip(after_space, self.pieces.encode([w[1:] for w in after_space], num_threads=1))
         line_end = len(self.pieces.encode("\n"))
         yield from ((w, ids[line_end:]) for w, ids in zip(others, self.pieces.encode(["\n" + w for w in others], num_threads=1)))
         yield from ((w, self.merged(w)) for w in odd)
@@ -348,14 +349,13 @@ class Segmenter:
         self.scores = np.concatenate([self.scores, scores[back]])
         self.ranks = [Lists.joined([old, new.take(back)]) for old, new in zip(self.ranks, ranks)]
 
-    def encode_all(self, texts: Sequence[str]) -> list[Encoded]:
+    def encode_all(self, texts: Sequence[str] | pa.Array) -> list[Encoded]:
         """The encoding and the most probable segmentations of each text."""
         if len(self.rows) > REMEMBERED:
             self.forget_rare()
         known = len(self.rows)
-        split = [words_of(text) for text in texts]
-        bounds = np.cumsum([0, *map(len, split)])
-        words = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(split)), np.int64, bounds[-1])
+        distinct, which, bounds = distinct_words(spaced(texts))
+        words = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))[which]
         if len(self.rows) > known:
             self.learn(list(islice(self.rows, known, None)))
         uses = np.bincount(words, minlength=len(self.rows))
@@ -400,6 +400,13 @@ class Segmenter:
         """The text that piece ids stand for; ``SPACE`` itself comes back as a space."""
         return self.spelled.take(ids).items.tobytes().decode(errors="replace")[1:]
 
+    def restored(self, pieces: Sequence[np.ndarray], texts: pa.Array) -> pa.Array:
+        """Whether decoding the piece ids of each text gives it back."""
+        letters, starts = self.spelled.take(np.concatenate([np.empty(0, np.int32), *pieces]))
+        ends = starts[np.cumsum([0, *map(len, pieces)])].astype(np.int64)
+        decoded = pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+        return pc.equal(decoded, spaced(texts).cast(pa.large_binary()))
+
 
 @lru_cache(1)
 def _segmenter(model: str, best: int, counts: tuple[tuple[int, int], ...]) -> Segmenter:
@@ -411,6 +418,30 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
+def spaced(texts: Sequence[str] | pa.Array) -> pa.Array:
+    """Texts as they are encoded: with one more space in front, unless they are empty or null, and ``SPACE`` as a space."""
+    given = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+    plain = pc.replace_substring(pc.fill_null(given.cast(pa.large_string()), ""), SPACE, " ")
+    space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
+    return pc.if_else(pc.equal(plain, nothing), nothing, pc.binary_join_element_wise(space, plain, nothing))
+
+
+def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """What :func:`words_of` finds in :func:`spaced` texts: the distinct words in order of appearance, which of them
+    stands at each place, and at which place each text begins and the last one ends."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    space, line = data == 32, data == 10
+    first = np.ones(len(data) + 1, bool)
+    first[1:-1] = line[1:] | line[:-1] | (space[1:] & ~space[:-1])
+    first[offsets] = True
+    starts = np.flatnonzero(first)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
+    distinct = pc.replace_substring(words.dictionary, " ", SPACE).to_numpy(zero_copy_only=False).tolist()
+    return distinct, words.indices.to_numpy(), np.searchsorted(starts, offsets)
+
+
 def piece_counts(docs: DataFrame, model: str, column: str = "text") -> dict[int, int]:
     """How often each piece id occurs in the encoded texts of all rows."""
 
@@ -427,13 +458,8 @@ def piece_counts(docs: DataFrame, model: str, column: str = "text") -> dict[int,
             words.clear()
 
         for part in slices(batches, "words_of", TEXT_BYTES):
-            # Copies of a document often follow one another.
-            for text, copies in groupby(part.column("words_of").to_pylist()):
-                n = sum(1 for _ in copies)
-                if n == 1:
-                    words.update(words_of(text or ""))
-                else:
-                    words.update({word: n * m for word, m in Counter(words_of(text or "")).items()})
+            distinct, which, _ = distinct_words(spaced(part.column("words_of")))
+            words.update(dict(zip(distinct, np.bincount(which, minlength=len(distinct)).tolist())))
             if len(words) > COUNTED:
                 settle()
         settle()
@@ -461,16 +487,15 @@ def segmented(docs: DataFrame, model: str, column: str = "text", best: int = 3,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _segmenter(model, best, counts)
         for part in slices(batches, "words_of", TEXT_BYTES):
-            texts = [t or "" for t in part.column("words_of").to_pylist()]
-            coded = segmenter.encode_all(texts)
-            same = [segmenter.decode(c.pieces) == t.replace(SPACE, " ") for c, t in zip(coded, texts)]
+            coded = segmenter.encode_all(part.column("words_of"))
+            same = segmenter.restored([c.pieces for c in coded], part.column("words_of"))
             ranked = [s for c in coded for s in c.segmentations]
             ends = np.cumsum([0, *(len(c.segmentations) for c in coded)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), _arrow([c.pieces for c in coded]),
                  pa.array([c.scores for c in coded], pa.list_(pa.float64())),
                  pa.array([[len(s) for s in c.segmentations] for c in coded], pa.list_(pa.int32())),
-                 pa.ListArray.from_arrays(ends, _arrow(ranked)), pa.array(same)],
+                 pa.ListArray.from_arrays(ends, _arrow(ranked)), same],
                 [key, "pieces", "scores", "sizes", "segmentations", "restored"])
 
     return docs.selectExpr(f"`{key}`", f"`{column}` AS words_of").mapInArrow(encode, schema)

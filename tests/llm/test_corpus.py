@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -194,6 +195,20 @@ def test_words_searched_side_by_side_and_alone_agree():
             assert segmenter.spelled.take(ids).items.tobytes().decode() == word.replace("▁", " ")
 
 
+def test_words_of_many_texts_equal_those_of_each():
+    # Made-up texts; one holds the sign that stands for a space.
+    texts = ["two  spaces\n\n and a line\n", None, "", " ", "\n", "a\u2581b \u2581\n", "two two\ttwo", "Été 你好 "]
+    given = pa.array(["left out", *texts])[1:]
+    distinct, which, bounds = segmentation.distinct_words(segmentation.spaced(given))
+    words = [distinct[i] for i in which]
+    assert [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])] == [segmentation.words_of(t or "") for t in texts]
+    assert distinct == list(dict.fromkeys(words))
+    segmenter = segmentation.Segmenter(segmentation.default_model())
+    pieces = [c.pieces for c in segmenter.encode_all(given)]
+    assert segmenter.restored(pieces, given).to_pylist() == [True] * len(texts)
+    assert segmenter.restored(pieces[::-1], given).to_pylist() == [False] * len(texts)
+
+
 def test_words_used_most_stay_remembered(monkeypatch):
     monkeypatch.setattr(segmentation, "REMEMBERED", 40)
     bounded, fresh = (segmentation.Segmenter(segmentation.default_model()) for _ in range(2))
